@@ -84,13 +84,13 @@ def midranks(rows: DataFrame, by: Sequence[str], value: str, identity: str) -> D
         .groupBy(*by, value)
         .agg(F.sum("count").alias("ties"), F.collect_list("salt").alias("salts"))
     )
-    key = F.struct(*by, value, "salt").alias("key")
+    key = F.struct(*by, value, "salt").alias("salted_value")
     ranks = (
         cumulate(cells, by, value, "ties")
         .withColumn("salt", F.explode("salts"))
         .select(key, "ties", (F.col("weight_below") + (F.col("ties") + 1) / 2).alias("midrank"))
     )
-    return salted.select(*rows.columns, key).join(ranks, "key").drop("key")
+    return salted.select(*rows.columns, key).join(ranks, "salted_value").drop("salted_value")
 
 
 def number_rows(rows: DataFrame, identity: str) -> DataFrame:

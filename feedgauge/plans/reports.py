@@ -76,7 +76,7 @@ def app_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, ou
         user_months = materialize(tally(events, "user_id", F.trunc("event_date", "month").alias("event_date")))
         counts = materialize(audience.overlap(user_months))
         box.post_report("app", run_date, counts.withColumn("message", messages.audience_digest()))
-        months = box.attach("monthly_users", run_date, audience.monthly_users(user_months))
+        months = box.attach("mau_by_service", run_date, audience.monthly_users(user_months))
         metrics = ["feed_only", "message_only", "both", "feed_users", "all_users"]
         return _section("audience", counts.withColumnRenamed("both_services", "both"), metrics).union(
             _section("mau", months, ["users_act", "users_mess"], F.col("month"))

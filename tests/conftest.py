@@ -27,9 +27,14 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def each_sample_dir(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def each_data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

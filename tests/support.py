@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedgauge.sources import tables
@@ -64,6 +67,33 @@ def add_files(folder: Path, **rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, **columns: Iterable) -> DataFrame:
+    """A DataFrame from its columns' values."""
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files below a folder. Every write makes new names, so a kept name is an untouched file."""
+    files = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return {str(file) for file in files if "_progress" not in file.parts}
+
+
+@contextmanager
+def fail_on_call(owner: type, method: str, number: int, after: bool = True) -> Iterator[None]:
+    """Simulate a crash right after, or instead of, the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def crashing(*arguments):
+        is_fatal = next(calls) == number
+        result = original(*arguments) if after or not is_fatal else None
+        if is_fatal:
+            raise InterruptedError("simulated crash")
+        return result
+
+    with mock.patch.object(owner, method, crashing):
+        yield
+
+
 def plain_rows(result: DataFrame | pa.Table) -> list[dict]:
     """A result as dictionaries, with all timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
