@@ -16,7 +16,7 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 
 def totals(*names: str) -> list[Column]:
     """The :func:`total` of each named column, under the same name."""
-    return [total(name).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in names]
 
 
 def round_half_even(value: Column, digits: int) -> Column:
@@ -31,7 +31,8 @@ def floor_steps(value: Column, digits: int) -> Column:
 
 def each_row(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns one input row into the given rows; values are columns or constants."""
-    return F.inline(F.array(*[F.struct(*[F.lit(v).alias(name) for name, v in row.items()]) for row in rows]))
+    structs = [F.named_struct(*[F.lit(part) for field in row.items() for part in field]) for row in rows]
+    return F.inline(F.array(*structs))
 
 
 def each_dimension(dimensions: Sequence[str], name: str = "dimension", value: str = "dimension_value") -> Column:

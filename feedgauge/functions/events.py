@@ -8,25 +8,29 @@ from pyspark.sql import functions as F
 VIEW = "view"
 LIKE = "like"
 
+IS_VIEW = f"action <=> '{VIEW}'"
+IS_LIKE = f"action <=> '{LIKE}'"
+IS_DELIVERED = "receiver_id IS NOT NULL"
+
 
 def is_view() -> Column:
     """True on a feed row that is a view; never null."""
-    return F.col("action").eqNullSafe(VIEW)
+    return F.expr(IS_VIEW)
 
 
 def is_like() -> Column:
     """True on a feed row that is a like; never null."""
-    return F.col("action").eqNullSafe(LIKE)
+    return F.expr(IS_LIKE)
 
 
 def is_delivered() -> Column:
     """True on a message row that reached someone; a failed send has no receiver."""
-    return F.col("receiver_id").isNotNull()
+    return F.expr(IS_DELIVERED)
 
 
 def views_and_likes() -> list[Column]:
     """The aggregates ``views`` and ``likes`` over feed rows."""
-    return [F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")]
+    return [F.expr(f"count_if({IS_VIEW}) AS views"), F.expr(f"count_if({IS_LIKE}) AS likes")]
 
 
 def ctr() -> Column:

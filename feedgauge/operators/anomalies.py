@@ -159,7 +159,7 @@ def _direction() -> Column:
 
 
 def _with_band(series: DataFrame, keys: Sequence[str], rule: BandRule, ahead: int) -> DataFrame:
-    quartiles = with_quartiles(series, keys, rule.history)
+    quartiles = with_quartiles(spread(series, *keys), keys, rule.history)
     return quartiles.withColumn("sums", _quartile_sums(keys, rule.smoothing, ahead)).withColumns(_band(rule.width))
 
 
@@ -190,6 +190,7 @@ def newest_points(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sweep(series: DataFrame, keys: Sequence[str], widths: Sequence[int], histories: Sequence[int]) -> DataFrame:
     """Count checked points and alerts for each band width ``a`` and history length ``n``, with one sort."""
+    series = spread(series, *keys)
     for history in histories:
         sums = _quartile_sums(keys, BandRule(history=history).smoothing, 0)
         series = with_quartiles(series, keys, history).withColumn(f"sums_{history}", sums)

@@ -71,18 +71,27 @@ def same_day_sender_share(events: DataFrame) -> DataFrame:
 def active_users(events: DataFrame, filters: Sequence[str] = FILTERS, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Exact distinct users per calendar period, for every subset of the filter columns.
 
-    Distinct counts cannot be rolled up, so each visit is multiplied by grains and subsets. That happens
-    after partitioning by user: the copies are deduplicated where they are made, and only counts move on.
+    Distinct counts cannot be rolled up, since one user may show several combinations of filter values in
+    a period. But users who show the same set of combinations count alike. So users are first counted per
+    such set, and only the far fewer sets are multiplied by the subsets. Even a shared account's set is no
+    larger than the dashboard's filter menu.
     """
     subsets = [subset for size in range(len(filters) + 1) for subset in combinations(filters, size)]
     each_subset = each_row(
         {"filters": ",".join(subset) or "none", **{name: F.col(name) if name in subset else None for name in filters}}
         for subset in subsets
     )
+    period = ("grain", "period_start")
     visits = spread(events.select("user_id", "event_date", *filters).distinct(), "user_id")
-    periods = visits.select("user_id", each_period("event_date", grains), *filters).distinct()
-    members = periods.select("user_id", "grain", "period_start", each_subset).distinct()
-    return members.groupBy("grain", "period_start", "filters", *filters).agg(F.count("*").alias("users"))
+    patterns = (
+        visits.select("user_id", each_period("event_date", grains), F.struct(*filters).alias("combination"))
+        .groupBy("user_id", *period)
+        .agg(F.sort_array(F.collect_set("combination")).alias("combinations"))
+        .groupBy(*period, "combinations")
+        .agg(F.min("user_id").alias("pattern_id"), F.count("*").alias("users"))
+    )
+    matches = patterns.select("*", F.inline("combinations")).select(*period, "pattern_id", "users", each_subset)
+    return matches.distinct().groupBy(*period, "filters", *filters).agg(*totals("users"))
 
 
 def rolling_active_users(events: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:

@@ -25,8 +25,10 @@ def _replicate_cells(cells: DataFrame, replicates: int, seed: int) -> DataFrame:
 
 
 def _ctr_difference(likes: Column | str, views: Column | str) -> Column:
-    test, control = (F.try_divide(total(likes, side), total(views, side)) for side in map(F.col, ("is_test", "is_control")))
-    return test - control
+    def global_ctr(side: str) -> Column:
+        return F.try_divide(total(likes, F.col(side)), total(views, F.col(side)))
+
+    return global_ctr("is_test") - global_ctr("is_control")
 
 
 def replicate_ctr(units: DataFrame, replicates: int, seed: int) -> DataFrame:

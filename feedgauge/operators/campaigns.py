@@ -26,23 +26,26 @@ class Campaigns:
         self._phase_rows = catalog.select("campaign_id", F.lower("hashtag").alias("word"), each_phase)
         self._phases = Periods(self._phase_rows)
 
-    def nearby(self, feed: DataFrame) -> DataFrame:
-        """The feed rows from the start of the first phase to the end of the last."""
-        return feed.where(self._phases.covers())
+    def _nearby(self, events: DataFrame) -> DataFrame:
+        """The events from the start of the first phase to the end of the last."""
+        return events.where(self._phases.covers())
 
     def tagged_posts(self, posts: DataFrame) -> DataFrame:
         """The distinct posts published in each phase that have the hashtag as a whole word, in any case."""
         dated = posts.withColumns({"time": F.col("published_at"), "event_date": utc_date("published_at")})
-        words = self.nearby(dated).withColumn("word", F.explode(F.split(F.lower("body"), r"\s+")))
+        words = self._nearby(dated).withColumn("word", F.explode(F.split(F.lower("body"), r"\s+")))
         matches = self._phases.match(words.where(F.col("word") != ""), on=["word"])
         return matches.select(*PHASE, "post_id", "author_id").distinct()
 
-    def top_posts(self, feed: DataFrame, tagged: DataFrame, prizes: int = 3) -> DataFrame:
+    def post_days(self, feed: DataFrame) -> DataFrame:
+        """Views and likes per day and post around the campaigns."""
+        return engagement.post_days(self._nearby(feed))
+
+    def top_posts(self, post_days: DataFrame, tagged: DataFrame, prizes: int = 3) -> DataFrame:
         """Each campaign's most liked entries, by the likes given while it ran; ties go to the lower id."""
         during = F.col("phase") == "during"
-        reactions = (
-            self._phases.match(self.nearby(feed)).where(during).groupBy("campaign_id", "post_id").agg(*views_and_likes())
-        )
+        campaign_days = self._phases.match(post_days).where(during)
+        reactions = campaign_days.groupBy("campaign_id", "post_id").agg(*totals("views", "likes"))
         entries = tagged.where(during).join(reactions, ["campaign_id", "post_id"], "left").fillna(0, ["views", "likes"])
         # Spark cuts each task's entries down to the prizes before this window's shuffle.
         place = F.row_number().over(Window.partitionBy("campaign_id").orderBy(F.desc("likes"), "post_id"))
@@ -56,7 +59,7 @@ class Campaigns:
             .select("campaign_id", F.col("author_id").alias("user_id"), F.lit(True).alias("entered"))
             .distinct()
         )
-        users = self._phases.match(self.nearby(feed)).groupBy(*PHASE, "user_id").agg(*views_and_likes())
+        users = self._phases.match(self._nearby(feed)).groupBy(*PHASE, "user_id").agg(*views_and_likes())
         return (
             users.join(participants, ["campaign_id", "user_id"], "left")
             .groupBy(*PHASE, F.col("entered").isNotNull().alias("is_participant"))
@@ -64,17 +67,16 @@ class Campaigns:
             .withColumns({"views_per_user": F.col("views") / F.col("users"), "ctr": ctr()})
         )
 
-    def daily_series(self, feed: DataFrame) -> DataFrame:
+    def daily_series(self, feed: DataFrame, post_days: DataFrame) -> DataFrame:
         """Per phase and day with feed rows: audience and engagement, and the users first reached that day."""
-        feed = self.nearby(feed)
-        visits = self._phases.match(feed).groupBy(*PHASE, "user_id", "event_date").agg(*views_and_likes())
-        first_visit = F.min("event_date").over(Window.partitionBy(*PHASE, "user_id"))
+        visits = self._phases.match(self._nearby(feed).groupBy("user_id", "event_date").agg(*views_and_likes()))
+        first_visit = F.min("event_date").over(Window.partitionBy("user_id", *PHASE))
         days = (
             visits.withColumn("is_first", F.col("event_date") == first_visit)
             .groupBy(*PHASE, "event_date")
             .agg(F.count("*").alias("dau"), F.count_if("is_first").alias("newly_reached"), *totals("views", "likes"))
         )
-        return days.join(engagement.likes_per_post(feed).drop("likes"), "event_date")
+        return days.join(engagement.likes_per_post(post_days).drop("likes"), "event_date")
 
     def comparison(self, daily_series: DataFrame, tagged: DataFrame) -> DataFrame:
         """Mean daily engagement, reach and participants of every phase, also of those without activity."""

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.columns import round_half_even
-from feedgauge.functions.events import ctr, is_like, is_view, views_and_likes
+from feedgauge.functions.columns import round_half_even, totals
+from feedgauge.functions.events import ctr, views_and_likes
 from feedgauge.operators.events import tally
 
 
@@ -22,11 +22,15 @@ def feed_kpis(feed: DataFrame) -> DataFrame:
     return feed_days(feed).withColumn("ctr", round_half_even(ctr() * 100, 2))
 
 
-def likes_per_post(feed: DataFrame) -> DataFrame:
-    """Each day's likes over the distinct posts that were viewed on it."""
-    days = feed.groupBy("event_date").agg(
-        F.count_if(is_like()).alias("likes"), F.count_distinct(F.when(is_view(), F.col("post_id"))).alias("posts_seen")
-    )
+def post_days(feed: DataFrame) -> DataFrame:
+    """Views and likes per day and post, with the rows that name no post under a null id."""
+    return feed.groupBy("event_date", "post_id").agg(*views_and_likes())
+
+
+def likes_per_post(posts: DataFrame) -> DataFrame:
+    """From :func:`post_days`, each day's likes over the posts that were viewed on it."""
+    seen = F.count(F.when(F.col("views") > 0, F.col("post_id")))
+    days = posts.groupBy("event_date").agg(*totals("likes"), seen.alias("posts_seen"))
     return days.withColumn("likes_per_post", F.try_divide("likes", "posts_seen"))
 
 

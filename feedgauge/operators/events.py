@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import totals
-from feedgauge.functions.events import is_delivered, is_like, is_view
+from feedgauge.functions.events import IS_DELIVERED, IS_LIKE, IS_VIEW
 
 FEED_SERVICE, MESSENGER_SERVICE = "feed", "messenger"
 COUNTS = ("feed_rows", "actions", "views", "likes", "message_rows", "messages")
@@ -18,21 +18,20 @@ COUNTS = ("feed_rows", "actions", "views", "likes", "message_rows", "messages")
 _KEPT = ("user_id", "receiver_id", "time", "event_date", "received_at", "gender", "age", "os", "source", "country")
 
 
-def _events(log: DataFrame, service: str, **counted: Column | bool) -> DataFrame:
-    counts = [F.lit(counted.get(name, False)).cast("long").alias(name) for name in COUNTS]
-    return log.select(F.lit(service).alias("service"), *_KEPT, *counts)
+def _events(log: DataFrame, service: str, **conditions: str) -> DataFrame:
+    counts = [f"bigint({conditions.get(name, 'false')}) AS {name}" for name in COUNTS]
+    return log.selectExpr(f"'{service}' AS service", *_KEPT, *counts)
 
 
 def feed_events(feed: DataFrame) -> DataFrame:
     """Feed rows with a 0 or 1 in each of :data:`COUNTS`."""
-    acted = F.col("action").isNotNull()
     rows = feed.withColumn("receiver_id", F.lit(None).cast("long"))
-    return _events(rows, FEED_SERVICE, feed_rows=True, actions=acted, views=is_view(), likes=is_like())
+    return _events(rows, FEED_SERVICE, feed_rows="true", actions="action IS NOT NULL", views=IS_VIEW, likes=IS_LIKE)
 
 
 def message_events(messages: DataFrame) -> DataFrame:
     """Message rows with a 0 or 1 in each of :data:`COUNTS`. The user is the sender."""
-    return _events(messages, MESSENGER_SERVICE, message_rows=True, messages=is_delivered())
+    return _events(messages, MESSENGER_SERVICE, message_rows="true", messages=IS_DELIVERED)
 
 
 def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:

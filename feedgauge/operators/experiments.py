@@ -18,6 +18,7 @@ from feedgauge.functions.hashing import hash_bucket
 from feedgauge.operators import significance
 from feedgauge.operators.joins import Periods, broadcast_within
 from feedgauge.operators.ranking import cumulate, holds_percentile
+from feedgauge.session import materialize
 
 GROUP = ("experiment_id", "exp_group")
 ARM = (*GROUP, "is_control", "is_test")
@@ -85,12 +86,11 @@ def group_summary(units: DataFrame) -> DataFrame:
 
 def ctr_histogram(experiments: Experiments, units: DataFrame, bins: int = 100) -> DataFrame:
     """Units per group in equal CTR bins that both groups of an experiment share; empty bins are omitted."""
-    ranged = experiments.with_totals(
-        units.where(F.col("ctr").isNotNull()), F.min("ctr").alias("lowest"), F.max("ctr").alias("highest")
-    )
+    values = materialize(units.where(F.col("ctr").isNotNull()).groupBy(*GROUP, "ctr").count())
+    ranged = experiments.with_totals(values, F.min("ctr").alias("lowest"), F.max("ctr").alias("highest"))
     lowest, span = F.col("lowest"), F.col("highest") - F.col("lowest")
     bin_no = F.when(span > 0, F.least(F.floor((F.col("ctr") - lowest) / span * bins), F.lit(bins - 1))).otherwise(0)
-    cells = ranged.groupBy(*GROUP, "lowest", "highest", bin_no.cast("int").alias("bin_no")).count()
+    cells = ranged.groupBy(*GROUP, "lowest", "highest", bin_no.cast("int").alias("bin_no")).agg(*totals("count"))
     return cells.select(
         *GROUP,
         "bin_no",

@@ -135,20 +135,21 @@ def summarize(draws: DataFrame, by: Sequence[str], draws_per_chain: int) -> Data
     """
     model = [*by, "model_number"]
     regressors = F.element_at(F.lit([form.regressors for form in ALL_FORMS]), F.col("model_number"))
+    summaries = [
+        F.expr(f"struct(avg({name}) AS mean, var_samp({name}) AS variance, collect_list({name}) AS sample) AS {name}")
+        for name in _PARAMETERS
+    ]
     each_parameter = each_row(
-        {"parameter": name, "value": F.when(regressors >= needed, F.col(name))} for name, needed in _PARAMETERS.items()
+        {"parameter": name, "is_used": regressors >= needed, "summary": F.col(name)}
+        for name, needed in _PARAMETERS.items()
     )
     halves = (
         draws.withColumn("model_number", F.col("model_number").cast("int"))
-        .select(*model, "chain", (F.col("draw") < draws_per_chain / 2).alias("half"), "tempered_loss", each_parameter)
-        .where(F.col("value").isNotNull())
-        .groupBy(*model, "parameter", "chain", "half")
-        .agg(
-            F.avg("value").alias("mean"),
-            F.var_samp("value").alias("variance"),
-            F.avg("tempered_loss").alias("loss"),
-            F.collect_list("value").alias("sample"),
-        )
+        .groupBy(*model, "chain", (F.col("draw") < draws_per_chain / 2).alias("half"))
+        .agg(F.avg("tempered_loss").alias("loss"), *summaries)
+        .select(*model, "loss", each_parameter)
+        .where("is_used")
+        .select(*model, "loss", "parameter", "summary.*")
     )
     pooled = halves.groupBy(*model, "parameter").agg(
         F.avg("mean").alias("mean"),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.columns import each_row
+from feedgauge.functions.columns import each_row, totals
 from feedgauge.functions.dates import each_period, period_start
 from feedgauge.functions.events import ctr, views_and_likes
 
@@ -60,7 +60,7 @@ def roll_up(summaries: DataFrame, grains: Sequence[str] = ("week", "month", "all
         summaries.select("*", each_period("event_date", grains))
         .select("grain", "period_start", each_row(scopes), "row_count", "user_sketch")
         .groupBy("grain", "period_start", "all_countries", "country")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("user_sketch")).alias("users"))
+        .agg(*totals("row_count"), F.hll_sketch_estimate(F.hll_union_agg("user_sketch")).alias("users"))
     )
 
 

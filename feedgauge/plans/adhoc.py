@@ -12,16 +12,18 @@ from feedgauge.plans.defaults import AA_START, AB_END
 from feedgauge.sources.sql import run_sql
 from feedgauge.sources.tables import FEED, MESSAGES
 
-GROUP_ACTIVITY_TEMPLATE = """
+# Bounding event_date prunes partitions, and bounding time skips row groups.
+_IN_PERIOD = """event_date BETWEEN :first_day AND :last_day
+      AND time >= timestamp(:first_day || ' 00:00:00Z') AND time < timestamp(date_add(:last_day, 1) || ' 00:00:00Z')"""
+
+GROUP_ACTIVITY_TEMPLATE = f"""
 WITH users AS (
     SELECT exp_group, user_id, count_if(action = 'view') AS views, count_if(action = 'like') AS likes
-    FROM {db}.feed_actions
-    WHERE event_date BETWEEN :first_day AND :last_day
+    FROM {{db}}.feed_actions
+    WHERE {_IN_PERIOD}
     GROUP BY exp_group, user_id
 ), senders AS (
-    SELECT DISTINCT user_id
-    FROM {db}.message_actions
-    WHERE event_date BETWEEN :first_day AND :last_day AND receiver_id IS NOT NULL
+    SELECT DISTINCT user_id FROM {{db}}.message_actions WHERE receiver_id IS NOT NULL AND {_IN_PERIOD}
 )
 SELECT exp_group, count(*) AS users, sum(views) AS views, sum(likes) AS likes,
        max(views) AS max_user_views, count(senders.user_id) AS senders

@@ -13,7 +13,7 @@ from feedgauge.operators import uplift
 from feedgauge.operators.campaigns import Campaigns
 from feedgauge.operators.ranking import top
 from feedgauge.plans.defaults import CAMPAIGN_END, CAMPAIGN_START
-from feedgauge.session import output_folder, run_together
+from feedgauge.session import materialize, output_folder, run_together
 from feedgauge.sources.sinks import store
 from feedgauge.sources.tables import CAMPAIGNS, FEED, POSTS
 
@@ -30,15 +30,16 @@ def campaign_report(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     output = output_folder(spark, output, "campaigns")
     campaigns, feed, posts = _inputs(spark, data_dir)
-    tagged, series = run_together(
-        spark,
-        lambda: store(posts, output, "tagged_posts"),
-        lambda: store(campaigns.daily_series(feed), output, "daily_series"),
+    tagged, post_days = run_together(
+        spark, lambda: store(posts, output, "tagged_posts"), lambda: materialize(campaigns.post_days(feed))
     )
+
+    def compare() -> DataFrame:
+        series = store(campaigns.daily_series(feed, post_days), output, "daily_series")
+        return store(campaigns.comparison(series, tagged), output, "comparison")
+
     comparison, _ = run_together(
-        spark,
-        lambda: store(campaigns.comparison(series, tagged), output, "comparison"),
-        lambda: store(campaigns.top_posts(feed, tagged), output, "top_posts"),
+        spark, compare, lambda: store(campaigns.top_posts(post_days, tagged), output, "top_posts")
     )
     return comparison
 
@@ -46,7 +47,7 @@ def campaign_report(spark: SparkSession, data_dir: str, output: str | None = Non
 def campaign_top_posts(spark: SparkSession, data_dir: str, prizes: int = 3) -> DataFrame:
     """The prize-winning entries of each campaign, by likes."""
     campaigns, feed, tagged = _inputs(spark, data_dir)
-    return campaigns.top_posts(feed, tagged, prizes)
+    return campaigns.top_posts(campaigns.post_days(feed), tagged, prizes)
 
 
 def most_liked_posts(

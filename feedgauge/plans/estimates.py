@@ -10,7 +10,7 @@ from feedgauge.functions.dates import between_days
 from feedgauge.operators import sketches
 from feedgauge.operators.events import app_events
 from feedgauge.session import output_folder
-from feedgauge.sources.sinks import DailyTable
+from feedgauge.sources.sinks import DailyTable, Layout
 from feedgauge.sources.tables import FEED, read_logs
 
 
@@ -33,7 +33,7 @@ def approx_active_user_rollup(
     """
     summaries = sketches.daily_summaries(app_events(*read_logs(spark, data_dir, between_days(first_day, last_day))))
     path = f"{output_folder(spark, output, 'summaries')}/daily_summaries"
-    table = DailyTable(spark, path, summaries.schema, small_partitions=True)
+    table = DailyTable(spark, path, summaries.schema, layout=Layout.FILE_PER_PARTITION)
     table.replace_partitions(summaries)
     return sketches.roll_up(table.read())
 

@@ -24,6 +24,12 @@ def _load(table: DailyTable, events: DataFrame, days: Collection[date]) -> None:
     table.replace_days(activity.daily_slices(events.where(on_days(days))), days)
 
 
+def _days_since_logs_began(events: DataFrame, table: DailyTable, last_day: date) -> list[date]:
+    """Only days with logged or stored rows, so that one row from a wrong clock does not add empty decades."""
+    logged = distinct_values(events, "event_date")
+    return sorted({*logged, *(day for day in table.days() if logged and logged[0] <= day <= last_day)})
+
+
 def _writable_metrics(spark: SparkSession, data_dir: str, target: str | None) -> DailyTable:
     table = metrics_table(spark, output_folder(spark, target, "metrics"))
     if not table.has_data():
@@ -62,9 +68,7 @@ def etl_backfill(
     events = app_events(*read_logs(spark, data_dir, between_days(first_day, last_day)))
     table = metrics_table(spark, output_folder(spark, target, "metrics"))
     progress = Progress(spark, table.path, backfill_id)
-    logged = distinct_values(events, "event_date")
-    first_day = first_day or min(logged, default=date.max)
-    days = sorted({*logged, *(day for day in table.days() if first_day <= day <= last_day)})
+    days = date_range(first_day, last_day) if first_day else _days_since_logs_began(events, table, last_day)
     finished = progress.finished()
     pending = [day for day in days if str(day) not in finished]
     for at in range(0, len(pending), days_per_step):
@@ -119,10 +123,12 @@ def metrics_table_publish(
 def late_day_restatement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Reload only the days that got rows after their daily load had run, and return what changed on them."""
     events = app_events(*read_logs(spark, data_dir))
-    missed = materialize(reconciliation.missed_days(events))
+    missed = materialize(reconciliation.missed_rows(events))
     table = metrics_table(spark, output_folder(spark, target, "metrics"))
-    _load(table, events, distinct_values(missed, "event_date"))
-    return missed
+    days = distinct_values(missed, "event_date")
+    slices = materialize(activity.daily_slices(events.where(on_days(days))))
+    table.replace_days(slices, days)
+    return reconciliation.restated_totals(missed, slices)
 
 
 def metrics_table_audit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

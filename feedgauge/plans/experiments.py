@@ -101,7 +101,7 @@ def experiment_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ctr_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """The histogram of user CTR per group, in equal bins shared by both groups of an experiment."""
     catalog, units = _all_units(spark, data_dir)
-    return experiments.ctr_histogram(catalog, materialize(units), bins)
+    return experiments.ctr_histogram(catalog, units, bins)
 
 
 def ctr_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:

@@ -41,7 +41,8 @@ SELECT *, CASE WHEN z <= 0 THEN 1 ELSE {_two_tails(_NORMAL, "z")} END AS p_value
 FROM (
     SELECT {keys}, n_control, n_test, mean_control, mean_test,
            CASE WHEN pairs > 0 THEN ranks - n_control * (n_control + 1) / 2 END AS u,
-           CASE WHEN kinds > 1 THEN (abs(u - pairs / 2) - 0.5) / sqrt(pairs / 12 * (n + 1 - ties / n / (n - 1))) END AS z
+           CASE WHEN kinds > 1
+                THEN (abs(u - pairs / 2) - 0.5) / sqrt(pairs / 12 * (n + 1 - ties / n / (n - 1))) END AS z
     FROM (
         SELECT {keys}, {_SAMPLES}, n_control * n_test AS pairs, count(value) AS n, count(DISTINCT value) AS kinds,
                sum(lowest_rank + (tied - 1) / 2) FILTER (is_control AND value IS NOT NULL) AS ranks,

@@ -264,7 +264,7 @@ def posterior_diagnostics(
     last_day: date = HISTORY_END,
     campaign_start: date = CAMPAIGN_START,
     campaign_end: date = CAMPAIGN_END,
-    draws: int = 1000,
+    draws: int = 500,
     seed: int = SEED,
 ) -> DataFrame:
     """Bayesian fits of each country's six models: parameter intervals, WBIC and whether the chains agree."""
@@ -280,7 +280,8 @@ def likes_per_post_forecast(
     horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Forecast likes per post for the days after ``last_day``; no rows with less than a week of history."""
-    days = engagement.likes_per_post(FEED.read(spark, data_dir).where(between_days(first_day, last_day)))
+    feed = FEED.read(spark, data_dir).where(between_days(first_day, last_day))
+    days = engagement.likes_per_post(engagement.post_days(feed))
     history = days.select("event_date", F.col("likes_per_post").alias("value")).dropna()
     models = forecasting.fit(history, (), [LOGLINEAR]).where(F.col("days") >= _MIN_HISTORY_DAYS)
     dated = forecasting.future_dates(models.withColumn("history_end", F.lit(last_day)), horizon, after="history_end")

@@ -12,7 +12,8 @@ def _z_score(value: str, series: str = "") -> str:
 ACTIVITY_SERIES = f"""{WITH_LOGS}
 SELECT *, {_z_score("dau")} AS dau_stand, {_z_score("total_activity")} AS act_stand
 FROM (
-    SELECT *, actions + actions_mes AS total_activity, (event_date BETWEEN '2024-11-08' AND '2024-11-19')::INT AS anomaly
+    SELECT *, actions + actions_mes AS total_activity,
+           (event_date BETWEEN '2024-11-08' AND '2024-11-19')::INT AS anomaly
     FROM (SELECT event_date, count(DISTINCT user_id) AS dau, count(action) AS actions FROM feed GROUP BY ALL)
     JOIN (SELECT event_date, count(receiver_id) AS actions_mes FROM msg GROUP BY ALL) USING (event_date)
     WHERE {_HISTORY}
@@ -24,7 +25,8 @@ calendar AS (SELECT country, unnest(range(76))::INT AS t FROM (SELECT DISTINCT c
 days AS (
     SELECT c.country, t, DATE '2024-09-28' + t AS event_date, count(action) + count(receiver_id) AS activity,
            count(DISTINCT user_id) FILTER (service = 'feed') AS dau
-    FROM calendar c LEFT JOIN logs l ON c.country IS NOT DISTINCT FROM l.country AND l.event_date = DATE '2024-09-28' + t
+    FROM calendar c LEFT JOIN logs l
+      ON c.country IS NOT DISTINCT FROM l.country AND l.event_date = DATE '2024-09-28' + t
     GROUP BY c.country, t
 )"""
 

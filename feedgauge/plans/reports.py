@@ -39,7 +39,8 @@ def feed_digest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
 
 def feed_digest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digest of every day in the log, with today's knowledge of late rows."""
-    return engagement.feed_kpis(FEED.read(spark, data_dir)).select("event_date", messages.feed_digest().alias("message"))
+    days = engagement.feed_kpis(FEED.read(spark, data_dir))
+    return days.select("event_date", messages.feed_digest().alias("message"))
 
 
 def feed_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, outbox: str | None = None) -> DataFrame:
@@ -135,4 +136,4 @@ def funnel_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def likes_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily engagement as likes per post seen."""
-    return engagement.likes_per_post(FEED.read(spark, data_dir))
+    return engagement.likes_per_post(engagement.post_days(FEED.read(spark, data_dir)))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +19,26 @@ from feedgauge.sources import storage
 from feedgauge.sources.tables import TEXT, USER_METRICS, SchemaMismatch, check_schema, columns
 
 
+class Layout(Enum):
+    """How the rows of a partitioned table are dealt to the tasks that write them."""
+
+    # Files of even size: a very large partition is written by many tasks.
+    BALANCED = auto()
+    # For summaries, whose partitions are small however large the logs are.
+    FILE_PER_PARTITION = auto()
+    # No shuffle, for a write that goes into a single partition.
+    AS_COMPUTED = auto()
+
+
 @dataclass(frozen=True)
 class OutputTable:
-    """A folder of Parquet files with a known schema, optionally organised by some of its columns.
-
-    ``small_partitions`` promises that a partition holds a summary, which one task can write as one file.
-    Otherwise rows are rebalanced, so that a very large partition is written by many tasks.
-    """
+    """A folder of Parquet files with a known schema, optionally organised by some of its columns."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
-    small_partitions: bool = False
+    layout: Layout = Layout.BALANCED
     sort_by: Sequence[str] = ()
 
     def has_data(self) -> bool:
@@ -78,9 +86,10 @@ class OutputTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         check_schema(rows.schema, self.schema, self.path)
         rows = rows.select(*self.schema.names)
-        if self.partition_by:
-            keys = self.partition_by
-            rows = spread(rows, *keys) if self.small_partitions else rows.hint("rebalance", *keys)
+        if self.partition_by and self.layout is Layout.BALANCED:
+            rows = rows.hint("rebalance", *self.partition_by)
+        elif self.layout is Layout.FILE_PER_PARTITION:
+            rows = spread(rows, *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.write.partitionBy(*self.partition_by)
@@ -141,7 +150,7 @@ class DailyTable(OutputTable):
 
 def metrics_table(spark: SparkSession, path: str) -> DailyTable:
     """Open the nine-column table of daily os, gender and age slices, creating it if it is missing."""
-    table = DailyTable(spark, path, USER_METRICS.schema, small_partitions=True)
+    table = DailyTable(spark, path, USER_METRICS.schema, layout=Layout.FILE_PER_PARTITION)
     table.create()
     return table
 

@@ -51,6 +51,11 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
 
 
+def _read(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    # Spark lists partition columns last, so the declared order has to be restored.
+    return spark.read.schema(schema).parquet(location).selectExpr(*schema.names)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table kept as the file or folder ``<data_dir>/<name>.parquet``."""
@@ -69,7 +74,7 @@ class Table:
     def read_at(self, spark: SparkSession, location: str) -> DataFrame:
         """Read the table from any location."""
         self._checked_schema(spark, location)
-        return spark.read.schema(self.schema).parquet(location).select(*self.schema.names)
+        return _read(spark, location, self.schema)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the table's files, present and future, as a stream."""
@@ -100,9 +105,8 @@ class EventLog(Table):
         """Read the log. One that is stored by ``event_date`` keeps that column, so filters prune folders."""
         stored = self._checked_schema(spark, location)
         if "event_date" in stored.names and stored["event_date"].dataType == DATE:
-            return spark.read.schema(self.dated_schema).parquet(location).select(*self.dated_schema.names)
-        rows = spark.read.schema(self.schema).parquet(location)
-        return rows.select(*self.schema.names, utc_date("time").alias("event_date"))
+            return _read(spark, location, self.dated_schema)
+        return _read(spark, location, self.schema).withColumn("event_date", utc_date("time"))
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the log's files, present and future, as a stream."""

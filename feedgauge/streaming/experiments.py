@@ -9,7 +9,7 @@ from feedgauge.functions.columns import total, totals
 from feedgauge.functions.events import ctr, views_and_likes
 from feedgauge.operators.experiments import GROUP, Experiments
 from feedgauge.session import materialize, run_together
-from feedgauge.sources.sinks import OutputTable
+from feedgauge.sources.sinks import Layout, OutputTable
 from feedgauge.sources.tables import DOUBLE, INT, LONG, TIMESTAMP, columns
 from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.runner import StreamView
@@ -39,7 +39,9 @@ class Scoreboard(StreamView):
         self._experiments = experiments
         self._ledger = Ledger(folder, key="experiment_id")
         self.units = OutputTable(spark, f"{folder}/units", _UNIT_SCHEMA, ["experiment_id"])
-        self._groups = OutputTable(spark, f"{folder}/groups", _GROUP_SCHEMA, ["experiment_id"], small_partitions=True)
+        self._groups = OutputTable(
+            spark, f"{folder}/groups", _GROUP_SCHEMA, ["experiment_id"], Layout.FILE_PER_PARTITION
+        )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         assigned = self._experiments.assign(batch)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.columns import totals
 from feedgauge.session import distinct_values, materialize, run_together
 from feedgauge.sources.exports import LINE_KEY, is_well_formed
-from feedgauge.sources.sinks import OutputTable
+from feedgauge.sources.sinks import Layout, OutputTable
 from feedgauge.sources.tables import INT, LONG, TEXT, columns
 from feedgauge.streaming.runner import StreamView
 
@@ -28,9 +28,10 @@ class ExportLanding(StreamView):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.landing = OutputTable(spark, f"{folder}/landing", _LINE_SCHEMA, ["batch_id"])
-        self.quarantine = OutputTable(spark, f"{folder}/quarantine", _LINE_SCHEMA, ["batch_id"])
-        self._receipts = OutputTable(spark, f"{folder}/receipts", _RECEIPT_SCHEMA, ["batch_id"])
+        self.landing, self.quarantine, self._receipts = (
+            OutputTable(spark, f"{folder}/{name}", schema, ["batch_id"], Layout.AS_COMPUTED)
+            for name, schema in (("landing", _LINE_SCHEMA), ("quarantine", _LINE_SCHEMA), ("receipts", _RECEIPT_SCHEMA))
+        )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         lines = materialize(

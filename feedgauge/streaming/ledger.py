@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.session import materialize, run_together
-from feedgauge.sources.sinks import OutputTable
+from feedgauge.sources.sinks import Layout, OutputTable
 
-_ROWS_PER_FILE = 2_000_000
+_ROWS_PER_FILE = 1_000_000
 
 
 class Ledger:
@@ -31,8 +31,9 @@ class Ledger:
         touched = dict(entries.groupBy(self._key).count().collect())
         if not touched:
             return
-        spark, is_small = partials.sparkSession, max(touched.values()) <= _ROWS_PER_FILE
-        table = OutputTable(spark, self._path, entries.schema, (self._key, "batch_id"), small_partitions=is_small)
+        spark = partials.sparkSession
+        layout = Layout.FILE_PER_PARTITION if max(touched.values()) <= _ROWS_PER_FILE else Layout.BALANCED
+        table = OutputTable(spark, self._path, entries.schema, (self._key, "batch_id"), layout)
         earlier = table.read_partitions(touched).where(F.col("batch_id") < batch_id)
         run_together(
             spark,

@@ -12,7 +12,7 @@ from feedgauge.operators import anomalies
 from feedgauge.operators.events import COUNTS, feed_events, tally
 from feedgauge.session import materialize, run_together
 from feedgauge.sources.outbox import Outbox
-from feedgauge.sources.sinks import DailyTable, OutputTable, store
+from feedgauge.sources.sinks import DailyTable, Layout, OutputTable, store
 from feedgauge.sources.tables import DATE, DOUBLE, FEED, LONG, TEXT, TIMESTAMP, columns
 from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.runner import StreamView
@@ -37,7 +37,7 @@ class BucketMetrics(StreamView):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         self._ledger = Ledger(folder)
-        self._buckets = DailyTable(spark, f"{folder}/buckets", _BUCKET_SCHEMA, small_partitions=True)
+        self._buckets = DailyTable(spark, f"{folder}/buckets", _BUCKET_SCHEMA, layout=Layout.FILE_PER_PARTITION)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         partials = tally(batch, "event_date", "service", quarter_hour("time").alias("time"), "user_id")
@@ -71,7 +71,7 @@ class BoundedLateness(StreamView):
         self._ledger = Ledger(folder)
         counts = dict.fromkeys(("on_time_rows", "late_rows", "dropped_rows", "users_feed", "views", "likes"), LONG)
         schema = columns(ts=TIMESTAMP, **counts, event_date=DATE)
-        self._buckets = DailyTable(spark, f"{folder}/buckets", schema, small_partitions=True)
+        self._buckets = DailyTable(spark, f"{folder}/buckets", schema, layout=Layout.FILE_PER_PARTITION)
         dropped_schema = StructType([*FEED.dated_schema, StructField("batch_id", LONG)])
         self.dropped = OutputTable(spark, f"{folder}/dropped", dropped_schema, ["batch_id"])
 

@@ -96,11 +96,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         (4, None, "#unused", day("2025-03-01"), day("2025-03-01")),
         (5, "long", "#tag", day("2025-01-10"), day("2030-01-01")),
     )
+    loads = ["2024-07-01", "2024-07-02", "2024-07-02", "2025-01-03", "2025-01-05", "2025-01-07", "2025-02-01"]
     metrics = records(
         "metrics",
         *[
             (day(when), dimension, value, 1, 2, 3, 4, 5, 6)
-            for when in ("2024-07-01", "2024-07-02", "2024-07-02", "2025-01-03", "2025-01-05", "2025-01-07", "2025-02-01")
+            for when in loads
             for dimension, value in (("os", "iOS"), ("os", None), ("os", ""), ("gender", None), ("OS", "x"))
         ],
         (day("2024-06-01"), "other", None, 0, 0, 0, 0, 0, 0),

@@ -114,7 +114,8 @@ def duckdb_table(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
         for table in TABLES.values():
             location = Path(table.location(data_dir))
-            connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(table.name)
+            files = location / "*.parquet" if location.is_dir() else location
+            connection.read_parquet(str(files)).create_view(table.name)
         return connection.sql(sql).to_arrow_table()
 
 

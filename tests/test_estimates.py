@@ -42,7 +42,8 @@ def test_overlap_and_rollup_of_a_crowd(crowd):
 
 
 def test_daily_users(spark, each_data_dir):
-    sql = f"{WITH_LOGS} SELECT event_date, count(DISTINCT user_id) AS dau, count(action) AS actions FROM feed GROUP BY 1"
+    sql = f"""{WITH_LOGS}
+        SELECT event_date, count(DISTINCT user_id) AS dau, count(action) AS actions FROM feed GROUP BY 1"""
     exact = keyed(duckdb_rows(sql, each_data_dir), "event_date")
     estimated = keyed(estimates.approx_daily_users(spark, each_data_dir), "event_date")
     assert estimated == {day: {**row, "dau": close_to(row["dau"])} for day, row in exact.items()}
@@ -64,7 +65,8 @@ def test_rollup(spark, each_data_dir):
         SELECT grain, period_start, grouping(country) = 1 AS all_countries, country, count(*) AS row_count,
                count(DISTINCT user_id) AS users
         FROM (SELECT *, unnest(['week', 'month', 'all']) AS grain,
-                     unnest([date_trunc('week', time), date_trunc('month', time), NULL])::DATE AS period_start FROM logs)
+                     unnest([date_trunc('week', time), date_trunc('month', time), NULL])::DATE AS period_start
+              FROM logs)
         GROUP BY grain, period_start, ROLLUP (country)"""
     exact = keyed(duckdb_rows(sql, each_data_dir), *key)
     estimated = keyed(estimates.approx_active_user_rollup(spark, each_data_dir), *key)
@@ -85,7 +87,8 @@ def test_a_day_is_added_to_the_summaries_without_the_others_or_their_logs(spark,
 
 def test_ctr_quantiles_are_actual_values_close_in_rank(spark, each_data_dir):
     sql = f"""{WITH_LOGS} SELECT event_date, list(ctr) AS sample
-        FROM (SELECT event_date, {CTR} AS ctr FROM feed GROUP BY event_date, user_id) WHERE ctr IS NOT NULL GROUP BY 1"""
+        FROM (SELECT event_date, {CTR} AS ctr FROM feed GROUP BY event_date, user_id)
+        WHERE ctr IS NOT NULL GROUP BY 1"""
     exact = keyed(duckdb_rows(sql, each_data_dir), "event_date")
     estimated = keyed(estimates.approx_ctr_quantiles(spark, each_data_dir), "event_date", "percentile")
     assert set(estimated) == {(day, percentile) for day in exact for percentile in (25, 50, 75, 90)}

@@ -221,7 +221,8 @@ def test_without_a_backtest_the_first_model_is_chosen(spark, tmp_path):
 
 
 def test_segment_forecasts_hold_on_unseen_days(spark, each_sample_dir):
-    found, segments = paths(forecasts.segment_forecasts(spark, each_sample_dir), "country", "os"), actuals(each_sample_dir, "country", "os")
+    found = paths(forecasts.segment_forecasts(spark, each_sample_dir), "country", "os")
+    segments = actuals(each_sample_dir, "country", "os")
     assert found.keys() == segments.keys()
     for segment, rows in found.items():
         assert_close(rows[0]["history_mean"], segments[segment][0, PAST].mean())
@@ -255,7 +256,8 @@ def test_the_engagement_forecast_holds_on_unseen_days(spark, each_sample_dir):
 
 
 def test_uplift_equals_a_forecast_from_the_days_before(spark, each_data_dir):
-    sql = f"{WITH_LOGS} SELECT event_date, count(DISTINCT user_id) AS dau, {VIEWS_LIKES} FROM feed GROUP BY 1 ORDER BY 1"
+    sql = f"""{WITH_LOGS}
+        SELECT event_date, count(DISTINCT user_id) AS dau, {VIEWS_LIKES} FROM feed GROUP BY 1 ORDER BY 1"""
     days, expected = duckdb_rows(sql, each_data_dir), []
     for campaign, metric in product(duckdb_rows("SELECT * FROM campaigns", each_data_dir), ("dau", "views", "likes")):
         before = [row for row in days if row["event_date"] < campaign["start_date"]]

@@ -20,8 +20,8 @@ def series(spark, values):
 
 def test_a_spike_in_the_newest_finished_bucket_is_posted_once_with_its_chart(spark, tmp_path):
     views = [10, 12, 11, 13, 12, 11, 12, 40, 1]
-    data = add_files(tmp_path, feed=[action(1, START + QUARTER * step) for step, n in enumerate(views) for _ in range(n)])
-    outbox = str(tmp_path / "outbox")
+    feed = [action(1, START + QUARTER * step) for step, count in enumerate(views) for _ in range(count)]
+    data, outbox = add_files(tmp_path, feed=feed), str(tmp_path / "outbox")
     for now in ("2025-01-11 12:01", "2025-01-11 12:14"):
         verdicts = keyed(monitoring.anomaly_alert_run(spark, data, at(now), outbox=outbox), "metric")
     assert [metric for metric, row in verdicts.items() if row["is_alert"]] == ["views"]

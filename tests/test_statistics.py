@@ -30,7 +30,8 @@ def test_textbook_values_and_swapped_arms(spark):
 
 def test_undefined_tests_are_null_and_do_not_reject(spark):
     cases = {"empty": ([], [1, 2]), "single": ([1], [1, 2, 3]), "constant": ([0.1] * 301, [0.7] * 207)}
-    observations = samples(spark, tied=([0.1] * 30, [0.1] * 7), one_varies=([0.1] * 9, [5, 6, 7]), **cases).repartition(13)
+    observations = samples(spark, tied=([0.1] * 30, [0.1] * 7), one_varies=([0.1] * 9, [5, 6, 7]), **cases)
+    observations = observations.repartition(13)
     welch = keyed(significance.welch(observations, ["case"]), "case")
     for case in ("tied", *cases):
         assert [welch[case][name] for name in ("t", "df", "p_value", "reject")] == [None, None, None, False]
@@ -69,7 +70,9 @@ def test_exact_quantiles_equal_indexing_a_sorted_list(spark, scattered):
     found = ranking.exact_quantiles(scattered_frame(spark, scattered), ["key"], "value", percentiles).collect()
     groups = {key: sorted(value for other, _, value in scattered if other == key) for key in ("a", None)}
     assert {(row.key, row.percentile): row.value for row in found} == {
-        (key, p): group[min(p * len(group) // 100, len(group) - 1)] for key, group in groups.items() for p in percentiles
+        (key, p): group[min(p * len(group) // 100, len(group) - 1)]
+        for key, group in groups.items()
+        for p in percentiles
     }
 
 
@@ -78,7 +81,8 @@ def test_both_tests_equal_their_definitions(spark, scattered):
     observations = samples(spark, case=(a, b)).repartition(5)
     assert significance.mann_whitney(observations, []).first().u == sum((x > y) + (x == y) / 2 for x in a for y in b)
     error = math.sqrt(statistics.variance(a) / len(a) + statistics.variance(b) / len(b))
-    assert significance.welch(observations, []).first().t == pytest.approx((statistics.mean(a) - statistics.mean(b)) / error)
+    t = (statistics.mean(a) - statistics.mean(b)) / error
+    assert significance.welch(observations, []).first().t == pytest.approx(t)
 
 
 def test_row_numbers_are_dense_and_ignore_partitioning(spark):
@@ -101,7 +105,8 @@ def test_the_report_stores_the_tables_behind_its_tests(spark, sample_dir, tmp_pa
     )
     control, test = groups.orderBy("exp_group").collect()
     assert users.count() == buckets.agg(F.sum("users")).first()[0] == control.users + test.users
-    assert histogram.agg(F.sum("users")).first()[0] == tests["welch", "ctr"]["n_control"] + tests["welch", "ctr"]["n_test"]
-    assert control.mean_ctr == pytest.approx(tests["welch", "ctr"]["mean_control"])
+    welch = tests["welch", "ctr"]
+    assert histogram.agg(F.sum("users")).first()[0] == welch["n_control"] + welch["n_test"]
+    assert control.mean_ctr == pytest.approx(welch["mean_control"])
     count, lowest, highest = differences.agg(*[of("difference") for of in (F.count, F.min, F.max)]).first()
     assert count == 2000 and lowest < test.global_ctr - control.global_ctr < highest

@@ -25,12 +25,16 @@ VIEWS = {
 }
 
 
+def is_busy(time):
+    return at("2024-10-22") < time < at("2024-10-28") or time > at("2025-01-09")
+
+
 @pytest.fixture(scope="module")
 def tables():
     """The awkward tables, cut to the busy weeks so that each batch touches fewer days."""
     rows = awkward_tables()
     for log in ("feed", "messages"):
-        rows[log] = [r for r in rows[log] if at("2024-10-22") < r["time"] < at("2024-10-28") or r["time"] > at("2025-01-09")]
+        rows[log] = [r for r in rows[log] if is_busy(r["time"])]
     return rows
 
 
@@ -72,7 +76,8 @@ def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
     before = data_files(output / "user_metrics_daily")
     add_files(tmp_path, messages=[message(1, "2025-01-02", 1)])
     streams.stream_daily_metrics(spark, data, str(output))
-    assert [name.split("/")[0] for name in before & data_files(output / "user_metrics_daily")] == ["event_date=2025-01-01"]
+    untouched = before & data_files(output / "user_metrics_daily")
+    assert [name.split("/")[0] for name in untouched] == ["event_date=2025-01-01"]
 
 
 def in_order_of(tables, clock):
