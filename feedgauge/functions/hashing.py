@@ -11,12 +11,12 @@ _RESETS_SEED_TO_ZERO = -365884300664092260
 
 
 def hash_bucket(identifier: Column | str, buckets: int) -> Column:
-    """The unsigned XXH64 (seed 0) of an id's eight little-endian bytes, modulo ``buckets``.
+    """The unsigned XXH64 (seed 0) of an id's little-endian bytes, modulo ``buckets``.
 
-    This is the standard hash, so other systems can put a user into the same bucket.
+    This is the standard hash, so other systems can put a user into the same bucket. The id's type
+    matters: a bigint has eight bytes and an int four.
     """
-    identifier = F.col(identifier) if isinstance(identifier, str) else identifier
-    signed = F.xxhash64(F.lit(_RESETS_SEED_TO_ZERO), identifier.cast("long"))
+    signed = F.xxhash64(F.lit(_RESETS_SEED_TO_ZERO), identifier)
     wrapped = F.when(signed < 0, 2**64 % buckets).otherwise(0)
     return ((F.pmod(signed, buckets) + wrapped) % buckets).cast("int")
 

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import total, totals
 from feedgauge.functions.events import ctr, views_and_likes
 from feedgauge.operators.experiments import GROUP, Experiments
-from feedgauge.session import materialize, run_together
 from feedgauge.sources.sinks import Layout, OutputTable
 from feedgauge.sources.tables import DOUBLE, INT, LONG, TIMESTAMP, columns
-from feedgauge.streaming.ledger import Ledger
+from feedgauge.streaming.ledger import RunningTotals
 from feedgauge.streaming.runner import StreamView
 
 _UNIT_SCHEMA = columns(
@@ -29,6 +28,14 @@ _GROUP_SCHEMA = columns(
 )
 
 
+def _sums() -> list[Column]:
+    return [*totals("views", "likes"), F.max("last_time").alias("last_time")]
+
+
+def _merge_units(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*GROUP, "user_id").agg(*_sums()).withColumn("ctr", ctr())
+
+
 class Scoreboard(StreamView):
     """Per-user and per-group totals from feed rows. A batch rewrites only its own experiments."""
 
@@ -37,8 +44,7 @@ class Scoreboard(StreamView):
     def __init__(self, spark: SparkSession, folder: str, experiments: Experiments):
         super().__init__(folder)
         self._experiments = experiments
-        self._ledger = Ledger(folder, key="experiment_id")
-        self.units = OutputTable(spark, f"{folder}/units", _UNIT_SCHEMA, ["experiment_id"])
+        self.units = RunningTotals(spark, f"{folder}/units", _UNIT_SCHEMA, "experiment_id")
         self._groups = OutputTable(
             spark, f"{folder}/groups", _GROUP_SCHEMA, ["experiment_id"], Layout.FILE_PER_PARTITION
         )
@@ -46,22 +52,14 @@ class Scoreboard(StreamView):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         assigned = self._experiments.assign(batch)
         partials = assigned.groupBy(*GROUP, "user_id").agg(*views_and_likes(), F.max("time").alias("last_time"))
-        self._ledger.post(partials, batch_id, self._publish)
-
-    def _publish(self, partials: DataFrame) -> None:
-        sums = [*totals("views", "likes"), F.max("last_time").alias("last_time")]
-        units = materialize(partials.groupBy(*GROUP, "user_id").agg(*sums).withColumn("ctr", ctr()))
+        units = self.units.add(partials, batch_id, _merge_units)
         groups = units.groupBy(*GROUP).agg(
             F.count("*").alias("users"),
             F.try_divide(total("likes"), total("views")).alias("global_ctr"),
             F.avg("ctr").alias("mean_ctr"),
-            *sums,
-        )
-        run_together(
-            units.sparkSession,
-            lambda: self.units.replace_partitions(units),
-            lambda: self._groups.replace_partitions(groups),
+            *_sums(),
         )
+        self._groups.replace_partitions(groups)
 
     def result(self) -> DataFrame:
         """One row per experiment and group."""

@@ -10,6 +10,7 @@ from feedgauge.session import distinct_values, materialize, run_together
 from feedgauge.sources.exports import LINE_KEY, is_well_formed
 from feedgauge.sources.sinks import Layout, OutputTable
 from feedgauge.sources.tables import INT, LONG, TEXT, columns
+from feedgauge.streaming.ledger import stamped
 from feedgauge.streaming.runner import StreamView
 
 _COUNTS = ("delivered_rows", "landed_lines", "malformed_lines")
@@ -35,11 +36,9 @@ class ExportLanding(StreamView):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         lines = materialize(
-            batch.groupBy(*LINE_KEY, "raw_line")
-            .count()
+            stamped(batch.groupBy(*LINE_KEY, "raw_line").count(), batch_id)
             .join(self._landed_before(batch, batch_id).withColumn("known", F.lit(True)), LINE_KEY, "left")
             .withColumns({"is_new": F.col("known").isNull(), "well_formed": is_well_formed()})
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
         accepted, malformed = F.col("is_new") & F.col("well_formed"), F.col("is_new") & ~F.col("well_formed")
         receipts = lines.groupBy("batch_id", "file_id").agg(

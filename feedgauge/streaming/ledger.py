@@ -1,42 +1,82 @@
 """Exact streaming aggregates that accept rows however late they are.
 
 A watermark would drop such rows, and without one Spark's state store would keep every user of every day
-forever. So each micro-batch is reduced to partial aggregates, which are filed in a table by day and
-batch. The days that a batch touches are then recomputed from their entries, and no others are read.
+forever. So each micro-batch is reduced to partial aggregates, and these are kept in partitioned tables,
+of which a batch reads and writes only the parts that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedgauge.session import materialize, run_together
+from feedgauge.session import distinct_values, materialize, run_together
 from feedgauge.sources.sinks import Layout, OutputTable
+from feedgauge.sources.tables import INT, LONG, columns
 
 _ROWS_PER_FILE = 1_000_000
 
 
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add the column ``batch_id``."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 class Ledger:
-    """Partial aggregates filed under ``key`` and batch. A repeated batch replaces its own entries."""
+    """Partial aggregates filed by ``event_date`` and batch. A repeated batch replaces its own entries.
+
+    A day stops getting entries once its late rows are in, so the work per batch does not grow with history.
+    """
 
-    def __init__(self, folder: str, key: str = "event_date"):
+    def __init__(self, folder: str):
         self._path = f"{folder}/ledger"
-        self._key = key
 
     def post(self, partials: DataFrame, batch_id: int, publish: Callable[[DataFrame], None]) -> None:
-        """File a batch's ``partials`` and call ``publish`` with all entries of the keys that it touches."""
-        entries = materialize(partials).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        touched = dict(entries.groupBy(self._key).count().collect())
+        """File a batch's ``partials`` and call ``publish`` with all entries of the days that it touches."""
+        entries = stamped(materialize(partials), batch_id)
+        touched = dict(entries.groupBy("event_date").count().collect())
         if not touched:
             return
-        spark = partials.sparkSession
         layout = Layout.FILE_PER_PARTITION if max(touched.values()) <= _ROWS_PER_FILE else Layout.BALANCED
-        table = OutputTable(spark, self._path, entries.schema, (self._key, "batch_id"), layout)
+        table = OutputTable(entries.sparkSession, self._path, entries.schema, ("event_date", "batch_id"), layout)
         earlier = table.read_partitions(touched).where(F.col("batch_id") < batch_id)
         run_together(
-            spark,
+            entries.sparkSession,
             lambda: table.replace_partitions(entries),
             lambda: publish(entries.unionByName(earlier).drop("batch_id")),
         )
+
+
+class RunningTotals:
+    """Aggregates of a ``key`` that every batch adds to for months, kept merged instead of as entries.
+
+    Each value of the key has two slots. A batch reads the newer one and writes the other, so a crash in
+    mid-write loses nothing and a repeated batch starts from the same totals again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
+        self._key, self._columns = key, schema.names
+        stored_schema = StructType([*schema, *columns(slot=INT, batch_id=LONG)])
+        self._table = OutputTable(spark, path, stored_schema, (key, "slot"))
+
+    def read(self) -> DataFrame:
+        """The current totals."""
+        stored = self._table.read()
+        return stored.where(F.col("slot") == self._newer_slot(stored)).select(*self._columns)
+
+    def add(self, partials: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store and return the ``merge`` of a batch's ``partials`` with the totals of the keys that it touches."""
+        partials = materialize(partials)
+        stored = self._table.read_partitions(distinct_values(partials, self._key)).where(F.col("batch_id") < batch_id)
+        newer_slot = self._newer_slot(stored)
+        so_far = stored.where(F.col("slot") == newer_slot).select(*partials.columns)
+        merged = materialize(merge(partials.union(so_far)))
+        self._table.replace_partitions(stamped(merged, batch_id).withColumn("slot", 1 - newer_slot))
+        return merged
+
+    def _newer_slot(self, stored: DataFrame) -> Column:
+        slots = stored.groupBy(self._key).agg(F.max_by("slot", "batch_id")).collect()
+        return F.col(self._key).isin([key for key, slot in slots if slot == 1]).cast("int")

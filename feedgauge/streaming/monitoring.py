@@ -14,7 +14,7 @@ from feedgauge.session import materialize, run_together
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.sinks import DailyTable, Layout, OutputTable, store
 from feedgauge.sources.tables import DATE, DOUBLE, FEED, LONG, TEXT, TIMESTAMP, columns
-from feedgauge.streaming.ledger import Ledger
+from feedgauge.streaming.ledger import Ledger, RunningTotals, stamped
 from feedgauge.streaming.runner import StreamView
 
 _BUCKET_SCHEMA = columns(service=TEXT, ts=TIMESTAMP, users=LONG, views=LONG, likes=LONG, mess=LONG, event_date=DATE)
@@ -88,7 +88,7 @@ class BoundedLateness(StreamView):
                 *[total(name, ~dropped).alias(name) for name in ("views", "likes")],
             )
         )
-        set_aside = batch.where(dropped).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        set_aside = stamped(batch.where(dropped), batch_id)
         run_together(
             batch.sparkSession,
             lambda: self._ledger.post(partials, batch_id, self._publish),
@@ -118,7 +118,7 @@ class AlertWatch(StreamView):
         super().__init__(folder)
         self._rule = rule
         self._metrics = BucketMetrics(spark, folder)
-        self._clocks = OutputTable(spark, f"{folder}/clocks", columns(service=TEXT, received_at=TIMESTAMP))
+        self._clocks = RunningTotals(spark, f"{folder}/clocks", columns(service=TEXT, received_at=TIMESTAMP), "service")
         self._alerts = OutputTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
         self.outbox = Outbox(spark, f"{folder}/outbox")
 
@@ -128,8 +128,7 @@ class AlertWatch(StreamView):
         run_together(
             batch.sparkSession,
             lambda: self._metrics.update(partials.where("on_time"), batch_id),
-            # Only the greatest reading counts, so a repeated batch may append its own again.
-            lambda: self._clocks.append(_latest_arrival(partials)),
+            lambda: self._clocks.add(_latest_arrival(partials), batch_id, _latest_arrival),
         )
         timed = self._metrics.buckets().join(_latest_arrival(self._clocks.read()), "service")
         closed = timed.where(quarter_hour_end("ts") <= F.col("received_at")).drop("received_at")

@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the session's zone."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -29,6 +29,10 @@ def test_hash_bucket_is_standard_unsigned_xxh64(spark, ids, buckets):
     assert dict(rows) == {i: xxhash.xxh64_intdigest(struct.pack("<q", i)) % buckets for i in ids}
 
 
+def test_an_int_id_is_hashed_as_four_bytes(spark):
+    assert values_of(spark, *[hash_bucket(F.lit(number), 50) for number in range(1, 6)]) == [47, 12, 7, 19, 31]
+
+
 def test_uniform_numbers_are_even_and_independent_between_purposes_and_seeds(spark):
     x, y, z = uniform(1, "a", "id"), uniform(1, "b", "id"), uniform(2, "a", "id")
     figures = spark.range(100_000).agg(F.min(x), F.max(x), F.avg(x), F.var_pop(x), F.corr(x, y), F.corr(x, z)).first()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedgauge.catalog import jobs
 from feedgauge.plans import campaigns, dashboard, reports
 from feedgauge.sources.outbox import Outbox
-from tests.support import action, add_files, assert_same_rows, at, keyed, message, plain_rows
+from tests.support import action, add_files, assert_same_rows, at, keyed, message, plain_rows, records
 
 
 def test_each_report_is_posted_once_per_run_date(spark, awkward_dir, tmp_path):
@@ -72,6 +72,13 @@ def test_lifecycle_states_account_for_every_user(spark, awkward_dir):
         assert week["new_users"] + week["retained_users"] + week["returned_users"] == week["active_users"]
 
 
+def test_a_campaign_without_an_end_has_all_history_before_it(spark, tmp_path):
+    endless = records("campaigns", (1, None, "#tag", date(2024, 11, 1), date.max))
+    feed = [action(1, "1969-12-31 23:59:59"), action(2, "2024-10-31"), action(2, "2024-11-01")]
+    report = campaigns.campaign_report(spark, add_files(tmp_path, feed=feed, campaigns=endless))
+    assert {row.phase: row.reach for row in report.collect()} == {"before": 2, "during": 1, "after": 0}
+
+
 def test_the_campaign_report_stores_its_series_and_winners(spark, awkward_dir, tmp_path):
     comparison = campaigns.campaign_report(spark, awkward_dir, str(tmp_path))
     series, winners = (spark.read.parquet(str(tmp_path / table)) for table in ("daily_series", "top_posts"))

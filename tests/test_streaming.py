@@ -4,14 +4,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedgauge.catalog import restatement
+from feedgauge.functions.columns import totals
 from feedgauge.plans import experiments_sql, streams
 from feedgauge.plans.common_sql import WITH_LOGS
+from feedgauge.sources.tables import LONG, TEXT, columns
 from feedgauge.streaming.activity import DailyMetrics, SameDaySenders
 from feedgauge.streaming.experiments import Scoreboard
 from feedgauge.streaming.exports import ExportLanding
+from feedgauge.streaming.ledger import RunningTotals
 from feedgauge.streaming.monitoring import AlertWatch, BoundedLateness, BucketMetrics
 from tests.awkward import awkward_tables
-from tests.support import action, add_files, assert_same_rows, at, data_files, duckdb_rows, fail_on_call, keyed, message
+from tests.support import (
+    action,
+    add_files,
+    assert_same_rows,
+    at,
+    data_files,
+    duckdb_rows,
+    fail_on_call,
+    frame,
+    keyed,
+    message,
+)
 
 STREAMED = ("feed", "messages", "exports")
 VIEWS = {
@@ -69,6 +83,15 @@ def test_unordered_batches_a_crash_and_a_restart_give_the_batch_result(spark, ta
     check_side_tables(VIEWS[job](spark, output, *([None] if VIEWS[job] is Scoreboard else [])), data)
 
 
+def test_running_totals_survive_repeated_batches_in_two_files_per_key(spark, tmp_path):
+    sums = RunningTotals(spark, str(tmp_path), columns(name=TEXT, n=LONG), "name")
+    for batch_id, names in [(0, "ab"), (0, "ab"), (1, "a"), (2, "ab"), (2, "ab"), (3, "b"), (4, "a")]:
+        partials = frame(spark, name=names, n=[10**batch_id] * len(names))
+        sums.add(partials, batch_id, lambda rows: rows.groupBy("name").agg(*totals("n")))
+    assert sorted(sums.read().collect()) == [("a", 10_111), ("b", 1_101)]
+    assert len(data_files(tmp_path)) == 4
+
+
 def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
     output = tmp_path / "out"
     data = add_files(tmp_path, feed=[action(1, "2025-01-01"), action(1, "2025-01-02")])
