@@ -121,6 +121,12 @@ def fill_gaps(buckets: DataFrame, end: datetime) -> DataFrame:
     return grid.join(seen, "ts", "left").fillna(0, [name for name in metrics if name != "ctr"])
 
 
+def gapless_series(buckets: DataFrame, end: datetime) -> DataFrame:
+    """The points of :func:`fill_gaps`, in which an outage shows as a drop to 0 and not as missing rows."""
+    points = fill_gaps(buckets, end).select("ts", each_metric(list(_metrics())))
+    return points.where(F.col("value").isNotNull()).select("metric", "ts", "value")
+
+
 def _in_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("ts")
 

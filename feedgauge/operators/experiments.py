@@ -84,12 +84,12 @@ def group_summary(units: DataFrame) -> DataFrame:
     )
 
 
-def ctr_histogram(experiments: Experiments, units: DataFrame, bins: int = 100) -> DataFrame:
-    """Units per group in equal CTR bins that both groups of an experiment share; empty bins are omitted."""
-    values = materialize(units.where(F.col("ctr").isNotNull()).groupBy(*GROUP, "ctr").count())
-    ranged = experiments.with_totals(values, F.min("ctr").alias("lowest"), F.max("ctr").alias("highest"))
+def histogram(experiments: Experiments, rows: DataFrame, value: str, bins: int = 100) -> DataFrame:
+    """Rows per group in equal bins of ``value`` that an experiment's groups share; empty bins are omitted."""
+    values = materialize(rows.where(F.col(value).isNotNull()).groupBy(*GROUP, value).count())
+    ranged = experiments.with_totals(values, F.min(value).alias("lowest"), F.max(value).alias("highest"))
     lowest, span = F.col("lowest"), F.col("highest") - F.col("lowest")
-    bin_no = F.when(span > 0, F.least(F.floor((F.col("ctr") - lowest) / span * bins), F.lit(bins - 1))).otherwise(0)
+    bin_no = F.when(span > 0, F.least(F.floor((F.col(value) - lowest) / span * bins), F.lit(bins - 1))).otherwise(0)
     cells = ranged.groupBy(*GROUP, "lowest", "highest", bin_no.cast("int").alias("bin_no")).agg(*totals("count"))
     return cells.select(
         *GROUP,

@@ -11,7 +11,7 @@ from feedgauge.functions.dates import before_day
 from feedgauge.operators import audience, messaging, retention
 from feedgauge.operators.events import app_events, message_events, tally
 from feedgauge.plans.defaults import RUN_DATE
-from feedgauge.session import output_folder, run_together
+from feedgauge.session import cached, output_folder, run_together, spread
 from feedgauge.sources.sinks import store
 from feedgauge.sources.tables import MESSAGES, read_logs
 
@@ -21,27 +21,28 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Replace every dashboard table with figures up to yesterday, and return the headline figures.
 
-    The logs are reduced once to a row per user, day and filter values. The other tables come from that.
+    The logs are reduced once to a row per user, day and filter values, partitioned by user. The tables
+    then group and order each user's rows where they are, and shuffle only their own counts.
     """
     output = output_folder(spark, output, "dashboard")
     feed, messages = read_logs(spark, data_dir, before_day(run_date))
-    events = app_events(feed, messages)
-    user_days = store(tally(events, "event_date", "user_id", *audience.FILTERS), output, "user_days")
-    tables = {
-        "headline_figures": partial(audience.headline_figures, user_days, run_date - timedelta(days=1)),
-        "active_users": partial(audience.active_users, user_days),
-        "daily_users_by_service": partial(audience.users_by_service, user_days),
-        "same_day_sender_share": partial(audience.same_day_sender_share, user_days),
-        "message_volume": partial(messaging.message_volume, user_days),
-        "top_senders": partial(messaging.top_senders, messages),
-        "retention_cohorts": partial(retention.cohorts, user_days),
-        "weekly_lifecycle": partial(retention.weekly_lifecycle, user_days),
+    builders = {
+        "headline_figures": partial(audience.headline_figures, last_day=run_date - timedelta(days=1)),
+        "active_users": audience.active_users,
+        "daily_users_by_service": audience.users_by_service,
+        "same_day_sender_share": audience.same_day_sender_share,
+        "message_volume": messaging.message_volume,
+        "top_senders": lambda _: messaging.top_senders(messages),
+        "retention_cohorts": retention.cohorts,
+        "weekly_lifecycle": retention.weekly_lifecycle,
     }
 
-    def rebuild(name: str) -> DataFrame:
-        return store(tables[name](), output, name)
+    def rebuild(name: str, user_days: DataFrame) -> DataFrame:
+        return store(builders[name](user_days), output, name)
 
-    headline, *_ = run_together(spark, *[partial(rebuild, name) for name in tables])
+    reduced = tally(app_events(feed, messages), "event_date", "user_id", *audience.FILTERS)
+    with cached(spread(reduced, "user_id")) as by_user:
+        headline, *_ = run_together(spark, *[partial(rebuild, name, by_user) for name in builders])
     return headline
 
 

@@ -81,7 +81,7 @@ def ab_test_report(
         test,
         resample,
         lambda: store(experiments.group_summary(units), output, "groups"),
-        lambda: store(experiments.ctr_histogram(experiment, units), output, "histogram"),
+        lambda: store(experiments.histogram(experiment, units, "ctr"), output, "histogram"),
     )
     return tests
 
@@ -101,7 +101,7 @@ def experiment_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ctr_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """The histogram of user CTR per group, in equal bins shared by both groups of an experiment."""
     catalog, units = _all_units(spark, data_dir)
-    return experiments.ctr_histogram(catalog, units, bins)
+    return experiments.histogram(catalog, units, "ctr", bins)
 
 
 def ctr_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
@@ -123,6 +123,13 @@ def smoothed_ctr(spark: SparkSession, data_dir: str, strength: float = 5) -> Dat
     return experiments.smooth_ctr(catalog, materialize(units), strength).drop(*_SIDE_FLAGS)
 
 
+def smoothed_ctr_histogram(spark: SparkSession, data_dir: str, strength: float = 5, bins: int = 50) -> DataFrame:
+    """The histogram of smoothed user CTR per group, without the spikes that users with few views cause."""
+    catalog, units = _all_units(spark, data_dir)
+    smoothed = experiments.smooth_ctr(catalog, materialize(units), strength)
+    return experiments.histogram(catalog, smoothed, "smoothed_own", bins)
+
+
 def bucket_metrics(spark: SparkSession, data_dir: str, buckets: int = 50) -> DataFrame:
     """Each group split into hash buckets of users, with the bucket's CTR and 90th-percentile user CTR."""
     _, units = _all_units(spark, data_dir)

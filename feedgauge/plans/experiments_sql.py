@@ -123,12 +123,27 @@ FROM ({_mann_whitney("experiment_id, metric")}) WHERE metric IN {rank_metrics}
 """
 
 
+def _histogram(table: str, value: str, bins: int) -> str:
+    return f"""
+SELECT experiment_id, exp_group, bin_no, lo + bin_no * (hi - lo) / {bins} AS bin_low,
+       lo + (bin_no + 1) * (hi - lo) / {bins} AS bin_high, count(*) AS users
+FROM (
+    SELECT *, min({value}) OVER whole AS lo, max({value}) OVER whole AS hi,
+           CASE WHEN hi = lo THEN 0
+                ELSE least(floor(({value} - lo) / (hi - lo) * {bins}), {bins - 1}) END::INT AS bin_no
+    FROM {table} WHERE {value} IS NOT NULL WINDOW whole AS (PARTITION BY experiment_id)
+) GROUP BY ALL
+"""
+
+
 _USER_VALUES = f"observations AS ({_stacked('units', {'ctr': 'ctr', 'likes': 'likes', 'views': 'views'})})"
 _BUCKET_VALUES = {"bucket_ctr": "bucket_ctr", "ctr9": "ctr9"}
 
 USER_CTR = f"{_UNITS} SELECT experiment_id, exp_group, user_id, views, likes, ctr FROM units"
 SMOOTHED_CTR = f"{_UNITS}, {_SMOOTHED} SELECT * EXCLUDE (is_control, is_test, last_time) FROM smoothed"
 BUCKET_METRICS = f"{_UNITS}, {_BUCKETS} SELECT * EXCLUDE (is_control, is_test) FROM buckets"
+CTR_HISTOGRAM = f"{_UNITS} {_histogram('units', 'ctr', 100)}"
+SMOOTHED_CTR_HISTOGRAM = f"{_UNITS}, {_SMOOTHED} {_histogram('smoothed', 'smoothed_own', 50)}"
 WELCH_TTEST = f"{_UNITS}, {_USER_VALUES} {_welch('experiment_id, metric')}"
 
 MANN_WHITNEY = f"""{_UNITS}, {_USER_VALUES}
@@ -167,16 +182,6 @@ FROM units u LEFT JOIN units other
 GROUP BY ALL
 """
 
-CTR_HISTOGRAM = f"""{_UNITS}
-SELECT experiment_id, exp_group, bin_no, lo + bin_no * (hi - lo) / 100 AS bin_low,
-       lo + (bin_no + 1) * (hi - lo) / 100 AS bin_high, count(*) AS users
-FROM (
-    SELECT *, min(ctr) OVER (PARTITION BY experiment_id) AS lo, max(ctr) OVER (PARTITION BY experiment_id) AS hi,
-           CASE WHEN hi = lo THEN 0 ELSE least(floor((ctr - lo) / (hi - lo) * 100), 99) END::INT AS bin_no
-    FROM units WHERE views > 0
-) GROUP BY ALL
-"""
-
 CTR_QUANTILES = f"""{_UNITS}, {_USER_VALUES}
 SELECT experiment_id, exp_group, metric, percentile, users, ordered[percentile * users // 100 + 1] AS value
 FROM (

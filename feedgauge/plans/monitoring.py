@@ -32,16 +32,19 @@ def anomaly_alert_run(
     width: float = BandRule.width,
     history: int = BandRule.history,
     outbox: str | None = None,
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """Judge the newest finished quarter hour of each metric against its band since yesterday.
 
     Every breach gets one outbox message, however often the run is repeated, and its series is attached
-    with the band for the chart. Returns the verdict on each metric.
+    with the band for the chart. Empty quarter hours are skipped, unless ``fill_gaps`` counts them as 0 so
+    that a total outage raises alerts too. Returns the verdict on each metric.
     """
     rule = BandRule(width, history)
     start, end = anomalies.monitored_span(now)
     box = Outbox(spark, output_folder(spark, outbox, "outbox"))
-    series = materialize(anomalies.metric_series(_finished_buckets(spark, data_dir, now, start)))
+    buckets = _finished_buckets(spark, data_dir, now, start)
+    series = materialize(anomalies.gapless_series(buckets, end) if fill_gaps else anomalies.metric_series(buckets))
     verdicts = materialize(anomalies.newest_points(anomalies.judge(series, ["metric"], rule), ["metric"]))
     alerts = verdicts.where("is_alert")
     charts = anomalies.chart_bands(series.join(alerts, "metric", "left_semi"), ["metric"], rule)

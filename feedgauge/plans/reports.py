@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions import messages
 from feedgauge.functions.columns import each_metric
-from feedgauge.functions.dates import trailing_days
+from feedgauge.functions.dates import between_days, trailing_days
 from feedgauge.operators import audience, engagement
 from feedgauge.operators.events import app_events, tally
 from feedgauge.plans.defaults import RUN_DATE
@@ -93,9 +93,9 @@ def app_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, ou
     return reduce(DataFrame.union, sections)
 
 
-def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time users of each service, of only one, of both and of either."""
-    return audience.overlap(app_events(*read_logs(spark, data_dir)))
+def audience_overlap(spark: SparkSession, data_dir: str, last_day: date | None = None) -> DataFrame:
+    """Users of each service, of only one, of both and of either, up to ``last_day`` or over all time."""
+    return audience.overlap(app_events(*read_logs(spark, data_dir, between_days(None, last_day))))
 
 
 def audience_digest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,17 @@ def test_a_spike_in_the_newest_finished_bucket_is_posted_once_with_its_chart(spa
     assert wide.where("is_alert").isEmpty()
 
 
+def test_a_total_outage_alerts_only_when_gaps_are_filled(spark, tmp_path):
+    data = add_files(tmp_path, feed=[action(1, START + QUARTER * step) for step in range(8)])
+
+    def alerting(**options):
+        verdicts = monitoring.anomaly_alert_run(spark, data, at("2025-01-11 12:16"), **options)
+        return {row.metric: row.value for row in verdicts.where("is_alert").collect()}
+
+    assert alerting() == {}
+    assert alerting(fill_gaps=True) == {"users_feed": 0, "views": 0}
+
+
 @pytest.mark.parametrize("history", [1, 4, 5, 8])
 def test_chart_bands_equal_pandas_rolling_windows(spark, history):
     values = pd.Series([(step * step * 37) % 101 / 7 for step in range(60)])
