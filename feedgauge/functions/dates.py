@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta, timezone
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ QUARTER_HOUR_SECONDS = 900
 GRAINS = ("day", "week", "month")
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_MAX_SKIPPED_GAPS = 15
 
 
 def utc_date(time: Column | str) -> Column:
@@ -100,11 +103,26 @@ def trailing_days(run_date: date, days: int) -> Column:
     return between_days(run_date - timedelta(days=days), run_date - timedelta(days=1))
 
 
+def around_spans(spans: Collection[tuple[int, int]]) -> Column:
+    """Keep log rows within inclusive spans of days since 1970, and those in all but the longest gaps between."""
+    if not spans:
+        return F.lit(False)
+    firsts, lasts = (sorted(ends) for ends in zip(*spans))
+    gaps = [(last, first) for last, first in zip(lasts, firsts[1:]) if first > last + 1]
+    skipped = sorted(heapq.nlargest(_MAX_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [F.date_from_unix_date(F.lit(day)) for day in (firsts[0], *chain(*skipped), lasts[-1])]
+    times = days = F.lit(False)
+    for first, last in zip(edges[::2], edges[1::2]):
+        times |= (F.col("time") >= day_start(first)) & (F.col("time") < day_start(F.date_add(last, 1)))
+        days |= F.col("event_date").between(first, last)
+    # Spark pushes an OR down only if all its parts can be, so the two columns are kept apart.
+    return times & days
+
+
 def on_days(days: Collection[date]) -> Column:
     """Keep log rows dated on any of ``days``."""
-    if not days:
-        return F.lit(False)
-    return between_days(min(days), max(days)) & F.col("event_date").isin(list(days))
+    numbers = [(day - _EPOCH.date()).days for day in days]
+    return around_spans(list(zip(numbers, numbers))) & F.col("event_date").isin(list(days))
 
 
 def between_times(start: datetime | None, end: datetime) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,22 +14,27 @@ from feedgauge.operators import engagement
 from feedgauge.operators.joins import Periods
 
 PHASE = ["campaign_id", "phase"]
+# How many campaign lengths each phase lies from the campaign itself.
+PHASE_SHIFTS = {"before": -1, "during": 0, "after": 1}
 
 
 class Campaigns:
-    """The campaign table. A campaign's ``before`` and ``after`` phases adjoin it and are as long as it is."""
+    """The campaign table. A campaign's ``before`` and ``after`` phases adjoin it and are as long as it is.
+
+    Only the days around the chosen ``phases`` are read from the feed and the posts.
+    """
 
-    def __init__(self, catalog: DataFrame):
+    def __init__(self, catalog: DataFrame, phases: Collection[str] = tuple(PHASE_SHIFTS)):
         length = F.datediff("end_date", "start_date") + 1
         each_phase = each_row(
             {"phase": phase, **{end: F.date_add(end, length * shift) for end in ("start_date", "end_date")}}
-            for phase, shift in (("before", -1), ("during", 0), ("after", 1))
+            for phase, shift in PHASE_SHIFTS.items()
+            if phase in phases
         )
         self._phase_rows = catalog.select("campaign_id", F.lower("hashtag").alias("word"), each_phase)
         self._phases = Periods(self._phase_rows)
 
     def _nearby(self, events: DataFrame) -> DataFrame:
-        """The events from the start of the first phase to the end of the last."""
         return events.where(self._phases.covers())
 
     def tagged_posts(self, posts: DataFrame) -> DataFrame:

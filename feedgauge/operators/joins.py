@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.columns import total
-from feedgauge.functions.dates import between_days
+from feedgauge.functions.dates import around_spans
 
 MAX_BROADCAST_ROWS = 200_000
 _BIN_DAYS = 32
@@ -35,17 +34,22 @@ class Periods:
 
     def __init__(self, periods: DataFrame):
         self._periods = periods.where(F.col("start_date") <= F.col("end_date"))
-        self.row_bound, self._first_day, self._last_day = self._periods.agg(
-            total(_date_bin("end_date") - _date_bin("start_date") + 1),
-            F.min(F.unix_date("start_date")),
-            F.max(F.unix_date("end_date")),
-        ).first()
+        # One row per bin in which a period starts, so the calendar bounds what is collected.
+        extents = (
+            self._periods.groupBy(_date_bin("start_date"))
+            .agg(
+                F.sum(_date_bin("end_date") - _date_bin("start_date") + 1).alias("listed"),
+                F.min(F.unix_date("start_date")).alias("first"),
+                F.max(F.unix_date("end_date")).alias("last"),
+            )
+            .collect()
+        )
+        self.row_bound = sum(extent.listed for extent in extents)
+        self._spans = [(extent.first, extent.last) for extent in extents]
 
     def covers(self) -> Column:
-        """A scan filter for log rows between the first period's start and the last one's end."""
-        if not self.row_bound:
-            return F.lit(False)
-        return between_days(*(F.date_from_unix_date(F.lit(day)) for day in (self._first_day, self._last_day)))
+        """A scan filter that keeps the log rows of all periods and skips the long stretches between them."""
+        return around_spans(self._spans)
 
     def match(self, events: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """One row per event and period that holds its ``event_date`` and agrees with it in ``on``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.dates import between_days
 from feedgauge.functions.events import views_and_likes
 from feedgauge.operators import uplift
-from feedgauge.operators.campaigns import Campaigns
+from feedgauge.operators.campaigns import PHASE_SHIFTS, Campaigns
 from feedgauge.operators.ranking import top
 from feedgauge.plans.defaults import CAMPAIGN_END, CAMPAIGN_START
 from feedgauge.session import materialize, output_folder, run_together
@@ -18,8 +19,10 @@ from feedgauge.sources.sinks import store
 from feedgauge.sources.tables import CAMPAIGNS, FEED, POSTS
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[Campaigns, DataFrame, DataFrame]:
-    campaigns = Campaigns(CAMPAIGNS.read(spark, data_dir))
+def _inputs(
+    spark: SparkSession, data_dir: str, phases: Collection[str] = tuple(PHASE_SHIFTS)
+) -> tuple[Campaigns, DataFrame, DataFrame]:
+    campaigns = Campaigns(CAMPAIGNS.read(spark, data_dir), phases)
     return campaigns, FEED.read(spark, data_dir), campaigns.tagged_posts(POSTS.read(spark, data_dir))
 
 
@@ -46,7 +49,7 @@ def campaign_report(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def campaign_top_posts(spark: SparkSession, data_dir: str, prizes: int = 3) -> DataFrame:
     """The prize-winning entries of each campaign, by likes."""
-    campaigns, feed, tagged = _inputs(spark, data_dir)
+    campaigns, feed, tagged = _inputs(spark, data_dir, ["during"])
     return campaigns.top_posts(campaigns.post_days(feed), tagged, prizes)
 
 

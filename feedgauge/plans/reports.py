@@ -51,7 +51,7 @@ def feed_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, o
     box = Outbox(spark, output_folder(spark, outbox, "outbox"))
     report = _with_digest(box.attach("feed_kpis", run_date, feed_kpis(spark, data_dir, run_date)))
     box.post_report("feed", run_date, report.dropna(subset=["message"]))
-    return report
+    return report.orderBy("event_date")
 
 
 def _section(

@@ -1,6 +1,7 @@
 """Parquet output tables whose writes can be repeated without doubling rows.
 
-A table has one writer at a time. Spark stages every write and publishes it only when all tasks are done.
+A table has one writer at a time. Spark stages new files and publishes them only when all tasks are done,
+so a failed write leaves no partial data, and running it again completes it.
 """
 
 from __future__ import annotations
@@ -143,7 +144,7 @@ class DailyTable(OutputTable):
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
             "USING parquet PARTITIONED BY (event_date) OPTIONS (path :path)",
-            args={"name": name, "path": self.path},
+            args={"name": name, "path": storage.qualified(self.spark, self.path)},
         )
         self.spark.catalog.recoverPartitions(name)
 

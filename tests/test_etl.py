@@ -1,3 +1,4 @@
+import os
 from datetime import date
 
 import pytest
@@ -68,6 +69,13 @@ def test_a_second_upsert_changes_nothing_and_the_source_is_never_written(spark,
     assert data_files(awkward_dir) == source_files
 
 
+def test_a_published_table_shows_each_new_day_under_its_name(spark, awkward_dir, tmp_path):
+    target = os.path.relpath(tmp_path / "a b")
+    for run_date in (date(2025, 1, 10), date(2025, 1, 11)):
+        etl.metrics_table_publish(spark, awkward_dir, run_date, target, name="published")
+    assert {row.event_date.day for row in spark.sql("SELECT * FROM published").collect()} == {9, 10}
+
+
 def test_restatement_rewrites_only_days_with_missed_rows(spark, tmp_path):
     target = str(tmp_path / "target")
     data = add_files(tmp_path, feed=[action(1, "2025-01-01"), action(1, "2025-01-02")])

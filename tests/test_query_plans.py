@@ -6,8 +6,11 @@ from datetime import date
 import pytest
 
 from feedgauge.catalog import jobs
+from feedgauge.functions.dates import date_range, day_start
 from feedgauge.operators import joins
+from feedgauge.session import distinct_values
 from feedgauge.sources.tables import FEED
+from tests.support import frame
 
 
 @pytest.fixture
@@ -49,6 +52,15 @@ def test_a_log_stored_by_date_is_pruned_by_folder(spark, awkward_dir, tmp_path,
     assert re.search(r"PartitionFilters: .*>= 2025-01-02.*<= 2025-01-08", filters)
 
 
+def test_long_stretches_between_periods_are_not_read(spark):
+    starts = [date(2024, 1, 1), date(2024, 2, 20), date(2024, 9, 1), date(2024, 7, 9)]
+    ends = [date(2024, 3, 31), date(2024, 2, 21), date(2024, 9, 2), date(2024, 5, 1)]
+    periods = joins.Periods(frame(spark, start_date=starts, end_date=ends))
+    year = frame(spark, event_date=date_range(date(2023, 12, 1), date(2024, 12, 1)))
+    kept = year.withColumn("time", day_start("event_date")).where(periods.covers())
+    assert distinct_values(kept, "event_date") == date_range(starts[0], ends[0]) + date_range(starts[2], ends[2])
+
+
 def test_the_daily_slices_never_read_the_feeds_users(plan_of):
     ((_, read),) = feed_scans(plan_of("dimension_slices"))
     assert "user_id" not in read
