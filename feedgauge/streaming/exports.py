@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import totals
-from feedgauge.session import distinct_values, materialize, run_together
+from feedgauge.operators.joins import broadcast_within
+from feedgauge.session import materialize, run_together
 from feedgauge.sources.exports import LINE_KEY, is_well_formed
 from feedgauge.sources.sinks import Layout, OutputTable
 from feedgauge.sources.tables import INT, LONG, TEXT, columns
@@ -55,9 +56,15 @@ class ExportLanding(StreamView):
         )
 
     def _landed_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The lines of this batch's files that earlier batches have landed."""
+        if batch_id == 0:
+            return batch.select(*LINE_KEY).limit(0)
         earlier = self._receipts.read().where(F.col("batch_id") < batch_id)
-        batches = distinct_values(earlier.join(batch.select("file_id").distinct(), "file_id"), "batch_id")
-        return self.landing.read_partitions(batches).union(self.quarantine.read_partitions(batches)).select(*LINE_KEY)
+        repeats = materialize(earlier.join(batch.select("file_id").distinct(), "file_id"))
+        files_per_batch = dict(repeats.groupBy("batch_id").count().collect())
+        landed = self.landing.read_partitions(files_per_batch).union(self.quarantine.read_partitions(files_per_batch))
+        repeated_files = broadcast_within(repeats.select("file_id"), sum(files_per_batch.values()))
+        return landed.join(repeated_files, "file_id", "left_semi").select(*LINE_KEY)
 
     def result(self) -> DataFrame:
         """One receipt per file."""

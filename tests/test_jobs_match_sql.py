@@ -1,9 +1,12 @@
 """Every job that SQL can restate gives DuckDB's rows and types, on realistic, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedgauge.catalog import jobs, restatement
 from tests.support import assert_same_rows, duckdb_table, plain_rows
@@ -16,14 +19,15 @@ DATA = ["sample_dir", "awkward_dir", "empty_dir"]
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected cases' results, computed a few at a time because small jobs leave most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
-    pool = ThreadPoolExecutor(4)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys((case["name"], case["data"]) for case in selected)
+    folders = {data: request.getfixturevalue(data) for _, data in cases}
+    pool = ThreadPoolExecutor(6)
 
     def run(name, data):
         return JOBS[name](spark, folders[data]).toArrow()
 
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -47,3 +51,12 @@ def test_other_job_gives_only_finite_numbers(results, name, data):
     rows = plain_rows(results[name, data].result())
     assert all(abs(value) < float("inf") for row in rows for value in row.values() if isinstance(value, float))
     assert rows or data == "empty_dir"
+
+
+@pytest.mark.parametrize("data", ["awkward_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_returns_its_documented_columns(results, name, data):
+    guide = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    (documented,) = re.findall(rf"\*\*{name}\*\*.*\n  `(.*)`", guide)
+    schema = from_arrow_schema(results[name, data].result().schema)
+    assert documented == ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
