@@ -76,7 +76,7 @@ class Campaigns:
 
     def daily_series(self, feed: DataFrame, post_days: DataFrame) -> DataFrame:
         """Per phase and day with feed rows: audience and engagement, and the users first reached that day."""
-        visits = self._phases.match(self._nearby(feed).groupBy("user_id", "event_date").agg(*views_and_likes()))
+        visits = self._phases.match(engagement.user_days(self._nearby(feed)))
         first_visit = F.min("event_date").over(Window.partitionBy("user_id", *PHASE))
         days = (
             visits.withColumn("is_first", F.col("event_date") == first_visit)

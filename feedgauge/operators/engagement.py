@@ -22,6 +22,11 @@ def feed_kpis(feed: DataFrame) -> DataFrame:
     return feed_days(feed).withColumn("ctr", round_half_even(ctr() * 100, 2))
 
 
+def user_days(feed: DataFrame) -> DataFrame:
+    """Views and likes per day and user."""
+    return feed.groupBy("event_date", "user_id").agg(*views_and_likes())
+
+
 def post_days(feed: DataFrame) -> DataFrame:
     """Views and likes per day and post, with the rows that name no post under a null id."""
     return feed.groupBy("event_date", "post_id").agg(*views_and_likes())

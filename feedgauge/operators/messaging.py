@@ -10,13 +10,16 @@ from feedgauge.functions.events import is_delivered
 from feedgauge.operators.events import tally
 from feedgauge.operators.joins import broadcast_within
 from feedgauge.operators.ranking import top
+from feedgauge.session import spread
 
 
 def message_volume(events: DataFrame) -> DataFrame:
     """Delivered messages and their senders per day, week and month, with growth over the period before."""
     sender_days = tally(events.where(F.col("messages") > 0), "event_date", "user_id")
+    # Partitioning by user before the rows multiply keeps the copies out of the shuffle.
     periods = (
-        sender_days.select("user_id", "messages", each_period("event_date"))
+        spread(sender_days, "user_id")
+        .select("user_id", "messages", each_period("event_date"))
         .groupBy("grain", "period_start")
         .agg(F.sum("messages").alias("messages"), F.count_distinct("user_id").alias("senders"))
     )

@@ -46,10 +46,9 @@ def views_distribution(pool: DataFrame) -> DataFrame:
     return _distribution(pool, "views")
 
 
-def ctr_distribution(feed: DataFrame) -> DataFrame:
+def ctr_distribution(user_days: DataFrame) -> DataFrame:
     """The number and share of user-days with views in each CTR step of 0.01."""
-    user_days = feed.groupBy("event_date", "user_id").agg(*views_and_likes()).where(F.col("views") > 0)
-    steps = _distribution(user_days, floor_steps(ctr(), 2).alias("ctr_percent"))
+    steps = _distribution(user_days.where(F.col("views") > 0), floor_steps(ctr(), 2).alias("ctr_percent"))
     return steps.select("ctr_percent", (F.col("ctr_percent") / 100).alias("ctr"), "users", "p")
 
 
@@ -67,6 +66,12 @@ def available_sample(feed: DataFrame, start: date) -> DataFrame:
     )
 
 
+def users_per_arm(visits: DataFrame, last_days: Sequence[date]) -> list[int]:
+    """For each date, half the users who have a row in ``visits`` by then."""
+    arrivals = visits.groupBy("user_id").agg(F.min("event_date").alias("arrived"))
+    return [users // 2 for users in arrivals.agg(*[F.count_if(F.col("arrived") <= day) for day in last_days]).first()]
+
+
 def resample(pool: DataFrame, replicates: int, seed: int, per_arm: int | None = None) -> DataFrame:
     """Draw arms ``a`` and ``b`` of ``per_arm`` users, by default half the pool, with replacement."""
     numbered = materialize(number_rows(pool, "user_id"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import each_row, totals
 from feedgauge.functions.dates import each_period, period_start
-from feedgauge.functions.events import ctr, views_and_likes
+from feedgauge.functions.events import ctr
+from feedgauge.operators.engagement import user_days
 
 LOG2_ENTRIES = 14
 
@@ -66,7 +67,7 @@ def roll_up(summaries: DataFrame, grains: Sequence[str] = ("week", "month", "all
 
 def daily_ctr_quantiles(feed: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90)) -> DataFrame:
     """Quantiles of user CTR per day, each an actual value whose rank is off by at most 0.1%."""
-    viewers = feed.groupBy("event_date", "user_id").agg(*views_and_likes()).where(F.col("views") > 0)
+    viewers = user_days(feed).where(F.col("views") > 0)
     days = viewers.groupBy("event_date").agg(
         F.count("*").alias("users"), F.percentile_approx(ctr(), [p / 100 for p in percentiles], 1000).alias("values")
     )

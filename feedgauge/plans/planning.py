@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from feedgauge.functions.columns import totals
 from feedgauge.functions.dates import between_days
-from feedgauge.operators import power
+from feedgauge.operators import engagement, power
 from feedgauge.plans.defaults import AA_END, AA_START, SEED
 from feedgauge.session import materialize, output_folder, run_together
 from feedgauge.sources.sinks import store
@@ -39,11 +39,8 @@ def _pool(spark: SparkSession, data_dir: str, first_day: date, last_day: date) -
     return power.user_pool(FEED.read(spark, data_dir).where(between_days(first_day, last_day)))
 
 
-def _users_per_arm(feed: DataFrame, start: date, durations: Sequence[int]) -> list[int]:
-    """Half the users who appear within each number of weeks from ``start``."""
-    ends = [start + timedelta(weeks=weeks, days=-1) for weeks in durations]
-    arrivals = feed.where(between_days(start, max(ends))).groupBy("user_id").agg(F.min("event_date").alias("arrived"))
-    return [users // 2 for users in arrivals.agg(*[F.count_if(F.col("arrived") <= end) for end in ends]).first()]
+def _last_days(first_day: date, durations: Iterable[int]) -> list[date]:
+    return [first_day + timedelta(weeks=weeks, days=-1) for weeks in durations]
 
 
 def sample_size_study(
@@ -58,15 +55,17 @@ def sample_size_study(
 ) -> DataFrame:
     """Estimate the false-positive rate and the power of planned experiments by resampling real users.
 
-    Writes ``views_distribution``, ``ctr_distribution`` and the returned ``scenarios``.
+    The log is read once. Writes ``views_distribution``, ``ctr_distribution`` and the returned ``scenarios``.
     """
     output = output_folder(spark, output, "sample-size")
-    feed = FEED.read(spark, data_dir)
-    week = feed.where(between_days(first_day, last_day))
-    pool = materialize(power.user_pool(week))
+    ends = _last_days(first_day, (scenario.weeks for scenario in scenarios))
+    feed = FEED.read(spark, data_dir).where(between_days(first_day, max(last_day, *ends)))
+    user_days = materialize(engagement.user_days(feed))
+    week = user_days.where(user_days.event_date <= last_day)
+    pool = week.groupBy("user_id").agg(*totals("views", "likes"))
 
     def study() -> DataFrame:
-        sizes = _users_per_arm(feed, first_day, [scenario.weeks for scenario in scenarios])
+        sizes = power.users_per_arm(user_days, ends)
         designs = [{**scenario._asdict(), "n_per_arm": size} for scenario, size in zip(scenarios, sizes)]
         return store(power.rejection_rates(pool, designs, replicates, seed).drop("triggered"), output, "scenarios")
 
@@ -90,7 +89,8 @@ def ctr_distribution(
     spark: SparkSession, data_dir: str, first_day: date = AA_START, last_day: date = AA_END
 ) -> DataFrame:
     """The distribution of daily user CTR, in steps of 0.01."""
-    return power.ctr_distribution(FEED.read(spark, data_dir).where(between_days(first_day, last_day)))
+    feed = FEED.read(spark, data_dir).where(between_days(first_day, last_day))
+    return power.ctr_distribution(engagement.user_days(feed))
 
 
 def available_sample(spark: SparkSession, data_dir: str, first_day: date = AA_START) -> DataFrame:
@@ -146,7 +146,8 @@ def power_by_duration(
     seed: int = SEED,
 ) -> DataFrame:
     """The power of an experiment that recruits the users who really came within each number of weeks."""
-    sizes = _users_per_arm(FEED.read(spark, data_dir), first_day, durations)
+    ends = _last_days(first_day, durations)
+    sizes = power.users_per_arm(FEED.read(spark, data_dir).where(between_days(first_day, max(ends))), ends)
     designs = [
         {"weeks": weeks, "n_per_arm": size, "threshold": threshold, "triggered": triggered}
         for weeks, size in zip(durations, sizes)

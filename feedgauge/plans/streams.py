@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.operators import anomalies
+from feedgauge.operators.anomalies import BandRule, metric_series
 from feedgauge.operators.events import app_events
 from feedgauge.operators.experiments import Experiments
 from feedgauge.session import output_folder
+from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.tables import EXPERIMENTS, FEED, FEED_EXPORTS, MESSAGES
 from feedgauge.streaming import live
 from feedgauge.streaming.activity import DailyMetrics, SameDaySenders
@@ -55,9 +56,14 @@ def stream_alerts(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    width: float = BandRule.width,
+    history: int = BandRule.history,
 ) -> DataFrame:
-    """Raise alerts as each quarter hour closes, from the rows received by then."""
-    view = AlertWatch(spark, output_folder(spark, output, "stream-alerts"))
+    """Raise alerts as each quarter hour closes, from the rows received by then.
+
+    Each alert is posted once to the folder ``outbox`` in ``output``.
+    """
+    view = AlertWatch(spark, output_folder(spark, output, "stream-alerts"), BandRule(width, history))
     return keep_current(view, _event_stream(spark, data_dir, files_per_batch), every)
 
 
@@ -132,9 +138,14 @@ def live_alerts(
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Catch up the live buckets, then judge only the new ones against each metric's saved history."""
+    """Catch up the live buckets, then judge only the new ones against each metric's saved history.
+
+    Each alert is posted once to the folder ``outbox`` in ``output``.
+    """
     output = output_folder(spark, output, "live")
     schema = live_buckets(spark, data_dir, lateness, output, files_per_batch).schema
-    alerts = live.alerts(anomalies.metric_series(spark.readStream.schema(schema).parquet(f"{output}/buckets")))
+    alerts = live.alerts(metric_series(spark.readStream.schema(schema).parquet(f"{output}/buckets")))
     append_to_files(alerts, f"{output}/alerts").awaitTermination()
-    return spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
+    raised = spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
+    Outbox(spark, f"{output}/outbox").post_alerts(raised)
+    return raised

@@ -7,6 +7,7 @@ from feedgauge.catalog import restatement
 from feedgauge.functions.columns import totals
 from feedgauge.plans import experiments_sql, streams
 from feedgauge.plans.common_sql import WITH_LOGS
+from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.tables import LONG, TEXT, columns
 from feedgauge.streaming.activity import DailyMetrics, SameDaySenders
 from feedgauge.streaming.experiments import Scoreboard
@@ -127,6 +128,8 @@ def test_live_alerts_keep_their_history_across_restarts(spark, tables, tmp_path)
         data = add_files(tmp_path, **delivery)
         alerts = streams.live_alerts(spark, data, output=str(tmp_path / "out"))
     assert_same_rows(alerts, duckdb_rows(restatement(streams.live_alerts), data))
+    posted = Outbox(spark, str(tmp_path / "out" / "outbox")).messages()
+    assert keyed(posted, "subject", "ts").keys() == keyed(alerts, "metric", "ts").keys()
 
 
 def test_a_live_bucket_waits_for_the_watermark_and_is_then_final(spark, tmp_path):
