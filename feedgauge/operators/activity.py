@@ -50,10 +50,18 @@ def user_activity(events: DataFrame) -> DataFrame:
 def user_messages(messages: DataFrame) -> DataFrame:
     """Messages and contacts in each direction per day and user, including users who only receive."""
     contacts = messages.where(is_delivered()).groupBy("event_date", "user_id", "receiver_id").count()
-    sender = dict(zip(("user_id", *MESSAGE_MEASURES), (F.col("user_id"), F.col("count"), 1, 0, 0)))
-    receiver = dict(zip(("user_id", *MESSAGE_MEASURES), (F.col("receiver_id"), 0, 0, F.col("count"), 1)))
-    ends = contacts.select("event_date", each_row([sender, receiver]))
-    return ends.groupBy("event_date", "user_id").agg(*totals(*MESSAGE_MEASURES))
+    each_end = each_row([{"user_id": F.col("user_id"), "sent": True}, {"user_id": F.col("receiver_id"), "sent": False}])
+    sent = F.col("sent")
+    return (
+        contacts.select("event_date", "count", each_end)
+        .groupBy("event_date", "user_id")
+        .agg(
+            total("count", sent).alias("messages_sent"),
+            F.count_if(sent).alias("users_sent"),
+            total("count", ~sent).alias("messages_received"),
+            F.count_if(~sent).alias("users_received"),
+        )
+    )
 
 
 def dimension_slices(activity: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:

@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.operators.joins import broadcast_within
 from feedgauge.session import materialize
 
+COMMON_VALUES = 20_000
+
 _RANGES_PER_E_FOLD = 1024
 _NUMBERING_SHARDS = 16_384
-_TIE_SALTS = 1024
 
 
 def top(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
@@ -69,28 +71,20 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, percentiles:
     )
 
 
-def midranks(rows: DataFrame, by: Sequence[str], value: str, identity: str) -> DataFrame:
+def midranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add ``ties``, the rows with an equal value, and ``midrank``, their mean rank. Null values drop out.
 
-    Ranks return to their rows through a salted key, so a very common value is joined by many tasks.
-    A rank is copied only to the salts at which its value occurs.
+    The ranks of a fixed number of the most common values are broadcast, so most rows are never shuffled.
+    The other rows are joined by value, and none of those values is common enough to overload a task.
     """
-    salted = materialize(
-        rows.where(F.col(value).isNotNull()).withColumn("salt", F.pmod(F.xxhash64(identity), _TIE_SALTS))
-    )
-    cells = (
-        salted.groupBy(*by, value, "salt")
-        .count()
-        .groupBy(*by, value)
-        .agg(F.sum("count").alias("ties"), F.collect_list("salt").alias("salts"))
-    )
-    key = F.struct(*by, value, "salt").alias("salted_value")
-    ranks = (
-        cumulate(cells, by, value, "ties")
-        .withColumn("salt", F.explode("salts"))
-        .select(key, "ties", (F.col("weight_below") + (F.col("ties") + 1) / 2).alias("midrank"))
-    )
-    return salted.select(*rows.columns, key).join(ranks, "salted_value").drop("salted_value")
+    key = F.struct(*by, value).alias("rank_key")
+    keyed = materialize(rows.where(F.col(value).isNotNull())).select("*", key)
+    cells = keyed.groupBy(*by, value).agg(F.count("*").alias("ties"))
+    midrank = F.col("weight_below") + (F.col("ties") + 1) / 2
+    ranks = materialize(cumulate(cells, by, value, "ties").select(key, "ties", midrank.alias("midrank")))
+    common = broadcast_within(ranks.orderBy(F.desc("ties"), "rank_key").limit(COMMON_VALUES), COMMON_VALUES)
+    rare_rows = keyed.join(common, "rank_key", "left_anti")
+    return keyed.join(common, "rank_key").union(rare_rows.join(ranks, "rank_key")).drop("rank_key")
 
 
 def number_rows(rows: DataFrame, identity: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import totals
 from feedgauge.operators.significance import unless_constant
+from feedgauge.session import spread
 
 
 def campaign_flag(start: date, end: date) -> Column:
@@ -45,7 +46,9 @@ def segment_history(events: DataFrame, by: Sequence[str], first: date, last: dat
     # Each active day also produces the empty days after it, and the first one those before it.
     start = F.when(F.lag("event_date").over(in_order).isNull(), F.lit(first)).otherwise(F.col("event_date"))
     end = F.coalesce(F.date_sub(F.lead("event_date").over(in_order), 1), F.lit(last))
-    days = _daily_activity(events, by).withColumn("dates", F.sequence(start, end)).withColumn("day", F.explode("dates"))
+    # Models are later fitted in these same partitions, so they must not be merged for being small.
+    active_days = spread(_daily_activity(events, by), *by)
+    days = active_days.withColumn("dates", F.sequence(start, end)).withColumn("day", F.explode("dates"))
 
     def or_zero(name: str) -> Column:
         return F.when(F.col("day") == F.col("event_date"), F.col(name)).otherwise(0)

@@ -113,7 +113,7 @@ def ctr_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int]
 def ctr_midranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's rank by CTR within an experiment; tied users share their mean rank."""
     _, units = _all_units(spark, data_dir)
-    ranked = ranking.midranks(units.select(*GROUP, "user_id", "ctr"), ["experiment_id"], "ctr", "user_id")
+    ranked = ranking.midranks(units.select(*GROUP, "user_id", "ctr"), ["experiment_id"], "ctr")
     return ranked.withColumnRenamed("ties", "tied_users")
 
 

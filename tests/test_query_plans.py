@@ -82,6 +82,10 @@ def test_no_job_pairs_all_rows_or_leaves_the_jvm(plan_of, job):
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|SinglePartition", plan_of(job))
 
 
+def test_models_are_fitted_on_all_cores_however_small_their_series(spark, sample_dir):
+    assert jobs()["country_models"](spark, sample_dir).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_a_period_table_is_broadcast_only_within_its_bound(plan_of, monkeypatch):
     assert "BroadcastHashJoin" in plan_of("experiment_group_summary")
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)

@@ -56,8 +56,10 @@ def scattered_frame(spark, scattered):
     return frame(spark, **dict(zip(("key", "id", "value"), zip(*scattered, ("a", -1, None))))).repartition(5)
 
 
-def test_midranks_equal_counting_by_hand(spark, scattered):
-    ranked = keyed(ranking.midranks(scattered_frame(spark, scattered), ["key"], "value", "id"), "id")
+@pytest.mark.parametrize("common_values", [20, ranking.COMMON_VALUES])
+def test_midranks_equal_counting_by_hand(spark, scattered, monkeypatch, common_values):
+    monkeypatch.setattr(ranking, "COMMON_VALUES", common_values)
+    ranked = keyed(ranking.midranks(scattered_frame(spark, scattered), ["key"], "value"), "id")
     assert len(ranked) == len(scattered)
     for key, number, value in scattered:
         group = [other for other_key, _, other in scattered if other_key == key]
