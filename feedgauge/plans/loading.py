@@ -44,7 +44,7 @@ def message_log_load(
 
     Each increment owns a partition within every day it touches. A late row thus reaches its own day
     without rewriting it, and repeating an increment replaces its rows. Failed sends are quarantined.
-    Finished increments are skipped, except the last, which has no end and may still grow.
+    An increment is finished, and skipped from then on, once the log holds a row that arrived after it.
     """
     messages = MESSAGES.read(spark, data_dir)
     output = output_folder(spark, output, "message-load")
@@ -53,10 +53,11 @@ def message_log_load(
     quarantine = OutputTable(spark, f"{output}/message_quarantine", schema, ["load_no"])
     progress = Progress(spark, output, "message_increments")
     finished = progress.finished()
+    last_arrival = messages.agg(utc_date(F.max("received_at"))).first()[0] or date.min
 
     def load(load_no: int, start: date | None, end: date | None) -> None:
         step = f"{load_no}: {start} to {end}"
-        if end and step in finished:
+        if step in finished:
             return
         rows = messages.withColumn("load_no", F.lit(load_no))
         if start:
@@ -68,7 +69,8 @@ def message_log_load(
             lambda: table.replace_partitions(rows.where(is_delivered())),
             lambda: quarantine.replace_partitions(rows.where(~is_delivered())),
         )
-        progress.record([step])
+        if end and end <= last_arrival:
+            progress.record([step])
 
     edges = [None, *sorted(cuts), None]
     for load_no, (start, end) in enumerate(zip(edges, edges[1:]), start=1):

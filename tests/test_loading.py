@@ -31,7 +31,7 @@ def test_a_stopped_message_load_resumes_without_doubling_or_rewriting(spark, awk
     assert first_increment and first_increment < data_files(tmp_path)
 
 
-def test_a_late_message_joins_its_own_day(spark, tmp_path):
+def test_late_messages_join_their_own_day_and_an_open_increment_keeps_growing(spark, tmp_path):
     def load():
         rows = loading.message_log_load(spark, str(tmp_path), output=str(tmp_path / "out")).collect()
         return sorted((row.load_no, str(row.event_date), row.loaded_rows) for row in rows)
@@ -39,8 +39,9 @@ def test_a_late_message_joins_its_own_day(spark, tmp_path):
     arrivals = ["2024-10-31 23:59:59.999999", "2024-11-01"]
     add_files(tmp_path, messages=[message(1, "2024-10-31", 2, received_at=at(arrival)) for arrival in arrivals])
     assert load() == [(1, "2024-10-31", 1), (2, "2024-10-31", 1)]
-    add_files(tmp_path, messages=[message(1, "2024-10-31", 2, received_at=at("2025-01-05"))])
-    assert load() == [(1, "2024-10-31", 1), (2, "2024-10-31", 1), (4, "2024-10-31", 1)]
+    arrivals = ["2024-11-03", "2025-01-05"]
+    add_files(tmp_path, messages=[message(1, "2024-10-31", 2, received_at=at(arrival)) for arrival in arrivals])
+    assert load() == [(1, "2024-10-31", 1), (2, "2024-10-31", 2), (4, "2024-10-31", 1)]
 
 
 def export_line(row):
