@@ -133,8 +133,11 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, co
     match = F.struct(F.col("start").cast("long").alias("start"), "label", "verbatim", "containment")
     matches = (
         _located(_containing_blocks(blocks, ordered_templates, n_tokens * (longest or 0)))
+        # A notice lies in two blocks, of which one may hold only most of it.
+        .groupBy(*DOC_KEY, "start", "label", "verbatim")
+        .agg(F.max("containment").alias("containment"))
         .groupBy(*DOC_KEY)
-        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
     )
     return join_documents(scanned.where(F.col("position") == HEAD), materialize(matches), "left", keyed=True).select(
         "doc.doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches")
