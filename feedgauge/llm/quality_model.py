@@ -7,6 +7,7 @@ Scoring reads every document where it lies and shuffles nothing.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +22,6 @@ from feedgauge.llm.tables import bounded_sample, lookup
 from feedgauge.session import materialize, spread
 
 _HASH_BITS = 22
-_PUNCTUATION = ".,;:!?\"'()[]"
 # The shapes of words whose share of a text is a feature.
 _SHAPES = {
     "capitals": r"^\P{Ll}*\p{Lu}\P{Ll}*\p{Lu}\P{Ll}*$",
@@ -46,7 +46,7 @@ class Training:
 
     max_rows: int = 20_000
     max_features: int = 256
-    min_chi_square: float = 25.0
+    min_chi_square: float = 14.0
     ridge: float = 0.05
 
 
@@ -66,7 +66,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A word counts 1 if it occurs at all, so that one insult weighs the same in a long text as in a short one.
     """
     words = split_words(texts)
-    slots = hash_strings(pc.utf8_lower(pc.utf8_trim(words.vocabulary, _PUNCTUATION))) >> np.uint64(64 - _HASH_BITS)
+    slots = hash_strings(pc.utf8_lower(pc.utf8_trim(words.vocabulary, string.punctuation))) >> np.uint64(64 - _HASH_BITS)
     cells = np.sort(words.owners << _HASH_BITS | slots.astype(np.int64)[words.codes])
     cells = cells[np.diff(cells, prepend=-1) > 0]
     stutters = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.owners, prepend=-1) == 0)
