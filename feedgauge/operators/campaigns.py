@@ -34,13 +34,17 @@ class Campaigns:
         self._phase_rows = catalog.select("campaign_id", F.lower("hashtag").alias("word"), each_phase)
         self._phases = Periods(self._phase_rows)
 
+    def days(self) -> Column:
+        """A filter for the part of a log that the phases need."""
+        return self._phases.covers()
+
     def _nearby(self, events: DataFrame) -> DataFrame:
-        return events.where(self._phases.covers())
+        return events.where(self.days())
 
     def tagged_posts(self, posts: DataFrame) -> DataFrame:
         """The distinct posts published in each phase that have the hashtag as a whole word, in any case."""
         dated = posts.withColumns({"time": F.col("published_at"), "event_date": utc_date("published_at")})
-        words = self._nearby(dated).withColumn("word", F.explode(F.split(F.lower("body"), r"\s+")))
+        words = self._nearby(dated).withColumn("word", F.explode(F.array_distinct(F.split(F.lower("body"), r"\s+"))))
         matches = self._phases.match(words.where(F.col("word") != ""), on=["word"])
         return matches.select(*PHASE, "post_id", "author_id").distinct()
 

@@ -13,7 +13,7 @@ from feedgauge.functions.events import views_and_likes
 from feedgauge.operators import uplift
 from feedgauge.operators.campaigns import PHASE_SHIFTS, Campaigns
 from feedgauge.operators.ranking import top
-from feedgauge.plans.defaults import CAMPAIGN_END, CAMPAIGN_START
+from feedgauge.plans.defaults import CAMPAIGN_START, ENTRIES_END
 from feedgauge.session import materialize, output_folder, run_together
 from feedgauge.sources.sinks import store
 from feedgauge.sources.tables import CAMPAIGNS, FEED, POSTS
@@ -23,7 +23,8 @@ def _inputs(
     spark: SparkSession, data_dir: str, phases: Collection[str] = tuple(PHASE_SHIFTS)
 ) -> tuple[Campaigns, DataFrame, DataFrame]:
     campaigns = Campaigns(CAMPAIGNS.read(spark, data_dir), phases)
-    return campaigns, FEED.read(spark, data_dir), campaigns.tagged_posts(POSTS.read(spark, data_dir))
+    feed = FEED.read(spark, data_dir, campaigns.days())
+    return campaigns, feed, campaigns.tagged_posts(POSTS.read(spark, data_dir))
 
 
 def campaign_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,10 +55,10 @@ def campaign_top_posts(spark: SparkSession, data_dir: str, prizes: int = 3) -> D
 
 
 def most_liked_posts(
-    spark: SparkSession, data_dir: str, first_day: date = CAMPAIGN_START, last_day: date = CAMPAIGN_END, limit: int = 3
+    spark: SparkSession, data_dir: str, first_day: date = CAMPAIGN_START, last_day: date = ENTRIES_END, limit: int = 3
 ) -> DataFrame:
     """The most liked posts of a period, tagged or not, to set a campaign's winners against."""
-    feed = FEED.read(spark, data_dir).where(between_days(first_day, last_day)).dropna(subset=["post_id"])
+    feed = FEED.read(spark, data_dir, between_days(first_day, last_day)).dropna(subset=["post_id"])
     return top(feed.groupBy("post_id").agg(*views_and_likes()), [F.desc("likes"), F.asc("post_id")], limit)
 
 

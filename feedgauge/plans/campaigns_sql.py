@@ -53,6 +53,6 @@ MOST_LIKED_POSTS = f"""{WITH_LOGS}
 SELECT *, (row_number() OVER (ORDER BY likes DESC, post_id))::INT AS place
 FROM (
     SELECT post_id, {VIEWS_LIKES} FROM feed
-    WHERE event_date BETWEEN '2024-11-08' AND '2024-11-19' AND post_id IS NOT NULL GROUP BY ALL
+    WHERE event_date BETWEEN '2024-11-08' AND '2024-11-14' AND post_id IS NOT NULL GROUP BY ALL
 ) QUALIFY place <= 3
 """

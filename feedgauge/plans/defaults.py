@@ -13,6 +13,8 @@ CONTROL_GROUP, TEST_GROUP = 1, 2
 # The days that forecasts learn from, and those among them that the flash mob lifted.
 HISTORY_START, HISTORY_END = date(2024, 9, 28), date(2024, 12, 12)
 CAMPAIGN_START, CAMPAIGN_END = date(2024, 11, 8), date(2024, 11, 19)
+# The flash mob itself ended some days before its effect did.
+ENTRIES_END = date(2024, 11, 14)
 HORIZON_DAYS = 30
 
 SEED = 42

@@ -43,19 +43,19 @@ def message_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yesterday_feed(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The feed rows that the daily load of ``run_date`` covers."""
-    return FEED.read(spark, data_dir).where(trailing_days(run_date, 1))
+    return FEED.read(spark, data_dir, trailing_days(run_date, 1))
 
 
 def messages_between(
     spark: SparkSession, data_dir: str, first_day: date = AB_START, last_day: date = AB_END
 ) -> DataFrame:
     """The message rows from ``first_day`` to ``last_day`` inclusive."""
-    return MESSAGES.read(spark, data_dir).where(between_days(first_day, last_day))
+    return MESSAGES.read(spark, data_dir, between_days(first_day, last_day))
 
 
 def monitored_feed(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The feed rows behind the alert run at ``now``: from yesterday up to the unfinished quarter hour."""
-    return FEED.read(spark, data_dir).where(between_times(*monitored_span(now)))
+    return FEED.read(spark, data_dir, between_times(*monitored_span(now)))
 
 
 def feed_of_groups(

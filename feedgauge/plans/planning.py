@@ -36,7 +36,7 @@ SCENARIOS = (
 
 
 def _pool(spark: SparkSession, data_dir: str, first_day: date, last_day: date) -> DataFrame:
-    return power.user_pool(FEED.read(spark, data_dir).where(between_days(first_day, last_day)))
+    return power.user_pool(FEED.read(spark, data_dir, between_days(first_day, last_day)))
 
 
 def _last_days(first_day: date, durations: Iterable[int]) -> list[date]:
@@ -59,7 +59,7 @@ def sample_size_study(
     """
     output = output_folder(spark, output, "sample-size")
     ends = _last_days(first_day, (scenario.weeks for scenario in scenarios))
-    feed = FEED.read(spark, data_dir).where(between_days(first_day, max(last_day, *ends)))
+    feed = FEED.read(spark, data_dir, between_days(first_day, max(last_day, *ends)))
     user_days = materialize(engagement.user_days(feed))
     week = user_days.where(user_days.event_date <= last_day)
     pool = week.groupBy("user_id").agg(*totals("views", "likes"))
@@ -89,13 +89,13 @@ def ctr_distribution(
     spark: SparkSession, data_dir: str, first_day: date = AA_START, last_day: date = AA_END
 ) -> DataFrame:
     """The distribution of daily user CTR, in steps of 0.01."""
-    feed = FEED.read(spark, data_dir).where(between_days(first_day, last_day))
+    feed = FEED.read(spark, data_dir, between_days(first_day, last_day))
     return power.ctr_distribution(engagement.user_days(feed))
 
 
 def available_sample(spark: SparkSession, data_dir: str, first_day: date = AA_START) -> DataFrame:
     """How many users per arm an experiment from ``first_day`` would get, for every possible duration."""
-    return power.available_sample(FEED.read(spark, data_dir).where(between_days(first_day, None)), first_day)
+    return power.available_sample(FEED.read(spark, data_dir, between_days(first_day, None)), first_day)
 
 
 def resample_units(
@@ -147,7 +147,7 @@ def power_by_duration(
 ) -> DataFrame:
     """The power of an experiment that recruits the users who really came within each number of weeks."""
     ends = _last_days(first_day, durations)
-    sizes = power.users_per_arm(FEED.read(spark, data_dir).where(between_days(first_day, max(ends))), ends)
+    sizes = power.users_per_arm(FEED.read(spark, data_dir, between_days(first_day, max(ends))), ends)
     designs = [
         {"weeks": weeks, "n_per_arm": size, "threshold": threshold, "triggered": triggered}
         for weeks, size in zip(durations, sizes)
@@ -157,10 +157,17 @@ def power_by_duration(
 
 
 def triggered_power(
-    spark: SparkSession, data_dir: str, first_day: date = AA_START, last_day: date = AA_END, threshold: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = AA_START,
+    last_day: date = AA_END,
+    threshold: int = 30,
+    durations: Sequence[int] = (1, 2, 4, 8),
+    replicates: int = power.REPLICATES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Power by duration when only the users who reach the threshold are tested, in both arms."""
-    return power_by_duration(spark, data_dir, first_day, last_day, threshold=threshold, triggered=True)
+    return power_by_duration(spark, data_dir, first_day, last_day, durations, threshold, True, replicates, seed)
 
 
 def power_curve(

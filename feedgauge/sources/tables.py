@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -19,11 +22,21 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from feedgauge.functions.dates import utc_date
+from feedgauge.functions.dates import day_start, utc_date
 
 LONG, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
 TEXT, DATE, TIMESTAMP = StringType(), DateType(), TimestampType()
 
+# Spark fills a column that one file lacks with nulls, or with its declared default. These defaults lie beyond
+# all real values, so they give such a file away, and statistics rule out every sound file from its footer.
+_ABSENT = {
+    LONG: f"{1 - 2**63}L",
+    INT: str(1 - 2**31),
+    TEXT: f"'{chr(0x10FFFF) * 8}'",
+    DATE: "DATE '9999-12-27'",
+    TIMESTAMP: "TIMESTAMP '9999-12-27 01:02:03.456Z'",
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -56,9 +69,24 @@ def _read(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(location).selectExpr(*schema.names)
 
 
+def _with_defaults(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": _ABSENT[f.dataType]}) for f in schema])
+
+
+def _is_absent(field: StructField) -> Column:
+    return F.col(field.name) == F.expr(_ABSENT[field.dataType])
+
+
+def _is_by_date(stored: DataFrame) -> bool:
+    return ("event_date", "date") in stored.dtypes
+
+
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table kept as the file or folder ``<data_dir>/<name>.parquet``."""
+    """A Parquet table kept as the file or folder ``<data_dir>/<name>.parquet``.
+
+    Its readers fail at once if any file lacks a declared column, before a job has written anything.
+    """
 
     name: str
     schema: StructType
@@ -73,24 +101,41 @@ class Table:
 
     def read_at(self, spark: SparkSession, location: str) -> DataFrame:
         """Read the table from any location."""
-        self._checked_schema(spark, location)
+        self._check(spark.read.parquet(location), location)
         return _read(spark, location, self.schema)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read the table's files, present and future, as a stream."""
+        """Read the table's files, present and future, as a stream. A batch that misses a column it uses fails."""
         location = self.location(data_dir)
-        self._checked_schema(spark, location)
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        self._check(spark.read.parquet(location), location)
+        reader = spark.readStream.schema(_with_defaults(self.schema)).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a folder or a glob. A glob of one name lets the table be a single file too.
-        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", location))
 
-    def _checked_schema(self, spark: SparkSession, location: str) -> StructType:
-        # Reading with the declared schema alone would silently fill a missing column with nulls.
-        stored = spark.read.parquet(location).schema
-        check_schema(stored, self.schema, location)
-        return stored
+        def guarded(field: StructField) -> Column:
+            failure = F.raise_error(f"{location}: {field.name} is missing from a new file")
+            return F.when(_is_absent(field), failure).otherwise(F.col(field.name)).alias(field.name)
+
+        # A file stream takes a folder or a glob. A glob of one name lets the table be a single file too.
+        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", location)).select(*map(guarded, self.schema))
+
+    def _check(self, stored: DataFrame, location: str, days: Column | None = None) -> None:
+        """Check the schema that Spark took from one file, then let the executors look at all the others."""
+        check_schema(stored.schema, self.schema, location)
+        if len(stored._jdf.inputFiles()) < 2:
+            return
+        if days is not None and _is_by_date(stored):
+            schema = StructType([*_with_defaults(self.schema), stored.schema["event_date"]])
+            files = stored.sparkSession.read.schema(schema).parquet(location).withColumnRenamed("time", "own_time")
+            # With the day's start in place of the time, the filter names only the folder and so prunes.
+            files = files.withColumn("time", day_start("event_date")).where(days).withColumn("time", F.col("own_time"))
+        else:
+            files = stored.sparkSession.read.schema(_with_defaults(self.schema)).parquet(location)
+        absent = {field.name: _is_absent(field) for field in self.schema}
+        problems = F.concat_ws("; ", *(F.when(found, f"{name} is missing") for name, found in absent.items()))
+        faults = files.where(reduce(or_, absent.values())).select(F.concat_ws(": ", F.input_file_name(), problems))
+        if fault := faults.toDF("fault").agg(F.min("fault")).first()[0]:
+            raise SchemaMismatch(fault)
 
 
 class EventLog(Table):
@@ -101,12 +146,22 @@ class EventLog(Table):
         """The declared columns followed by ``event_date``."""
         return StructType([*self.schema, StructField("event_date", DATE)])
 
-    def read_at(self, spark: SparkSession, location: str) -> DataFrame:
-        """Read the log. One that is stored by ``event_date`` keeps that column, so filters prune folders."""
-        stored = self._checked_schema(spark, location)
-        if "event_date" in stored.names and stored["event_date"].dataType == DATE:
-            return _read(spark, location, self.dated_schema)
-        return _read(spark, location, self.schema).withColumn("event_date", utc_date("time"))
+    def read(self, spark: SparkSession, data_dir: str, days: Column | None = None) -> DataFrame:
+        """Read the log from a data folder, as :meth:`read_at` does."""
+        return self.read_at(spark, self.location(data_dir), days)
+
+    def read_at(self, spark: SparkSession, location: str, days: Column | None = None) -> DataFrame:
+        """Read the log, or only ``days``: a filter on ``time`` and ``event_date`` whose spans begin at midnight.
+
+        A log that is stored by ``event_date`` keeps that column, so other days' files are not even checked.
+        """
+        stored = spark.read.parquet(location)
+        self._check(stored, location, days)
+        if _is_by_date(stored):
+            rows = _read(spark, location, self.dated_schema)
+        else:
+            rows = _read(spark, location, self.schema).withColumn("event_date", utc_date("time"))
+        return rows if days is None else rows.where(days)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the log's files, present and future, as a stream."""
@@ -166,7 +221,6 @@ USER_METRICS = Table(
 )
 
 
-def read_logs(spark: SparkSession, data_dir: str, where: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read the feed log and the message log, both under the same optional filter."""
-    feed, messages = FEED.read(spark, data_dir), MESSAGES.read(spark, data_dir)
-    return (feed, messages) if where is None else (feed.where(where), messages.where(where))
+def read_logs(spark: SparkSession, data_dir: str, days: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read the feed log and the message log, both on the same ``days``."""
+    return FEED.read(spark, data_dir, days), MESSAGES.read(spark, data_dir, days)

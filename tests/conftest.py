@@ -23,14 +23,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
 def each_sample_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return sample_folder(request.param)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
