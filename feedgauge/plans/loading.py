@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import instant, midnight, utc_date
+from feedgauge.functions.dates import between_days, instant, midnight, utc_date
 from feedgauge.functions.events import is_delivered, is_like, is_view
 from feedgauge.session import materialize, output_folder, run_together
 from feedgauge.sources import exports
@@ -18,17 +18,30 @@ from feedgauge.sources.tables import FEED, FEED_EXPORTS, MESSAGES
 ARRIVAL_CUTS = (date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1))
 
 
-def feed_log_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the feed's views and likes by date, quarantine all other rows, and describe what was written."""
-    feed = FEED.read(spark, data_dir)
+def feed_log_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Store the feed's views and likes by date, quarantine all other rows, and describe what was written.
+
+    With ``first_day`` or ``last_day`` only those days are read and replaced; by default all are.
+    """
+    feed = FEED.read(spark, data_dir, between_days(first_day, last_day))
     output = output_folder(spark, output, "feed-load")
     is_valid = is_view() | is_like()
     status = F.when(F.col("action").isNull(), "missing_action").otherwise("unknown_action")
     rejected = feed.where(~is_valid).withColumn("status", status)
     table = DailyTable(spark, f"{output}/feed_events", feed.schema, sort_by=["time"])
-    quarantine = OutputTable(spark, f"{output}/feed_quarantine", rejected.schema, ["status"])
-    run_together(spark, lambda: table.overwrite(feed.where(is_valid)), lambda: quarantine.overwrite(rejected))
-    written = table.read().withColumn("status", F.lit("loaded")).unionByName(quarantine.read())
+    quarantine = DailyTable(spark, f"{output}/feed_quarantine", rejected.schema)
+    day = F.col("event_date")
+    days = day.between(first_day or day, last_day or day)
+    run_together(
+        spark, lambda: table.replace_where(feed.where(is_valid), days), lambda: quarantine.replace_where(rejected, days)
+    )
+    written = table.read().withColumn("status", F.lit("loaded")).unionByName(quarantine.read()).where(days)
     return written.groupBy("event_date", "status").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("users"),
@@ -44,37 +57,35 @@ def message_log_load(
 
     Each increment owns a partition within every day it touches. A late row thus reaches its own day
     without rewriting it, and repeating an increment replaces its rows. Failed sends are quarantined.
-    An increment is finished, and skipped from then on, once the log holds a row that arrived after it.
+    An increment is recorded with its bounds and its number of rows, and is loaded again only if one of them
+    changes, as after a new cut or a straggling file. All increments that are due share one pass over the log.
     """
     messages = MESSAGES.read(spark, data_dir)
     output = output_folder(spark, output, "message-load")
-    schema = messages.withColumn("load_no", F.lit(0)).schema
+    cuts = sorted(cuts)
+    passed = ((F.col("received_at") >= instant(midnight(cut))).cast("int") for cut in cuts)
+    numbered = messages.withColumn("load_no", sum(passed, F.lit(1)))
+    schema = numbered.schema
     table = OutputTable(spark, f"{output}/message_events", schema, ["event_date", "load_no"], sort_by=["time"])
     quarantine = OutputTable(spark, f"{output}/message_quarantine", schema, ["load_no"])
-    progress = Progress(spark, output, "message_increments")
-    finished = progress.finished()
-    last_arrival = messages.agg(utc_date(F.max("received_at"))).first()[0] or date.min
 
-    def load(load_no: int, start: date | None, end: date | None) -> None:
-        step = f"{load_no}: {start} to {end}"
-        if step in finished:
-            return
-        rows = messages.withColumn("load_no", F.lit(load_no))
-        if start:
+    sizes, edges = dict(numbered.groupBy("load_no").count().collect()), [None, *cuts, None]
+    steps = {n: f"{n}: {edges[n - 1]} to {edges[n]}, {sizes.get(n, 0)} rows" for n in range(1, len(edges))}
+    progress = Progress(spark, output, "message_increments")
+    finished = progress.retain(steps.values())
+    if due := [load_no for load_no, step in steps.items() if step not in finished]:
+        # Numbers beyond the last are left from a run with more cuts.
+        stale = F.col("load_no").isin(due) | (F.col("load_no") > len(steps))
+        rows = numbered.where(stale)
+        if start := edges[due[0] - 1]:
             rows = rows.where(F.col("received_at") >= instant(midnight(start)))
-        if end:
-            rows = rows.where(F.col("received_at") < instant(midnight(end)))
         run_together(
             spark,
-            lambda: table.replace_partitions(rows.where(is_delivered())),
-            lambda: quarantine.replace_partitions(rows.where(~is_delivered())),
+            lambda: table.replace_where(rows.where(is_delivered()), stale),
+            lambda: quarantine.replace_where(rows.where(~is_delivered()), stale),
         )
-        if end and end <= last_arrival:
-            progress.record([step])
-
-    edges = [None, *sorted(cuts), None]
-    for load_no, (start, end) in enumerate(zip(edges, edges[1:]), start=1):
-        load(load_no, start, end)
+        for load_no in due:
+            progress.record([steps[load_no]])
     return (
         table.read()
         .union(quarantine.read())

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,9 +52,11 @@ class OutputTable:
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows with one of ``values`` in the first partition column, without listing any others."""
-        wanted = {f"{self.partition_by[0]}={value}" for value in values}
-        stored = storage.data_entries(self.spark, self.path)
-        return self._read([f"{self.path}/{name}" for name in stored if name in wanted])
+        return self.read_folders([f"{self.partition_by[0]}={value}" for value in sorted(set(values))])
+
+    def read_folders(self, names: list[str]) -> DataFrame:
+        """The rows in those of the named partition folders that exist."""
+        return self._read(storage.existing(self.spark, self.path, names))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -84,6 +86,18 @@ class OutputTable:
             raise ValueError(f"{self.path} has no partitions")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def replace_where(self, rows: DataFrame, scope: Column) -> None:
+        """Make ``rows`` the whole content of the partitions in ``scope``: one that gets no rows ends up empty."""
+        if stored := self.read().where(scope).select(*self.partition_by).distinct().collect():
+            self._empty(set(stored) - set(rows.select(*self.partition_by).distinct().collect()))
+        self.replace_partitions(rows)
+
+    def _empty(self, partitions: Iterable[Sequence[object]]) -> None:
+        blank = self._read([]).drop(*self.partition_by)
+        for values in partitions:
+            folder = "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
+            blank.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         check_schema(rows.schema, self.schema, self.path)
         rows = rows.select(*self.schema.names)
@@ -134,9 +148,7 @@ class DailyTable(OutputTable):
         rows = rows.where(F.col("event_date").isin(list(days)))
         if stored := self.days().intersection(days):
             rows = materialize(rows)
-            for day in stored.difference(distinct_values(rows, "event_date")):
-                blank = rows.select(*self.schema.names).drop("event_date").limit(0)
-                blank.write.mode("overwrite").parquet(f"{self.path}/event_date={day}")
+            self._empty([day] for day in stored.difference(distinct_values(rows, "event_date")))
         self.replace_partitions(rows)
 
     def register(self, name: str) -> None:
@@ -168,5 +180,16 @@ class Progress:
 
     def record(self, steps: Iterable[object]) -> None:
         """Mark steps as finished. Call it only after their output is published."""
-        names = F.lit([str(step) for step in steps])
-        self._table.append(self._table.spark.range(1, numPartitions=1).select(F.explode(names).alias("step")))
+        self._table.append(self._rows(steps))
+
+    def retain(self, steps: Iterable[object]) -> set[str]:
+        """Forget the finished steps that are not among ``steps``, before their output is replaced. Returns the rest."""
+        finished = self.finished()
+        valid = finished.intersection(map(str, steps))
+        if valid != finished:
+            self._table.overwrite(self._rows(valid))
+        return valid
+
+    def _rows(self, steps: Iterable[object]) -> DataFrame:
+        names = F.lit([str(step) for step in steps]).cast("array<string>")
+        return self._table.spark.range(1, numPartitions=1).select(F.explode(names).alias("step"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,38 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def existing(spark: SparkSession, folder: str, names: list[str]) -> list[str]:
+    """The locations of those ``names`` that exist in ``folder``, which is not listed."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return [f"{folder}/{name}" for name in names if file_system.exists(path.suffix(f"/{name}"))]
+
+
+def read_note(spark: SparkSession, location: str) -> Any:
+    """The value in a small JSON file; none if the file is missing or its writer was stopped halfway."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, location: str, value: Any) -> None:
+    """Store a value as a small JSON file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+
+
 def data_entries(spark: SparkSession, location: str) -> list[str]:
     """The names at ``location`` that Spark would read as data; none if it does not exist."""
     file_system, path = _resolve(spark, location)

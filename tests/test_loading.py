@@ -1,11 +1,23 @@
 from collections import Counter
+from datetime import date
+from unittest import mock
 
 import pytest
 
 from feedgauge.plans import loading
-from feedgauge.sources.sinks import Progress
+from feedgauge.sources.sinks import OutputTable, Progress
 from feedgauge.sources.tables import FEED, MESSAGES
-from tests.support import add_files, assert_same_rows, at, data_files, fail_on_call, message, plain_rows, records
+from tests.support import (
+    action,
+    add_files,
+    assert_same_rows,
+    at,
+    data_files,
+    fail_on_call,
+    message,
+    plain_rows,
+    records,
+)
 
 
 def stored(spark, folder, *tables):
@@ -44,6 +56,41 @@ def test_late_messages_join_their_own_day_and_an_open_increment_keeps_growing(sp
     assert load() == [(1, "2024-10-31", 1), (2, "2024-10-31", 2), (4, "2024-10-31", 1)]
 
 
+def test_changed_cuts_and_a_straggling_file_leave_exactly_the_logs_rows(spark, tmp_path):
+    def load(*days):
+        loading.message_log_load(spark, str(tmp_path), [date(2024, 11, day) for day in days], str(tmp_path))
+        log = MESSAGES.read(spark, tmp_path)
+        assert_same_rows(stored(spark, tmp_path, "message_events", "message_quarantine").select(log.columns), log)
+
+    add_files(tmp_path, messages=[message(1, f"2024-11-0{day}", to) for day in (1, 3, 5) for to in (2, None)])
+    load(2)
+    load(2, 4)
+    last_increment = {name for name in data_files(tmp_path) if "load_no=3" in name}
+    add_files(tmp_path, messages=[message(7, "2024-11-01 23:59", 2)])
+    load(2, 4)
+    assert last_increment < data_files(tmp_path)
+    load(2)
+
+
+def test_more_cuts_do_not_add_passes_over_the_log(spark, tmp_path):
+    data = add_files(tmp_path, messages=[message(1, f"2024-11-0{day}", 2) for day in range(1, 8)])
+    with mock.patch.object(OutputTable, "replace_partitions") as write:
+        loading.message_log_load(spark, data, [date(2024, 11, day) for day in range(2, 8)])
+    assert write.call_count == 2
+
+
+def test_a_range_of_the_feed_replaces_only_its_days(spark, tmp_path):
+    output = tmp_path / "out"
+    feed = [action(1, f"2025-01-0{day}", kind) for day in (1, 2) for kind in ("view", "share")]
+    loading.feed_log_load(spark, add_files(tmp_path / "first", feed=feed), str(output))
+    first_day = {name for name in data_files(output) if "2025-01-01" in name}
+    corrected = add_files(tmp_path / "second", feed=[action(1, f"2025-01-0{day}", "like") for day in (1, 2, 2)])
+    (written,) = loading.feed_log_load(spark, corrected, str(output), first_day=date(2025, 1, 2)).collect()
+    assert (written.status, written.row_count) == ("loaded", 2) and first_day < data_files(output)
+    rows = stored(spark, output, "feed_events", "feed_quarantine").collect()
+    assert sorted((row.event_date.day, row.action) for row in rows) == [(1, "share"), (1, "view"), *[(2, "like")] * 2]
+
+
 def export_line(row):
     cells = [row[name] for name in FEED.schema.names[:10]]
     cells[3] = f"{cells[3]:%Y-%m-%d %H:%M:%S}"
