@@ -54,6 +54,11 @@ class BandRule:
         """How many earlier raw bands are averaged with a point's own."""
         return self.history // 2
 
+    @property
+    def memory(self) -> int:
+        """How many earlier points a verdict depends on."""
+        return self.history + self.smoothing
+
 
 def open_bucket_start(now: datetime) -> datetime:
     """The start of the quarter hour that is still running at ``now``."""

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import between_times, clock_time, utc_date
+from feedgauge.functions.dates import between_times, clock_time, instant, midnight, utc_date
 from feedgauge.functions.events import ctr
 from feedgauge.operators import anomalies
 from feedgauge.operators.anomalies import BandRule, open_bucket_start
 from feedgauge.operators.events import app_events, feed_events, message_events
 from feedgauge.plans.defaults import NOW
 from feedgauge.session import materialize, output_folder, run_together
+from feedgauge.sources import storage
 from feedgauge.sources.outbox import Outbox
 from feedgauge.sources.tables import FEED, MESSAGES, read_logs
 
 SEGMENT = ("os", "source", "country")
 
+_NOTED_POINTS = "array<struct<metric: string, ts: long, value: double>>"
+
 
 def _finished_buckets(spark: SparkSession, data_dir: str, now: datetime, start: datetime | None = None) -> DataFrame:
     logs = read_logs(spark, data_dir, between_times(start, open_bucket_start(now)))
@@ -59,20 +64,24 @@ def metrics_15m(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Data
     return anomalies.fill_gaps(_finished_buckets(spark, data_dir, now), open_bucket_start(now))
 
 
-def _recent_buckets(events: DataFrame, now: datetime) -> DataFrame:
-    buckets = anomalies.service_buckets(events.where(between_times(*anomalies.monitored_span(now))))
+def _monitored(now: datetime) -> Column:
+    return between_times(*anomalies.monitored_span(now))
+
+
+def _dated_buckets(events: DataFrame) -> DataFrame:
+    buckets = anomalies.service_buckets(events)
     return buckets.withColumns({"event_date": utc_date("ts"), "hm": clock_time("ts"), "ctr": ctr()})
 
 
 def feed_metrics_15m(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The feed's finished, non-empty quarter hours since yesterday: what the alert run sees."""
-    buckets = _recent_buckets(feed_events(FEED.read(spark, data_dir)), now)
+    buckets = _dated_buckets(feed_events(FEED.read(spark, data_dir, _monitored(now))))
     return buckets.selectExpr("ts", "event_date", "hm", "users AS users_feed", "views", "likes", "ctr")
 
 
 def message_metrics_15m(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The messenger's finished, non-empty quarter hours since yesterday: what the alert run sees."""
-    buckets = _recent_buckets(message_events(MESSAGES.read(spark, data_dir)), now)
+    buckets = _dated_buckets(message_events(MESSAGES.read(spark, data_dir, _monitored(now))))
     return buckets.selectExpr("ts", "event_date", "hm", "users AS users_mess", "mess")
 
 
@@ -111,9 +120,27 @@ def anomaly_replay(
 
 
 def alert_catch_up(spark: SparkSession, data_dir: str, now: datetime = NOW, outbox: str | None = None) -> DataFrame:
-    """Post every alert up to ``now`` that the outbox lacks, as after missed runs, and return its messages."""
-    box = Outbox(spark, output_folder(spark, outbox, "outbox"))
-    box.post_alerts(anomaly_replay(spark, data_dir, now))
+    """Post every alert up to ``now`` that the outbox lacks, as after missed runs, and return its messages.
+
+    The outbox keeps a note of where the last run ended and of each metric's last points, so only newer quarter
+    hours are read. A quarter hour is judged once, on the rows that it had by then.
+    """
+    folder, rule = output_folder(spark, outbox, "outbox"), BandRule()
+    box, bookmark, end = Outbox(spark, folder), f"{folder}/_progress/catch_up.json", open_bucket_start(now)
+    note = storage.read_note(spark, bookmark)
+    start = datetime.fromisoformat(note["end"]) if note else None
+    if start and start >= end:
+        return box.messages()
+    is_new = F.col("ts") >= instant(start) if start else F.lit(True)
+    buckets = _finished_buckets(spark, data_dir, now, start and midnight(start.date())).where(is_new)
+    remembered = F.inline(F.from_json(F.lit(json.dumps(note["points"] if note else [])), _NOTED_POINTS))
+    earlier = spark.range(1, numPartitions=1).select(remembered).withColumn("ts", F.timestamp_seconds("ts"))
+    series = materialize(anomalies.metric_series(buckets).unionByName(earlier))
+    box.post_alerts(anomalies.alerts(series, ["metric"], rule).where(is_new))
+
+    age = F.row_number().over(Window.partitionBy("metric").orderBy(F.desc("ts")))
+    last = series.withColumns({"age": age, "ts": F.unix_seconds("ts")}).where(F.col("age") <= rule.memory).drop("age")
+    storage.write_note(spark, bookmark, {"end": end.isoformat(), "points": [row.asDict() for row in last.collect()]})
     return box.messages()
 
 
@@ -125,7 +152,7 @@ def segment_anomalies(
     history: int = BandRule.history,
 ) -> DataFrame:
     """The feed's alerts per platform, source and country, to catch local faults that totals hide."""
-    feed = FEED.read(spark, data_dir).where(between_times(None, open_bucket_start(now)))
+    feed = FEED.read(spark, data_dir, between_times(None, open_bucket_start(now)))
     buckets = anomalies.service_buckets(feed_events(feed), SEGMENT)
     series = anomalies.metric_series(buckets, SEGMENT, ["users_feed", "views", "likes"])
     return anomalies.alerts(series, [*SEGMENT, "metric"], BandRule(width, history)).drop("direction", "deviation")

@@ -2,40 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import day_start
+from feedgauge.functions.dates import day_start, utc_date
 from feedgauge.functions.messages import alert_text
-from feedgauge.session import materialize
-from feedgauge.sources.sinks import OutputTable, store
-from feedgauge.sources.tables import TEXT, TIMESTAMP, columns
+from feedgauge.session import distinct_values, materialize
+from feedgauge.sources.sinks import DailyTable, Layout, store
+from feedgauge.sources.tables import DATE, INT, TEXT, TIMESTAMP, columns
 
-MESSAGE_SCHEMA = columns(topic=TEXT, subject=TEXT, ts=TIMESTAMP, message=TEXT)
+MESSAGE_SCHEMA = columns(topic=TEXT, subject=TEXT, ts=TIMESTAMP, message=TEXT, revision=INT, event_date=DATE)
+
+_KEY = ["topic", "subject", "ts"]
+_ALERT = "alert"
+
+
+def _latest(revisions: DataFrame) -> DataFrame:
+    latest = revisions.groupBy(*_KEY).agg(F.max(F.struct("revision", "message")).alias("latest"))
+    return latest.select(*_KEY, "latest.*")
+
+
+def _alert_messages(alerts: DataFrame) -> DataFrame:
+    return alerts.select(F.col("metric").alias("subject"), "ts", alert_text().alias("message"))
 
 
 class Outbox:
-    """A folder with the append-only table ``messages`` and one table per chart under ``attachments``.
+    """A folder with the append-only table ``messages``, by date, and one table per chart under ``attachments``.
 
-    A message is identified by its topic, its subject and the moment ``ts`` that it is about.
+    A message is identified by its topic, its subject and the moment ``ts`` that it is about. A row with a higher
+    ``revision`` supersedes it, or withdraws it if that row has no text.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._messages = OutputTable(spark, f"{folder}/messages", MESSAGE_SCHEMA)
+        self._messages = DailyTable(spark, f"{folder}/messages", MESSAGE_SCHEMA, layout=Layout.FILE_PER_PARTITION)
 
-    def messages(self) -> DataFrame:
-        """Every message posted so far."""
+    def revisions(self) -> DataFrame:
+        """Everything that was ever posted, corrections and withdrawals included."""
         return self._messages.read()
 
+    def messages(self) -> DataFrame:
+        """The messages that stand, each in its latest wording."""
+        return _latest(self.revisions()).drop("revision").dropna(subset=["message"])
+
     def post(self, topic: str, messages: DataFrame) -> None:
         """Add the ``(subject, ts, message)`` rows that are not there yet, so a retry sends nothing twice."""
-        addressed = messages.withColumn("topic", F.lit(topic))
-        fresh = materialize(addressed.join(self.messages(), ["topic", "subject", "ts"], "left_anti"))
-        if not fresh.isEmpty():
-            self._messages.append(fresh)
+        addressed = materialize(messages.withColumns({"topic": F.lit(topic), "event_date": utc_date("ts")}))
+        if days := distinct_values(addressed, "event_date"):
+            fresh = addressed.join(self._messages.read_partitions(days), _KEY, "left_anti")
+            self._messages.append(fresh.withColumn("revision", F.lit(1)))
+
+    def revise_alerts(self, alerts: DataFrame, days: Collection[date]) -> None:
+        """Post, reword and withdraw messages until those about ``days`` are exactly these ``alerts``."""
+        posted = _latest(self._messages.read_partitions(days).where(F.col("topic") == _ALERT))
+        changes = materialize(
+            _alert_messages(alerts)
+            .withColumn("topic", F.lit(_ALERT))
+            .join(posted.withColumnRenamed("message", "posted"), _KEY, "full")
+            .where(~F.col("message").eqNullSafe(F.col("posted")))
+            .withColumns({"revision": F.coalesce("revision", F.lit(0)) + 1, "event_date": utc_date("ts")})
+        )
+        self._messages.append(changes)
 
     def post_report(self, name: str, run_date: date, digest: DataFrame) -> None:
         """Post the ``message`` of a one-row digest, unless that report has been posted for ``run_date``."""
@@ -44,7 +74,7 @@ class Outbox:
 
     def post_alerts(self, alerts: DataFrame) -> None:
         """Post one message per alert, unless that metric and quarter hour has had one."""
-        self.post("alert", alerts.select(F.col("metric").alias("subject"), "ts", alert_text().alias("message")))
+        self.post(_ALERT, _alert_messages(alerts))
 
     def attach(self, name: str, run: object, rows: DataFrame) -> DataFrame:
         """Store the table behind a chart for one run, replacing a failed attempt's, and read it back."""

@@ -74,6 +74,16 @@ def test_catching_up_posts_each_missed_alert_once(spark, awkward_dir, tmp_path):
     assert not any("null" in row["message"] for row in posted.values())
 
 
+def test_catching_up_resumes_without_the_earlier_rows(spark, tmp_path):
+    def catch_up(name, views, now):
+        feed = [action(1, START + QUARTER * step) for step, count in enumerate(views) for _ in range(count)]
+        return monitoring.alert_catch_up(spark, add_files(tmp_path / name, feed=feed), at(now), str(tmp_path / "box"))
+
+    assert catch_up("first", [5] * 7, "2025-01-11 11:50").isEmpty()
+    (posted,) = catch_up("second", [0] * 7 + [40], "2025-01-11 12:00").collect()
+    assert "40.00" in posted.message
+
+
 def test_a_rule_without_history_is_refused():
     with pytest.raises(ValueError):
         BandRule(history=0)
