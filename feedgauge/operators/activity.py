@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import each_dimension, each_row, total, totals
@@ -64,11 +64,55 @@ def user_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def dimension_slices(activity: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """Sum the six measures per day by each dimension in turn; null is a slice of its own."""
-    cells = activity.groupBy("event_date", *dimensions).agg(*totals(*SLICE_MEASURES))
-    sliced = cells.select("event_date", each_dimension(dimensions), *SLICE_MEASURES)
-    return sliced.groupBy("event_date", "dimension", "dimension_value").agg(*totals(*SLICE_MEASURES))
+def receiver_profiles(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Per day and receiver in ``events``: their messages and senders, and whether they ``sent`` anything themselves.
+
+    The attributes are those of the user's latest row in ``history`` up to that day, the greatest on a tie, and
+    null for a user who has never acted. Both sides are reduced to a row per user and day before they meet.
+    """
+    inboxes = (
+        events.where(is_delivered())
+        .groupBy("event_date", "receiver_id")
+        .agg(total("messages").alias("messages_received"), F.count_distinct("user_id").alias("users_received"))
+        .withColumnRenamed("receiver_id", "user_id")
+    )
+    sightings = history.groupBy("event_date", "user_id").agg(
+        F.max(F.struct("time", *DIMENSIONS)).alias("latest"),
+        F.when(total("message_rows") > 0, F.col("event_date")).alias("sent_on"),
+    )
+    so_far = Window.partitionBy("user_id").orderBy("event_date")
+    timeline = inboxes.unionByName(sightings, allowMissingColumns=True)
+    known = timeline.withColumns({name: F.max(name).over(so_far) for name in ("latest", "sent_on")})
+    return known.where(F.col("messages_received").isNotNull()).select(
+        "event_date",
+        "user_id",
+        *[f"latest.{dimension}" for dimension in DIMENSIONS],
+        "messages_received",
+        "users_received",
+        F.col("sent_on").eqNullSafe(F.col("event_date")).alias("sent"),
+    )
+
+
+def dimension_slices(
+    activity: DataFrame, dimensions: Sequence[str] = DIMENSIONS, measures: Sequence[str] = SLICE_MEASURES
+) -> DataFrame:
+    """Sum the measures per day by each dimension in turn; null is a slice of its own."""
+    cells = activity.groupBy("event_date", *dimensions).agg(*totals(*measures))
+    sliced = cells.select("event_date", each_dimension(dimensions), *measures)
+    return sliced.groupBy("event_date", "dimension", "dimension_value").agg(*totals(*measures))
+
+
+def receiver_slices(receivers: DataFrame) -> DataFrame:
+    """The slices of :func:`receiver_profiles`, and the part of each that falls to users who only received."""
+    only_receives = (~F.col("sent")).cast("long")
+    measures = {
+        "receivers": F.lit(1),
+        "messages_received": F.col("messages_received"),
+        "users_received": F.col("users_received"),
+        "receive_only_users": only_receives,
+        "receive_only_messages": only_receives * F.col("messages_received"),
+    }
+    return dimension_slices(receivers.withColumns(measures), measures=list(measures))
 
 
 def daily_slices(events: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.columns import each_row, total, totals
+from feedgauge.functions.columns import each_row, total
 from feedgauge.functions.dates import add_seconds, day_start
 from feedgauge.operators.activity import DIMENSIONS
-from feedgauge.operators.events import COUNTS, tally
+from feedgauge.operators.events import tally
 
 # A day is loaded at 16:00 on the next date.
 LOAD_DELAY = timedelta(days=1, hours=16)
@@ -18,28 +18,16 @@ LOAD_DELAY = timedelta(days=1, hours=16)
 _COMPARED = ("views", "likes", "messages")
 
 
-def missed_rows(events: DataFrame, load_delay: timedelta = LOAD_DELAY) -> DataFrame:
-    """Per day, the counts and users of the events that arrived after that day's load had run."""
-    loaded_at = add_seconds(day_start("event_date"), int(load_delay.total_seconds()))
-    days = events.where(F.col("received_at") >= loaded_at).groupBy("event_date")
-    return days.agg(F.count_distinct("user_id").alias("affected_users"), *totals(*COUNTS))
-
-
-def restated_totals(missed: DataFrame, slices: DataFrame) -> DataFrame:
-    """The days of :func:`missed_rows` with their totals before and after, given their rebuilt ``slices``."""
-    after = (
-        slices.where(F.col("dimension") == DIMENSIONS[0])
-        .withColumnRenamed("messages_sent", "messages")
-        .groupBy("event_date")
-        .agg(*[total(name).alias(f"{name}_after") for name in _COMPARED])
-    )
-    return missed.join(after, "event_date").selectExpr(
-        "event_date",
-        "feed_rows AS missed_feed_rows",
-        "message_rows AS missed_message_rows",
-        "affected_users",
-        *[figure for name in _COMPARED for figure in (f"{name}_after - {name} AS {name}_before", f"{name}_after")],
+def late_days(events: DataFrame, load_delay: timedelta = LOAD_DELAY) -> DataFrame:
+    """The days that got rows after their load had run: those rows, their users, and the totals without and with."""
+    missed = F.col("received_at") >= add_seconds(day_start("event_date"), int(load_delay.total_seconds()))
+    sides = {"before": ~missed, "after": None}
+    days = events.groupBy("event_date").agg(
+        *[total(name, missed).alias(f"missed_{name}") for name in ("feed_rows", "message_rows")],
+        F.count_distinct(F.when(missed, F.col("user_id"))).alias("affected_users"),
+        *[total(name, rows).alias(f"{name}_{side}") for name in _COMPARED for side, rows in sides.items()],
     )
+    return days.where(F.col("affected_users") > 0)
 
 
 def audit(stored: DataFrame, events: DataFrame) -> DataFrame:

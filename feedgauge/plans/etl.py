@@ -14,7 +14,7 @@ from feedgauge.operators import activity, reconciliation
 from feedgauge.operators.events import app_events, feed_events, message_events
 from feedgauge.plans.defaults import RUN_DATE
 from feedgauge.session import distinct_values, materialize, output_folder
-from feedgauge.sources.sinks import DailyTable, Progress, metrics_table, store
+from feedgauge.sources.sinks import DailyTable, Layout, Progress, metrics_table, store
 from feedgauge.sources.tables import FEED, MESSAGES, USER_METRICS, read_logs
 
 _YESTERDAY = RUN_DATE - timedelta(days=1)
@@ -42,9 +42,9 @@ def daily_etl(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, tar
 
     The day is replaced as a whole, so a retry leaves one copy. Returns the day's stored rows.
     """
-    events = app_events(*read_logs(spark, data_dir))
-    table = metrics_table(spark, output_folder(spark, target, "metrics"))
     days = [run_date - timedelta(days=1)]
+    events = app_events(*read_logs(spark, data_dir, on_days(days)))
+    table = metrics_table(spark, output_folder(spark, target, "metrics"))
     _load(table, events, days)
     return table.read_partitions(days)
 
@@ -90,7 +90,7 @@ def metrics_table_upsert(
     An empty ``target`` starts as a copy of the table in ``data_dir``, which is never written. All stored
     rows of the range go, also on days for which the logs have nothing.
     """
-    events = app_events(*read_logs(spark, data_dir))
+    events = app_events(*read_logs(spark, data_dir, between_days(first_day, last_day)))
     table = _writable_metrics(spark, data_dir, target)
     _load(table, events, date_range(first_day, last_day))
     return table.read()
@@ -105,7 +105,8 @@ def metrics_table_fill(
     """
     events = app_events(*read_logs(spark, data_dir, before_day(run_date)))
     table = _writable_metrics(spark, data_dir, target)
-    _load(table, events, set(distinct_values(events, "event_date")) - table.days())
+    logged, stored = (set(distinct_values(rows, "event_date")) for rows in (events, table.read()))
+    _load(table, events, logged - stored)
     return table.read()
 
 
@@ -121,14 +122,20 @@ def metrics_table_publish(
 
 
 def late_day_restatement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Reload only the days that got rows after their daily load had run, and return what changed on them."""
+    """Reload only the days that got rows after their daily load had run, and return what changed on them.
+
+    A restated day is recorded with its figures, and later runs leave it alone until these change.
+    """
     events = app_events(*read_logs(spark, data_dir))
-    missed = materialize(reconciliation.missed_rows(events))
+    late = materialize(reconciliation.late_days(events))
     table = metrics_table(spark, output_folder(spark, target, "metrics"))
-    days = distinct_values(missed, "event_date")
-    slices = materialize(activity.daily_slices(events.where(on_days(days))))
-    table.replace_days(slices, days)
-    return reconciliation.restated_totals(missed, slices)
+    steps = {row.event_date: ", ".join(map(str, row)) for row in late.collect()}
+    progress = Progress(spark, table.path, "restatement")
+    finished = progress.retain(steps.values())
+    if due := [day for day, step in steps.items() if step not in finished]:
+        _load(table, events, due)
+        progress.record(steps[day] for day in due)
+    return late
 
 
 def metrics_table_audit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -153,6 +160,34 @@ def user_messages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_messages(MESSAGES.read(spark, data_dir))
 
 
+def receiver_slices(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Received messages per day by the receiver's os, gender and age, with the users who only receive.
+
+    The daily load counts received messages only for users who also sent something. This job gives every
+    receiver the attributes of their latest event. It replaces the given days, by default all, in the tables
+    ``receivers_daily`` and ``receiver_slices`` under ``target``, and returns those days' slices.
+    """
+    target = output_folder(spark, target, "receivers")
+    events = app_events(*read_logs(spark, data_dir, between_days(None, last_day)))
+    day = F.col("event_date")
+    days = day.between(first_day or day, last_day or day)
+
+    def replace(rows: DataFrame, name: str, layout: Layout) -> DataFrame:
+        table = DailyTable(spark, f"{target}/{name}", rows.schema, layout=layout)
+        table.replace_where(materialize(rows), days)
+        return table.read().where(days)
+
+    inboxes = activity.receiver_profiles(events.where(between_days(first_day, None)), events)
+    stored = replace(inboxes, "receivers_daily", Layout.BALANCED)
+    return replace(activity.receiver_slices(stored), "receiver_slices", Layout.FILE_PER_PARTITION)
+
+
 def sender_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sent and received messages and contacts per day, sender, os, gender and age."""
     return activity.sender_profiles(message_events(MESSAGES.read(spark, data_dir)))

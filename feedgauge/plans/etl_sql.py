@@ -64,3 +64,26 @@ SELECT event_date, person AS user_id, coalesce(s.n, 0) AS messages_sent, coalesc
        coalesce(r.n, 0) AS messages_received, coalesce(r.contacts, 0) AS users_received
 FROM sent s FULL JOIN received r USING (event_date, person)
 """
+
+RECEIVER_SLICES = f"""{WITH_LOGS},
+inboxes AS (
+    SELECT event_date, receiver_id, count(*) AS messages, count(DISTINCT user_id) AS senders
+    FROM msg WHERE receiver_id IS NOT NULL GROUP BY ALL
+), receivers AS (
+    SELECT i.*, os, gender, age,
+           NOT EXISTS (FROM msg m WHERE m.user_id = i.receiver_id AND m.event_date = i.event_date) AS silent
+    FROM inboxes i LEFT JOIN logs l ON l.user_id = i.receiver_id AND l.event_date <= i.event_date
+    QUALIFY row_number() OVER (
+        PARTITION BY i.event_date, i.receiver_id
+        ORDER BY time DESC, os DESC NULLS LAST, gender DESC NULLS LAST, age DESC NULLS LAST
+    ) = 1
+)
+SELECT event_date, dimension, dimension_value, count(*) AS receivers, sum(messages)::BIGINT AS messages_received,
+       sum(senders)::BIGINT AS users_received, count(*) FILTER (silent) AS receive_only_users,
+       sum(messages * silent::INT)::BIGINT AS receive_only_messages
+FROM (
+    SELECT *, unnest(['os', 'gender', 'age']) AS dimension,
+           unnest([os, gender::VARCHAR, age::VARCHAR]) AS dimension_value
+    FROM receivers
+) GROUP BY ALL
+"""

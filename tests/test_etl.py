@@ -90,6 +90,40 @@ def test_restatement_rewrites_only_days_with_missed_rows(spark, tmp_path):
         assert sorted((row.event_date.day, row.views) for row in stored) == [(1, 1), (2, 2)]
 
 
+def test_a_restated_day_is_rewritten_only_when_it_gets_more_rows(spark, tmp_path):
+    def restate(*days):
+        late = [action(1, f"2025-01-0{day}", received_at=at("2025-01-09")) for day in days]
+        rows = etl.late_day_restatement(spark, add_files(tmp_path, feed=late), str(tmp_path / "target")).collect()
+        return sorted(row.views_after for row in rows), data_files(tmp_path / "target")
+
+    views, files = restate(1, 2)
+    assert restate() == (views, files)
+    views, later_files = restate(2)
+    assert views == [1, 2] and [name.split("/")[0] for name in files & later_files] == ["event_date=2025-01-01"]
+
+
+def test_a_day_that_an_upsert_emptied_is_filled_again(spark, tmp_path):
+    day, target = date(2025, 1, 2), str(tmp_path / "target")
+    etl.metrics_table_upsert(spark, add_files(tmp_path / "a", feed=[action(1, "2025-01-02")]), day, day, target)
+    assert etl.metrics_table_upsert(spark, add_files(tmp_path / "b"), day, day, target).isEmpty()
+    assert etl.metrics_table_fill(spark, str(tmp_path / "a"), target=target).count() == 3
+
+
+def test_receivers_have_their_latest_attributes_and_a_rerun_spares_other_days(spark, tmp_path):
+    feed = [action(2, "2025-01-01", os="old"), action(2, "2025-01-02 23:00", os="new"), action(3, "2025-01-09")]
+    messages = [message(1, f"2025-01-0{day}", receiver) for day in (1, 2, 3) for receiver in (1, 2, 2, 3)]
+    data, target = add_files(tmp_path, feed=feed, messages=messages), str(tmp_path / "target")
+    assert etl.receiver_slices(spark, data, target).where("dimension_value = 'old'").count() == 1
+    first_day = {name for name in data_files(target) if "2025-01-01" in name}
+    slices = etl.receiver_slices(spark, data, target, first_day=date(2025, 1, 3)).where("dimension = 'os'")
+    assert {row[2]: row[3:] for row in slices.collect()} == {
+        "iOS": (1, 1, 1, 0, 0),
+        "new": (1, 2, 1, 1, 2),
+        None: (1, 1, 1, 1, 1),
+    }
+    assert len(first_day) == 2 and first_day < data_files(target) and len(data_files(target)) == 6
+
+
 def test_audit_tells_every_status_apart(spark, tmp_path):
     def stored(day, views):
         measures = dict.fromkeys(activity.SLICE_MEASURES, 0) | {"views": views}
