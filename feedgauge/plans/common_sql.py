@@ -72,7 +72,7 @@ assigned AS (
 )"""
 
 
-def metric_points(keep: str = "true") -> str:
+def metric_points(keep: str = "true", logs: str = "logs") -> str:
     """The tables ``buckets``, per service and quarter hour, and ``points``, the six monitored metrics."""
     return f"""
 buckets AS (
@@ -82,7 +82,7 @@ buckets AS (
     FROM (
         SELECT *, {quarter_hour("time")} AS ts, max(received_at) OVER (PARTITION BY service) AS last_arrival,
                max(time) OVER (PARTITION BY service) AS last_event
-        FROM logs
+        FROM {logs}
     ) WHERE {keep} GROUP BY service, ts
 ), points AS (
     SELECT * FROM (

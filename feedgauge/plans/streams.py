@@ -6,20 +6,23 @@ the same ``output`` to continue from that point, or pass ``every`` (such as ``"1
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from feedgauge.operators.anomalies import BandRule, metric_series
-from feedgauge.operators.events import app_events
+from feedgauge.operators.events import FEED_SERVICE, MESSENGER_SERVICE, app_events, feed_events, message_events
 from feedgauge.operators.experiments import Experiments
 from feedgauge.session import output_folder
-from feedgauge.sources.outbox import Outbox
+from feedgauge.sources.sinks import store
 from feedgauge.sources.tables import EXPERIMENTS, FEED, FEED_EXPORTS, MESSAGES
 from feedgauge.streaming import live
 from feedgauge.streaming.activity import DailyMetrics, SameDaySenders
 from feedgauge.streaming.experiments import Scoreboard
 from feedgauge.streaming.exports import ExportLanding
 from feedgauge.streaming.monitoring import AlertWatch, BoundedLateness, BucketMetrics
-from feedgauge.streaming.runner import append_to_files, keep_current
+from feedgauge.streaming.runner import append_to_files, await_all, keep_current, start_view
 
 
 def _event_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -61,7 +64,8 @@ def stream_alerts(
 ) -> DataFrame:
     """Raise alerts as each quarter hour closes, from the rows received by then.
 
-    Each alert is posted once to the folder ``outbox`` in ``output``.
+    Each alert is posted once to the folder ``outbox`` in ``output``, when the backlog has been read. If a later
+    file changes the verdict, the message is reworded or withdrawn.
     """
     view = AlertWatch(spark, output_folder(spark, output, "stream-alerts"), BandRule(width, history))
     return keep_current(view, _event_stream(spark, data_dir, files_per_batch), every)
@@ -75,8 +79,8 @@ def stream_daily_metrics(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the daily os, gender and age slices current, the unfinished day included."""
-    view = DailyMetrics(spark, output_folder(spark, output, "stream-slices"))
-    return keep_current(view, _event_stream(spark, data_dir, files_per_batch), every)
+    events = _event_stream(spark, data_dir, files_per_batch)
+    return keep_current(DailyMetrics(spark, output_folder(spark, output, "stream-slices")), events, every)
 
 
 def stream_same_day_senders(
@@ -116,6 +120,32 @@ def stream_export_ingest(
     return keep_current(view, FEED_EXPORTS.stream(spark, data_dir, files_per_batch), every)
 
 
+class _LiveRun:
+    """The queries that emit each service's buckets into ``output``, and the one that counts what they leave out."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, lateness: str, output: str, files: int | None, every: str | None
+    ):
+        self._spark, self._output, self._intake = spark, output, live.Intake(spark, f"{output}/intake")
+        logs = {
+            f"{output}/buckets/{FEED_SERVICE}": feed_events(FEED.stream(spark, data_dir, files)),
+            f"{output}/buckets/{MESSENGER_SERVICE}": message_events(MESSAGES.stream(spark, data_dir, files)),
+        }
+        self._buckets = {folder: live.closed_buckets(events, lateness) for folder, events in logs.items()}
+        self.queries = [append_to_files(buckets, folder, every) for folder, buckets in self._buckets.items()]
+        self.queries.append(start_view(self._intake, reduce(DataFrame.unionByName, logs.values()), every))
+
+    def emitted(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The buckets of both services."""
+        feed, messenger = (reader.schema(buckets.schema).parquet(folder) for folder, buckets in self._buckets.items())
+        return feed.unionByName(messenger)
+
+    def finish(self, *others: StreamingQuery) -> None:
+        """Wait for these queries and ``others``, then store the table ``losses``."""
+        await_all([*self.queries, *others])
+        store(self._intake.losses(self.emitted(self._spark.read)), self._output, "losses")
+
+
 def live_buckets(
     spark: SparkSession,
     data_dir: str,
@@ -124,11 +154,14 @@ def live_buckets(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Emit each quarter hour once, as soon as the watermark passes it. Later rows are dropped."""
-    buckets = live.closed_buckets(_event_stream(spark, data_dir, files_per_batch), lateness)
-    folder = f"{output_folder(spark, output, 'live')}/buckets"
-    append_to_files(buckets, folder, every).awaitTermination()
-    return spark.read.schema(buckets.schema).parquet(folder)
+    """Emit each quarter hour once, as soon as its own service's watermark passes it.
+
+    Rows that come later, or whose clock is over five minutes ahead of their arrival, are left out. The table
+    ``losses`` in ``output`` counts both kinds per bucket.
+    """
+    run = _LiveRun(spark, data_dir, lateness, output_folder(spark, output, "live"), files_per_batch, every)
+    run.finish()
+    return run.emitted(spark.read).drop("counted_rows")
 
 
 def live_alerts(
@@ -137,15 +170,18 @@ def live_alerts(
     lateness: str = "15 minutes",
     output: str | None = None,
     files_per_batch: int | None = None,
+    every: str | None = None,
+    width: float = BandRule.width,
+    history: int = BandRule.history,
 ) -> DataFrame:
-    """Catch up the live buckets, then judge only the new ones against each metric's saved history.
+    """Emit the live buckets, and judge only the new ones against each metric's saved history.
 
     Each alert is posted once to the folder ``outbox`` in ``output``.
     """
-    output = output_folder(spark, output, "live")
-    schema = live_buckets(spark, data_dir, lateness, output, files_per_batch).schema
-    alerts = live.alerts(metric_series(spark.readStream.schema(schema).parquet(f"{output}/buckets")))
-    append_to_files(alerts, f"{output}/alerts").awaitTermination()
-    raised = spark.read.schema(alerts.schema).parquet(f"{output}/alerts")
-    Outbox(spark, f"{output}/outbox").post_alerts(raised)
-    return raised
+    output, rule = output_folder(spark, output, "live"), BandRule(width, history)
+    run = _LiveRun(spark, data_dir, lateness, output, files_per_batch, every)
+    if not every:
+        await_all(run.queries)
+    log = live.AlertLog(spark, output)
+    run.finish(start_view(log, live.alerts(metric_series(run.emitted(spark.readStream)), rule), every))
+    return log.result()

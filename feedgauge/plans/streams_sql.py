@@ -4,7 +4,8 @@ from feedgauge.plans.common_sql import PROFILES, WITH_LOGS, banded, metric_point
 
 _END = "ts + INTERVAL 15 MINUTE"
 _ALERTS = f"SELECT metric, ts, value, low, up, deviation FROM {banded()} WHERE direction IS NOT NULL"
-_BEHIND_WATERMARK = metric_points(f"{_END} <= (SELECT max(time) FROM logs) - INTERVAL 15 MINUTE")
+_SOUND_CLOCKS = "logs WHERE time <= date_trunc('second', received_at) + INTERVAL 5 MINUTE"
+_BEHIND_WATERMARK = metric_points(f"{_END} <= last_event - INTERVAL 15 MINUTE", _SOUND_CLOCKS)
 
 STREAM_METRICS_15M = f"{WITH_LOGS}, {metric_points(f'{_END} <= last_event')} SELECT * FROM buckets"
 STREAM_ALERTS = f"{WITH_LOGS}, {metric_points(f'received_at < {_END} AND {_END} <= last_arrival')} {_ALERTS}"

@@ -5,65 +5,106 @@ Both logs arrive as one stream of events, so it does not matter which of them ru
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from feedgauge.functions.columns import totals
-from feedgauge.operators.activity import DIMENSIONS, daily_slices
+from feedgauge.functions.columns import each_row, total
+from feedgauge.functions.events import is_delivered
+from feedgauge.operators.activity import DIMENSIONS, MESSAGE_MEASURES, dimension_slices, feed_profiles
 from feedgauge.operators.events import COUNTS, MESSENGER_SERVICE, tally
+from feedgauge.session import distinct_values, materialize
 from feedgauge.sources.sinks import DailyTable, metrics_table
-from feedgauge.sources.tables import DATE, LONG, TIMESTAMP, columns
-from feedgauge.streaming.ledger import Ledger
+from feedgauge.sources.tables import DATE, INT, LONG, TEXT, TIMESTAMP, columns
+from feedgauge.streaming.ledger import DailyTotals, Ledger
 from feedgauge.streaming.runner import StreamView
 
+_USER_DAY = ("event_date", "user_id")
+_PAIR = (*_USER_DAY, "receiver_id")
+_RECEIVED = ("messages_received", "users_received")
+_ATTRIBUTES = {"os": TEXT, "gender": INT, "age": INT}
+_CONTACT_SCHEMA = columns(event_date=DATE, user_id=LONG, receiver_id=LONG, **_ATTRIBUTES, messages=LONG)
+_PERSON_SCHEMA = columns(
+    event_date=DATE, user_id=LONG, sends=BooleanType(), **_ATTRIBUTES, **dict.fromkeys(MESSAGE_MEASURES, LONG)
+)
 _SENDER_SCHEMA = columns(
     event_date=DATE, user_id=LONG, first_view=TIMESTAMP, first_message=TIMESTAMP, views=LONG, messages=LONG
 )
 
 
+def _people(contacts: DataFrame) -> DataFrame:
+    """What each sending profile sent, and in rows of their own what each user received."""
+    sent = contacts.select(
+        *_USER_DAY,
+        *DIMENSIONS,
+        each_row([{"sends": True, "messages_sent": F.col("messages"), "users_sent": is_delivered().cast("long")}]),
+    )
+    pairs = contacts.where(is_delivered()).groupBy(*_PAIR).agg(total("messages").alias("messages_received"))
+    received = pairs.selectExpr(
+        "event_date", "receiver_id AS user_id", "false AS sends", "messages_received", "1L AS users_received"
+    )
+    return sent.unionByName(received, allowMissingColumns=True)
+
+
+def _sender_profiles(people: DataFrame) -> DataFrame:
+    received = {name: F.sum(name).over(Window.partitionBy(*_USER_DAY)) for name in _RECEIVED}
+    return people.withColumns(received).where("sends")
+
+
 class DailyMetrics(StreamView):
-    """The metrics table, with the same rows as the daily load gives."""
+    """The metrics table, with the same rows as the daily load gives.
+
+    Views and likes simply add up. New contacts change their two users' figures, and these the slices.
+    """
 
     input_columns = ("service", "user_id", "receiver_id", "event_date", *DIMENSIONS, *COUNTS)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._ledger = Ledger(folder)
-        self._table = metrics_table(spark, f"{folder}/user_metrics_daily")
+        self._contacts = Ledger(spark, f"{folder}/contacts", _CONTACT_SCHEMA, (*_PAIR, *DIMENSIONS))
+        self._people = Ledger(spark, f"{folder}/people", _PERSON_SCHEMA, (*_USER_DAY, "sends", *DIMENSIONS))
+        table = metrics_table(spark, f"{folder}/user_metrics_daily")
+        self._slices = DailyTotals(table, f"{folder}/totals", ("dimension", "dimension_value"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        is_message = F.col("service") == MESSENGER_SERVICE
         # Only contacts are counted distinctly, so feed rows need not keep their user.
-        sender = F.when(F.col("service") == MESSENGER_SERVICE, F.col("user_id")).alias("user_id")
-        partials = tally(batch, "event_date", "service", sender, "receiver_id", *DIMENSIONS)
-        self._ledger.post(partials, batch_id, lambda days: self._table.replace_partitions(daily_slices(days)))
+        sender = F.when(is_message, F.col("user_id")).alias("user_id")
+        partials = materialize(tally(batch, "event_date", "service", sender, "receiver_id", *DIMENSIONS))
+        contacts = self._contacts.add(partials.where(is_message), batch_id)
+        people = self._people.add(contacts.difference(_people, MESSAGE_MEASURES, _PAIR), batch_id)
+        growth = people.difference(_sender_profiles, MESSAGE_MEASURES, _USER_DAY)
+        growth = growth.unionByName(feed_profiles(partials, ("event_date", *DIMENSIONS)), allowMissingColumns=True)
+        self._slices.add(dimension_slices(growth), batch_id, distinct_values(partials, "event_date"))
 
     def result(self) -> DataFrame:
         """The stored slices."""
-        return self._table.read()
-
-
-def _per_user_day(rows: DataFrame) -> DataFrame:
-    firsts = [F.min(name).alias(name) for name in ("first_view", "first_message")]
-    return rows.groupBy("event_date", "user_id").agg(*firsts, *totals("views", "messages"))
+        return self._slices.table.read()
 
 
 class SameDaySenders(StreamView):
-    """The users who viewed the feed and sent a message on the same day."""
+    """The users who viewed the feed and sent a message on the same day.
+
+    A batch looks up only its own users. A day's list is rewritten if one of them is on it.
+    """
 
     input_columns = ("user_id", "time", "event_date", "views", "messages")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._ledger = Ledger(folder)
+        firsts = {"first_view": F.min, "first_message": F.min}
+        self._users = Ledger(spark, f"{folder}/users", _SENDER_SCHEMA, _USER_DAY, firsts)
+        # A user's counts only ever grow, so the greatest are the current ones.
+        newest = firsts | {"views": F.max, "messages": F.max}
+        self._matches = Ledger(spark, f"{folder}/matches", _SENDER_SCHEMA, _USER_DAY, newest)
         self._table = DailyTable(spark, f"{folder}/same_day_senders", _SENDER_SCHEMA)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         viewed, sent = F.col("views") > 0, F.col("messages") > 0
         times = {"first_view": F.when(viewed, F.col("time")), "first_message": F.when(sent, F.col("time"))}
-        self._ledger.post(_per_user_day(batch.where(viewed | sent).withColumns(times)), batch_id, self._publish)
-
-    def _publish(self, partials: DataFrame) -> None:
-        self._table.replace_partitions(_per_user_day(partials).where("views > 0 AND messages > 0"))
+        users = self._users.add(batch.where(viewed | sent).withColumns(times), batch_id)
+        days = self._matches.add(users.after().where(viewed & sent), batch_id).scopes
+        self._table.replace_partitions(self._matches.read(days))
 
     def result(self) -> DataFrame:
         """One row per date and user."""

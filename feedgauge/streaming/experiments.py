@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from feedgauge.functions.columns import total, totals
 from feedgauge.functions.events import ctr, views_and_likes
 from feedgauge.operators.experiments import GROUP, Experiments
 from feedgauge.sources.sinks import Layout, OutputTable
 from feedgauge.sources.tables import DOUBLE, INT, LONG, TIMESTAMP, columns
-from feedgauge.streaming.ledger import RunningTotals
+from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.runner import StreamView
 
-_UNIT_SCHEMA = columns(
-    experiment_id=LONG, exp_group=INT, user_id=LONG, views=LONG, likes=LONG, ctr=DOUBLE, last_time=TIMESTAMP
-)
+# A user's old CTR is taken out of its group's sum again and again. As a decimal it cancels without a trace.
+_EXACT = DecimalType(38, 18)
+_SUMS = {"users": LONG, "viewers": LONG, "views": LONG, "likes": LONG, "ctr": _EXACT}
+_SUM_SCHEMA = columns(experiment_id=LONG, exp_group=INT, **_SUMS, last_time=TIMESTAMP)
+_UNIT_SCHEMA = columns(experiment_id=LONG, exp_group=INT, user_id=LONG, views=LONG, likes=LONG, last_time=TIMESTAMP)
 _GROUP_SCHEMA = columns(
     experiment_id=LONG,
     exp_group=INT,
@@ -28,23 +30,22 @@ _GROUP_SCHEMA = columns(
 )
 
 
-def _sums() -> list[Column]:
-    return [*totals("views", "likes"), F.max("last_time").alias("last_time")]
-
-
-def _merge_units(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(*GROUP, "user_id").agg(*_sums()).withColumn("ctr", ctr())
+def _shares(units: DataFrame) -> DataFrame:
+    """What each unit adds to the sums of its group."""
+    has_viewed = (F.col("views") > 0).cast("int")
+    return units.withColumns({"users": F.lit(1), "viewers": has_viewed, "ctr": ctr().cast(_EXACT)})
 
 
 class Scoreboard(StreamView):
-    """Per-user and per-group totals from feed rows. A batch rewrites only its own experiments."""
+    """Per-user and per-group totals from feed rows. A batch adds its own users and moves the groups by their change."""
 
     input_columns = ("user_id", "exp_group", "action", "time", "event_date")
 
     def __init__(self, spark: SparkSession, folder: str, experiments: Experiments):
         super().__init__(folder)
         self._experiments = experiments
-        self.units = RunningTotals(spark, f"{folder}/units", _UNIT_SCHEMA, "experiment_id")
+        self._units = Ledger(spark, f"{folder}/units", _UNIT_SCHEMA, (*GROUP, "user_id"), {"last_time": F.max})
+        self._sums = Ledger(spark, f"{folder}/sums", _SUM_SCHEMA, GROUP, {"last_time": F.max})
         self._groups = OutputTable(
             spark, f"{folder}/groups", _GROUP_SCHEMA, ["experiment_id"], Layout.FILE_PER_PARTITION
         )
@@ -52,14 +53,14 @@ class Scoreboard(StreamView):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         assigned = self._experiments.assign(batch)
         partials = assigned.groupBy(*GROUP, "user_id").agg(*views_and_likes(), F.max("time").alias("last_time"))
-        units = self.units.add(partials, batch_id, _merge_units)
-        groups = units.groupBy(*GROUP).agg(
-            F.count("*").alias("users"),
-            F.try_divide(total("likes"), total("views")).alias("global_ctr"),
-            F.avg("ctr").alias("mean_ctr"),
-            *_sums(),
-        )
-        self._groups.replace_partitions(groups)
+        growth = self._units.add(partials, batch_id).difference(_shares, list(_SUMS))
+        sums = self._sums.read(self._sums.add(growth, batch_id).scopes)
+        mean_ctr = F.try_divide(F.col("ctr").cast("double"), "viewers")
+        self._groups.replace_partitions(sums.withColumns({"global_ctr": ctr(), "mean_ctr": mean_ctr}))
+
+    def units(self) -> DataFrame:
+        """One row per experiment, group and user."""
+        return self._units.read().withColumn("ctr", ctr())
 
     def result(self) -> DataFrame:
         """One row per experiment and group."""

@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from feedgauge.functions.columns import totals
 from feedgauge.operators.joins import broadcast_within
-from feedgauge.session import materialize, run_together
+from feedgauge.session import distinct_values, materialize, run_together
 from feedgauge.sources.exports import LINE_KEY, is_well_formed
 from feedgauge.sources.sinks import Layout, OutputTable
 from feedgauge.sources.tables import INT, LONG, TEXT, columns
-from feedgauge.streaming.ledger import stamped
+from feedgauge.streaming.ledger import Ledger, stamped
 from feedgauge.streaming.runner import StreamView
 
-_COUNTS = ("delivered_rows", "landed_lines", "malformed_lines")
+_SHARDS = 16
+_COUNTS = dict.fromkeys(("delivered_rows", "landed_lines", "malformed_lines"), LONG)
 _LINE_SCHEMA = columns(file_id=LONG, line_no=INT, raw_line=TEXT, batch_id=LONG)
-_RECEIPT_SCHEMA = columns(file_id=LONG, **dict.fromkeys(_COUNTS, LONG), last_line_no=INT, batch_id=LONG)
+_RECEIPT_SCHEMA = columns(shard=INT, file_id=LONG, **_COUNTS, last_line_no=INT, landed_in=ArrayType(LONG))
+
+
+def _shard() -> Column:
+    return F.pmod(F.xxhash64("file_id"), _SHARDS).cast("int").alias("shard")
+
+
+def _united(lists: str) -> Column:
+    return F.flatten(F.collect_list(lists))
 
 
 class ExportLanding(StreamView):
-    """The tables ``landing``, ``quarantine`` and ``receipts``, each of which grows by one partition per batch.
+    """The tables ``landing`` and ``quarantine``, which grow by one partition per batch, and a receipt per file.
 
-    The receipts tell which earlier batches held a file. Only their lines are read to find repeats, so a
+    A receipt tells which earlier batches landed lines of its file. Only those are read to find repeats, so a
     batch of new files never reads the landing table.
     """
 
@@ -30,10 +39,12 @@ class ExportLanding(StreamView):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.landing, self.quarantine, self._receipts = (
-            OutputTable(spark, f"{folder}/{name}", schema, ["batch_id"], Layout.AS_COMPUTED)
-            for name, schema in (("landing", _LINE_SCHEMA), ("quarantine", _LINE_SCHEMA), ("receipts", _RECEIPT_SCHEMA))
+        self.landing, self.quarantine = (
+            OutputTable(spark, f"{folder}/{name}", _LINE_SCHEMA, ["batch_id"], Layout.AS_COMPUTED)
+            for name in ("landing", "quarantine")
         )
+        merges = {"last_line_no": F.max, "landed_in": _united}
+        self._receipts = Ledger(spark, f"{folder}/receipts", _RECEIPT_SCHEMA, ("shard", "file_id"), merges)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         lines = materialize(
@@ -42,25 +53,28 @@ class ExportLanding(StreamView):
             .withColumns({"is_new": F.col("known").isNull(), "well_formed": is_well_formed()})
         )
         accepted, malformed = F.col("is_new") & F.col("well_formed"), F.col("is_new") & ~F.col("well_formed")
-        receipts = lines.groupBy("batch_id", "file_id").agg(
+        receipts = lines.groupBy(_shard(), "file_id").agg(
             F.sum("count").alias("delivered_rows"),
             F.count_if("is_new").alias("landed_lines"),
             F.count_if(malformed).alias("malformed_lines"),
             F.max("line_no").alias("last_line_no"),
+            F.collect_set(F.when(F.col("is_new"), F.col("batch_id"))).alias("landed_in"),
         )
         run_together(
             lines.sparkSession,
             lambda: self.landing.replace_partitions(lines.where(accepted)),
             lambda: self.quarantine.replace_partitions(lines.where(malformed)),
-            lambda: self._receipts.replace_partitions(receipts),
+            lambda: self._receipts.add(receipts, batch_id),
         )
 
     def _landed_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The lines of this batch's files that earlier batches have landed."""
         if batch_id == 0:
             return batch.select(*LINE_KEY).limit(0)
-        earlier = self._receipts.read().where(F.col("batch_id") < batch_id)
-        repeats = materialize(earlier.join(batch.select("file_id").distinct(), "file_id"))
+        files = materialize(batch.select(_shard(), "file_id").distinct())
+        earlier = self._receipts.entries_before(batch_id, distinct_values(files, "shard"))
+        known = earlier.join(broadcast_within(files, files.count()), "file_id", "left_semi")
+        repeats = materialize(known.select("file_id", F.explode("landed_in").alias("batch_id")))
         files_per_batch = dict(repeats.groupBy("batch_id").count().collect())
         landed = self.landing.read_partitions(files_per_batch).union(self.quarantine.read_partitions(files_per_batch))
         repeated_files = broadcast_within(repeats.select("file_id"), sum(files_per_batch.values()))
@@ -68,5 +82,4 @@ class ExportLanding(StreamView):
 
     def result(self) -> DataFrame:
         """One receipt per file."""
-        files = self._receipts.read().groupBy("file_id")
-        return files.agg(*totals(*_COUNTS), F.max("last_line_no").alias("last_line_no"))
+        return self._receipts.read().drop("shard", "landed_in")

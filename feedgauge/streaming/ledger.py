@@ -1,23 +1,29 @@
 """Exact streaming aggregates that accept rows however late they are.
 
-A watermark would drop such rows, and without one Spark's state store would keep every user of every day
-forever. So each micro-batch is reduced to partial aggregates, and these are kept in partitioned tables,
-of which a batch reads and writes only the parts that it touches.
+A watermark would drop such rows, and without one Spark's state store would hold every user of every day
+forever. So the aggregates are kept in Parquet, by a *scope* such as the day, and a batch opens only its own scopes.
+It adds its partial sums as one more folder and looks up only its own keys.
+
+A scope's folders are merged the way a binary counter carries: its n-th batch takes in the folders of as many
+earlier ones as the lowest set bit of n stands for. So a day of one-minute batches has eleven folders at most, and
+a row is rewritten as often. The folder being written is never one in use, so a repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.session import distinct_values, materialize, run_together
-from feedgauge.sources.sinks import Layout, OutputTable
-from feedgauge.sources.tables import INT, LONG, columns
-
-_ROWS_PER_FILE = 1_000_000
+from feedgauge.operators.joins import broadcast_within
+from feedgauge.session import materialize
+from feedgauge.sources import storage
+from feedgauge.sources.sinks import DailyTable, OutputTable
+from feedgauge.sources.tables import DATE, INT, columns
 
 
 def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -25,58 +31,127 @@ def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
-class Ledger:
-    """Partial aggregates filed by ``event_date`` and batch. A repeated batch replaces its own entries.
+@dataclass(frozen=True)
+class Change:
+    """The rows that a batch ``added`` and their ``scopes``. Stored rows are looked up only on request."""
 
-    A day stops getting entries once its late rows are in, so the work per batch does not grow with history.
-    """
+    scopes: Collection[object]
+    added: DataFrame
+    look_up: Callable[[Sequence[str] | None, Column | None], tuple[DataFrame, DataFrame]]
+
+    def after(self) -> DataFrame:
+        """The current rows of the keys that the batch touched."""
+        return self.look_up(None, None)[1]
+
+    def difference(
+        self,
+        summarize: Callable[[DataFrame], DataFrame],
+        measures: Sequence[str],
+        related: Sequence[str] | None = None,
+        within: Column | None = None,
+    ) -> DataFrame:
+        """Rows whose ``measures`` add up to the growth of a summary of the whole ledger.
+
+        In that summary each key, or each group of keys equal in the ``related`` columns, must count on its own.
+        ``within`` is a filter that all touched rows pass, to let the scan skip the others.
+        """
+        before, after = self.look_up(related, within)
+        return summarize(after).unionByName(summarize(before).withColumns({name: -F.col(name) for name in measures}))
+
+
+class Ledger:
+    """One row of ``schema`` per ``key``, whose first column is the scope. Files are sorted by the key.
 
-    def __init__(self, folder: str):
-        self._path = f"{folder}/ledger"
-
-    def post(self, partials: DataFrame, batch_id: int, publish: Callable[[DataFrame], None]) -> None:
-        """File a batch's ``partials`` and call ``publish`` with all entries of the days that it touches."""
-        entries = stamped(materialize(partials), batch_id)
-        touched = dict(entries.groupBy("event_date").count().collect())
-        if not touched:
-            return
-        layout = Layout.FILE_PER_PARTITION if max(touched.values()) <= _ROWS_PER_FILE else Layout.BALANCED
-        table = OutputTable(entries.sparkSession, self._path, entries.schema, ("event_date", "batch_id"), layout)
-        earlier = table.read_partitions(touched).where(F.col("batch_id") < batch_id)
-        run_together(
-            entries.sparkSession,
-            lambda: table.replace_partitions(entries),
-            lambda: publish(entries.unionByName(earlier).drop("batch_id")),
-        )
-
-
-class RunningTotals:
-    """Aggregates of a ``key`` that every batch adds to for months, kept merged instead of as entries.
-
-    Each value of the key has two slots. A batch reads the newer one and writes the other, so a crash in
-    mid-write loses nothing and a repeated batch starts from the same totals again.
+    The other columns are summed, unless ``merges`` names another associative aggregate for them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
-        self._key, self._columns = key, schema.names
-        stored_schema = StructType([*schema, *columns(slot=INT, batch_id=LONG)])
-        self._table = OutputTable(spark, path, stored_schema, (key, "slot"))
-
-    def read(self) -> DataFrame:
-        """The current totals."""
-        stored = self._table.read()
-        return stored.where(F.col("slot") == self._newer_slot(stored)).select(*self._columns)
-
-    def add(self, partials: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store and return the ``merge`` of a batch's ``partials`` with the totals of the keys that it touches."""
-        partials = materialize(partials)
-        stored = self._table.read_partitions(distinct_values(partials, self._key)).where(F.col("batch_id") < batch_id)
-        newer_slot = self._newer_slot(stored)
-        so_far = stored.where(F.col("slot") == newer_slot).select(*partials.columns)
-        merged = materialize(merge(partials.union(so_far)))
-        self._table.replace_partitions(stamped(merged, batch_id).withColumn("slot", 1 - newer_slot))
-        return merged
-
-    def _newer_slot(self, stored: DataFrame) -> Column:
-        slots = stored.groupBy(self._key).agg(F.max_by("slot", "batch_id")).collect()
-        return F.col(self._key).isin([key for key, slot in slots if slot == 1]).cast("int")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        merges: Mapping[str, Callable[[str], Column]] | None = None,
+    ):
+        self._spark, self._path, self._schema, self._key, self._scope = spark, path, schema, key, key[0]
+        merges = merges or {}
+        values = (field for field in schema if field.name not in key)
+        self._aggregates = [merges.get(f.name, F.sum)(f.name).cast(f.dataType).alias(f.name) for f in values]
+        stored = StructType([*schema, *columns(level=INT)])
+        self._table = OutputTable(spark, path, stored, (self._scope, "level"), sort_by=key[1:])
+
+    def read(self, scopes: Iterable[object] | None = None) -> DataFrame:
+        """The current rows of some ``scopes``, or of all."""
+        batches = max(self._notes(), key=lambda note: note["batch_id"], default={}).get("batches", {})
+        return self._merge(self._stored(batches, batches if scopes is None else scopes))
+
+    def entries_before(self, batch_id: int, scopes: Iterable[object]) -> DataFrame:
+        """The stored rows of ``scopes`` as a batch finds them, not merged: a key has a row in each of a few folders."""
+        return self._stored(self._batches_before(batch_id), scopes)
+
+    def add(self, rows: DataFrame, batch_id: int) -> Change:
+        """Merge a batch's ``rows`` in. Every batch of the stream must be added, even if it has no rows."""
+        added = materialize(self._merge(rows))
+        sizes = dict(added.groupBy(self._scope).count().collect())
+        batches = self._batches_before(batch_id)
+        # The lowest level that is free, counted as the trailing ones of the scope's number of batches.
+        levels = {scope: ((n := batches.get(str(scope), 0)) ^ (n + 1)).bit_length() - 1 for scope in sizes}
+        if levels:
+            absorbed = self._levels((scope, level) for scope, free in levels.items() for level in range(free))
+            merged = self._merge(added.unionByName(absorbed)) if any(levels.values()) else added
+            level = F.lit(0)
+            for free in set(levels.values()) - {0}:
+                level = F.when(F.col(self._scope).isin([s for s in levels if levels[s] == free]), free).otherwise(level)
+            self._table.replace_partitions(merged.withColumn("level", level))
+        counted = batches | {str(scope): batches.get(str(scope), 0) + 1 for scope in levels}
+        storage.write_note(self._spark, self._note(batch_id), {"batch_id": batch_id, "batches": counted})
+
+        def look_up(related: Sequence[str] | None, within: Column | None) -> tuple[DataFrame, DataFrame]:
+            if not any(str(scope) in batches for scope in sizes):
+                return added.limit(0), added
+            match = F.struct(*(related or self._key)).alias("match")
+            touched = broadcast_within(added.select(match), sum(sizes.values()))
+            stored = self._stored(batches, sizes).where(F.lit(True) if within is None else within)
+            before = materialize(self._merge(stored.withColumn("match", match).join(touched, "match", "left_semi")))
+            return before, self._merge(before.unionByName(added))
+
+        return Change(list(sizes), added, look_up)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._key).agg(*self._aggregates).select(*self._schema.names)
+
+    def _stored(self, batches: Mapping[str, int], scopes: Iterable[object]) -> DataFrame:
+        counts = ((scope, batches.get(str(scope), 0)) for scope in scopes)
+        return self._levels((scope, level) for scope, n in counts for level in range(n.bit_length()) if n >> level & 1)
+
+    def _levels(self, folders: Iterable[tuple[object, int]]) -> DataFrame:
+        return self._table.read_folders([f"{self._scope}={scope}/level={n}" for scope, n in folders]).drop("level")
+
+    def _note(self, batch_id: int) -> str:
+        """Batches take turns between two notes of how many batches each scope has had."""
+        return f"{self._path}/_batches/{batch_id % 2}.json"
+
+    def _notes(self) -> list[dict]:
+        return [note for turn in (0, 1) if (note := storage.read_note(self._spark, self._note(turn)))]
+
+    def _batches_before(self, batch_id: int) -> dict[str, int]:
+        if batch_id == 0:
+            return {}
+        note = storage.read_note(self._spark, self._note(batch_id - 1))
+        if not note or note["batch_id"] != batch_id - 1:
+            raise RuntimeError(f"{self._path} does not hold the batches before number {batch_id} of this stream")
+        return note["batches"]
+
+
+class DailyTotals:
+    """A table of a few rows per day, summed over batches. A batch rewrites only the days that it adds to."""
+
+    def __init__(self, table: DailyTable, path: str, key: Sequence[str]):
+        self.table = table
+        schema = StructType([*columns(week=DATE), *table.schema])
+        self._ledger = Ledger(table.spark, path, schema, ("week", "event_date", *key))
+
+    def add(self, rows: DataFrame, batch_id: int, days: Collection[date]) -> None:
+        """Add a batch's ``rows``, which lie on ``days``, and publish those days."""
+        weeks = self._ledger.add(rows.withColumn("week", F.trunc("event_date", "week")), batch_id).scopes
+        self.table.replace_partitions(self._ledger.read(weeks).where(F.col("event_date").isin(list(days))))

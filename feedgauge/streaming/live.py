@@ -1,7 +1,9 @@
 """The low-latency path: watermarked buckets and a stateful alert rule, both in Spark's state store.
 
 A batch costs only as much as its own rows and the state stays bounded. The price is that a bucket is
-final once emitted: rows behind the watermark are dropped, and only the exact jobs will count them.
+final once emitted. Rows behind the watermark are counted as lost, and only the exact jobs will include them.
+
+Each service needs a query and so a watermark of its own, or the log that runs ahead would make the other one late.
 """
 
 from __future__ import annotations
@@ -9,26 +11,103 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedgauge.functions.columns import totals
+from feedgauge.functions.dates import add_seconds, quarter_hour, utc_date
 from feedgauge.operators.anomalies import TOLERANCE, BandRule, service_counts
+from feedgauge.session import materialize, run_together
+from feedgauge.sources.outbox import Outbox
+from feedgauge.sources.sinks import DailyTable, Layout, OutputTable
+from feedgauge.sources.tables import DATE, LONG, TEXT, TIMESTAMP, columns
+from feedgauge.streaming.ledger import Ledger, stamped
+from feedgauge.streaming.monitoring import ALERT_SCHEMA
+from feedgauge.streaming.runner import StreamView
+
+# ``time`` is the device's clock. One that is further ahead of the collector's must not move the watermark.
+MAX_CLOCK_LEAD_SECONDS = 300
+
+_COUNTS = {"views": LONG, "likes": LONG, "messages": LONG}
+_EVENT_SCHEMA = columns(service=TEXT, user_id=LONG, time=TIMESTAMP, received_at=TIMESTAMP, **_COUNTS, batch_id=LONG)
+_ARRIVAL_SCHEMA = columns(week=DATE, ts=TIMESTAMP, service=TEXT, arrived_rows=LONG, ahead_rows=LONG)
+
+
+def _is_ahead() -> Column:
+    return F.col("time") > add_seconds("received_at", MAX_CLOCK_LEAD_SECONDS)
 
 
 def closed_buckets(events: DataFrame, lateness: str) -> DataFrame:
-    """Each service's quarter hour, emitted once the stream's newest event is ``lateness`` past its end.
+    """One service's quarter hours, each emitted once the newest event is ``lateness`` past its end.
 
     Streams have no exact distinct count, so users are grouped first and those groups are then counted.
     """
     users = (
-        events.withWatermark("time", lateness)
+        events.where(~_is_ahead())
+        .withWatermark("time", lateness)
         .groupBy(F.window("time", "15 minutes"), "service", "user_id")
-        .agg(*totals("views", "likes", "messages"))
+        .agg(*totals(*_COUNTS), F.count("*").alias("counted_rows"))
+    )
+    buckets = users.groupBy("window", "service").agg(
+        F.count("*").alias("users"), *service_counts(), *totals("counted_rows")
     )
-    buckets = users.groupBy("window", "service").agg(F.count("*").alias("users"), *service_counts())
-    return buckets.select("service", F.col("window.start").alias("ts"), "users", "views", "likes", "mess")
+    return buckets.selectExpr("service", "window.start AS ts", "users", "views", "likes", "mess", "counted_rows")
+
+
+class Intake(StreamView):
+    """How many rows arrived for each bucket, and in the table ``ahead`` those set aside for their clock."""
+
+    input_columns = _EVENT_SCHEMA.names[:-1]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(folder)
+        self._arrivals = Ledger(spark, f"{folder}/arrivals", _ARRIVAL_SCHEMA, ("week", "ts", "service"))
+        self.ahead = OutputTable(spark, f"{folder}/ahead", _EVENT_SCHEMA, ["batch_id"])
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        bucket = {"week": F.trunc(utc_date("time"), "week"), "ts": quarter_hour("time")}
+        rows = batch.withColumns({**bucket, "arrived_rows": F.lit(1), "ahead_rows": _is_ahead().cast("int")})
+        run_together(
+            batch.sparkSession,
+            lambda: self._arrivals.add(rows, batch_id),
+            lambda: self.ahead.replace_partitions(stamped(batch.where(_is_ahead()), batch_id)),
+        )
+
+    def result(self) -> DataFrame:
+        """One row per service and quarter hour."""
+        return self._arrivals.read().drop("week")
+
+    def losses(self, emitted: DataFrame) -> DataFrame:
+        """The buckets that lack rows: ``ahead_rows``, and ``late_rows`` that came after the bucket was final."""
+        newest = F.max(F.when(F.col("counted_rows") > 0, F.col("ts"))).over(Window.partitionBy("service"))
+        uncounted = F.col("arrived_rows") - F.col("ahead_rows") - F.coalesce("counted_rows", F.lit(0))
+        late = F.when(F.col("ts") <= newest, uncounted).otherwise(0).alias("late_rows")
+        compared = self.result().join(emitted, ["service", "ts"], "left").select("service", "ts", "ahead_rows", late)
+        return compared.where("ahead_rows > 0 OR late_rows > 0")
+
+
+class AlertLog(StreamView):
+    """Stores and posts the alerts of :func:`alerts`, each once."""
+
+    input_columns = ALERT_SCHEMA.names[:-1]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(folder)
+        self._table = DailyTable(spark, f"{folder}/alerts", ALERT_SCHEMA, layout=Layout.FILE_PER_PARTITION)
+        self._outbox = Outbox(spark, f"{folder}/outbox")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        raised = materialize(batch.withColumn("event_date", utc_date("ts")))
+        run_together(
+            batch.sparkSession,
+            lambda: self._table.append_new(raised, ["metric", "ts"]),
+            lambda: self._outbox.post_alerts(raised),
+        )
+
+    def result(self) -> DataFrame:
+        """One row per alert."""
+        return self._table.read().drop("event_date")
 
 
 def alerts(series: DataFrame, rule: BandRule = BandRule()) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -9,51 +12,77 @@ from pyspark.sql.types import StructField, StructType
 from feedgauge.functions.columns import total, totals
 from feedgauge.functions.dates import quarter_hour, quarter_hour_end, utc_date
 from feedgauge.operators import anomalies
-from feedgauge.operators.events import COUNTS, feed_events, tally
+from feedgauge.operators.events import feed_events
 from feedgauge.session import materialize, run_together
+from feedgauge.sources import storage
 from feedgauge.sources.outbox import Outbox
-from feedgauge.sources.sinks import DailyTable, Layout, OutputTable, store
+from feedgauge.sources.sinks import DailyTable, Layout, OutputTable
 from feedgauge.sources.tables import DATE, DOUBLE, FEED, LONG, TEXT, TIMESTAMP, columns
-from feedgauge.streaming.ledger import Ledger, RunningTotals, stamped
+from feedgauge.streaming.ledger import DailyTotals, Ledger, stamped
 from feedgauge.streaming.runner import StreamView
 
 _BUCKET_SCHEMA = columns(service=TEXT, ts=TIMESTAMP, users=LONG, views=LONG, likes=LONG, mess=LONG, event_date=DATE)
-_ALERT_SCHEMA = columns(metric=TEXT, ts=TIMESTAMP, value=DOUBLE, low=DOUBLE, up=DOUBLE, deviation=DOUBLE)
+ALERT_SCHEMA = columns(
+    metric=TEXT, ts=TIMESTAMP, value=DOUBLE, low=DOUBLE, up=DOUBLE, deviation=DOUBLE, event_date=DATE
+)
 
 
 def _is_on_time() -> Column:
     return F.col("received_at") < quarter_hour_end(quarter_hour("time"))
 
 
-def _latest_arrival(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("service").agg(F.max("received_at").alias("received_at"))
+def _summary_table(spark: SparkSession, path: str, schema: StructType) -> DailyTable:
+    return DailyTable(spark, path, schema, layout=Layout.FILE_PER_PARTITION)
+
+
+class _UserBuckets:
+    """Sums and exact distinct users per quarter hour. A batch adds its sums and the users that are new to a bucket."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], users: str):
+        self._users = users
+        seen = StructType([*(schema[name] for name in ("event_date", *key)), *columns(user_id=LONG, batches=LONG)])
+        self._seen = Ledger(spark, f"{folder}/users", seen, seen.names[:-1])
+        self._totals = DailyTotals(_summary_table(spark, f"{folder}/buckets", schema), f"{folder}/totals", key)
+        self.table = self._totals.table
+
+    def add(self, partials: DataFrame, batch_id: int) -> Collection[date]:
+        """Add stored sums per bucket and ``user_id``, where null is no user, and return their days."""
+        seconds = F.collect_set(F.unix_seconds("ts")).alias("seconds")
+        touched = dict(partials.groupBy("event_date").agg(seconds).collect())
+        change = self._seen.add(partials.dropna(subset=["user_id"]).withColumn("batches", F.lit(1)), batch_id)
+        starts = ", ".join(f"timestamp_seconds({start})" for day in touched.values() for start in day)
+        newcomers = change.difference(
+            lambda seen: seen.withColumn(self._users, F.lit(1)),
+            [self._users],
+            within=F.expr(f"ts IN ({starts})") if batch_id and starts else None,
+        )
+        growth = partials.withColumn(self._users, F.lit(0)).unionByName(newcomers, allowMissingColumns=True)
+        self._totals.add(growth, batch_id, touched)
+        return touched
 
 
 class BucketMetrics(StreamView):
     """Exact metrics per service and quarter hour, from app events. Late rows correct their bucket."""
 
-    input_columns = ("service", "user_id", "time", "event_date", *COUNTS)
+    input_columns = ("service", "user_id", "time", "event_date", "views", "likes", "messages")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._ledger = Ledger(folder)
-        self._buckets = DailyTable(spark, f"{folder}/buckets", _BUCKET_SCHEMA, layout=Layout.FILE_PER_PARTITION)
+        self._buckets = _UserBuckets(spark, folder, _BUCKET_SCHEMA, ("ts", "service"), "users")
+        self.table = self._buckets.table
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        partials = tally(batch, "event_date", "service", quarter_hour("time").alias("time"), "user_id")
-        self._ledger.post(partials, batch_id, self._publish)
+        self.add(batch, batch_id)
 
-    def _publish(self, partials: DataFrame) -> None:
-        self._buckets.replace_partitions(anomalies.service_buckets(partials, by=["event_date"]))
-
-    def buckets(self) -> DataFrame:
-        """All stored buckets, open ones included."""
-        return self._buckets.read().drop("event_date")
+    def add(self, events: DataFrame, batch_id: int) -> Collection[date]:
+        """Take in a batch, and return the days whose buckets it changed."""
+        users = events.groupBy("event_date", "service", quarter_hour("time").alias("ts"), "user_id")
+        return self._buckets.add(materialize(users.agg(*anomalies.service_counts())), batch_id)
 
     def result(self) -> DataFrame:
         """The closed buckets: all but the newest of each service."""
-        newest = F.max("ts").over(Window.partitionBy("service"))
-        return self.buckets().withColumn("newest", newest).where(F.col("ts") < F.col("newest")).drop("newest")
+        timed = self.table.read().withColumn("newest", F.max("ts").over(Window.partitionBy("service")))
+        return timed.where(F.col("ts") < F.col("newest")).drop("newest", "event_date")
 
 
 class BoundedLateness(StreamView):
@@ -68,10 +97,9 @@ class BoundedLateness(StreamView):
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 1):
         super().__init__(folder)
         self._grace_days = grace_days
-        self._ledger = Ledger(folder)
         counts = dict.fromkeys(("on_time_rows", "late_rows", "dropped_rows", "users_feed", "views", "likes"), LONG)
         schema = columns(ts=TIMESTAMP, **counts, event_date=DATE)
-        self._buckets = DailyTable(spark, f"{folder}/buckets", schema, layout=Layout.FILE_PER_PARTITION)
+        self._buckets = _UserBuckets(spark, folder, schema, ["ts"], "users_feed")
         dropped_schema = StructType([*FEED.dated_schema, StructField("batch_id", LONG)])
         self.dropped = OutputTable(spark, f"{folder}/dropped", dropped_schema, ["batch_id"])
 
@@ -91,51 +119,84 @@ class BoundedLateness(StreamView):
         set_aside = stamped(batch.where(dropped), batch_id)
         run_together(
             batch.sparkSession,
-            lambda: self._ledger.post(partials, batch_id, self._publish),
+            lambda: self._buckets.add(materialize(partials), batch_id),
             lambda: self.dropped.replace_partitions(set_aside),
         )
 
-    def _publish(self, partials: DataFrame) -> None:
-        sums = totals("on_time_rows", "late_rows", "dropped_rows", "views", "likes")
-        buckets = partials.groupBy("event_date", "ts").agg(F.count_distinct("user_id").alias("users_feed"), *sums)
-        self._buckets.replace_partitions(buckets)
-
     def result(self) -> DataFrame:
         """One row per quarter hour."""
-        return self._buckets.read().drop("event_date")
+        return self._buckets.table.read().drop("event_date")
 
 
 class AlertWatch(StreamView):
     """Alerts from the app events that arrived within their own quarter hour.
 
-    A bucket closes once its service has received any row after the bucket's end. The stored buckets are
-    the series' history, so it survives a stop, and verdicts hold even if files arrive out of order.
+    A bucket closes once its service has received any row after the bucket's end. Batches only update the buckets
+    and note the first day that they changed. The days from there on are judged when the stream has caught up,
+    so a backlog in any order raises no alert on a half-filled bucket. If a later file still changes a verdict,
+    its message is reworded or withdrawn. The stored buckets are the series' history, so it survives a stop.
     """
 
     input_columns = (*BucketMetrics.input_columns, "received_at")
 
     def __init__(self, spark: SparkSession, folder: str, rule: anomalies.BandRule = anomalies.BandRule()):
         super().__init__(folder)
-        self._rule = rule
+        self._spark, self._rule = spark, rule
         self._metrics = BucketMetrics(spark, folder)
-        self._clocks = RunningTotals(spark, f"{folder}/clocks", columns(service=TEXT, received_at=TIMESTAMP), "service")
-        self._alerts = OutputTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
+        clock = columns(service=TEXT, received_at=TIMESTAMP)
+        self._clocks = Ledger(spark, f"{folder}/clocks", clock, ["service"], {"received_at": F.max})
+        self._closed = _summary_table(spark, f"{folder}/closed_buckets", _BUCKET_SCHEMA)
+        self._alerts = _summary_table(spark, f"{folder}/alerts", ALERT_SCHEMA)
         self.outbox = Outbox(spark, f"{folder}/outbox")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         keys = ["event_date", "service", quarter_hour("time").alias("time"), "user_id", _is_on_time().alias("on_time")]
-        partials = materialize(batch.groupBy(*keys).agg(F.max("received_at").alias("received_at"), *totals(*COUNTS)))
-        run_together(
+        sums = F.max("received_at").alias("received_at"), *totals("views", "likes", "messages")
+        partials = materialize(batch.groupBy(*keys).agg(*sums))
+        changed, _ = run_together(
             batch.sparkSession,
-            lambda: self._metrics.update(partials.where("on_time"), batch_id),
-            lambda: self._clocks.add(_latest_arrival(partials), batch_id, _latest_arrival),
+            lambda: self._metrics.add(partials.where("on_time"), batch_id),
+            lambda: self._clocks.add(partials, batch_id),
+        )
+        self._note_unjudged(min([self._first_unjudged(), *changed]))
+
+    def settle(self) -> None:
+        first, stored = self._first_unjudged(), sorted(self._metrics.table.days())
+        if not (days := [day for day in stored if day >= first]):
+            return
+        timed = materialize(self._metrics.table.read_partitions(days).join(self._clocks.read(), "service"))
+        is_closed = quarter_hour_end("ts") <= F.col("received_at")
+        closed = timed.where(is_closed).drop("received_at")
+        series = anomalies.metric_series(closed)
+        series = series.unionByName(self._points_before(series, stored[: -len(days)]))
+        alerts = anomalies.alerts(series, ["metric"], self._rule).withColumn("event_date", utc_date("ts"))
+        alerts = materialize(alerts.where(F.col("event_date") >= days[0]))
+        run_together(
+            self._spark,
+            lambda: self._closed.replace_partitions(closed),
+            lambda: self._alerts.replace_days(alerts, days),
+            lambda: self.outbox.revise_alerts(alerts, days),
         )
-        timed = self._metrics.buckets().join(_latest_arrival(self._clocks.read()), "service")
-        closed = timed.where(quarter_hour_end("ts") <= F.col("received_at")).drop("received_at")
-        series = anomalies.metric_series(store(closed, self.folder, "closed_buckets"))
-        self._alerts.overwrite(anomalies.alerts(series, ["metric"], self._rule))
-        self.outbox.post_alerts(self.result())
+        self._note_unjudged(timed.where(~is_closed).agg(F.min("event_date")).first()[0] or date.max)
+
+    def _points_before(self, series: DataFrame, earlier: Sequence[date]) -> DataFrame:
+        """Enough history for each metric of ``series``: one day as a rule, and twice as many until it suffices."""
+        days = 1
+        while True:
+            points = anomalies.metric_series(self._closed.read_partitions(earlier[-days:]))
+            known = points.groupBy("metric").count().where(F.col("count") >= self._rule.memory)
+            if days >= len(earlier) or series.join(known, "metric", "left_anti").isEmpty():
+                return points
+            days *= 2
+
+    def _first_unjudged(self) -> date:
+        """Without a note, as after a stop while it was being written, all days are judged again."""
+        noted = storage.read_note(self._spark, f"{self.folder}/_unjudged.json")
+        return date.fromisoformat(noted) if noted else date.min
+
+    def _note_unjudged(self, day: date) -> None:
+        storage.write_note(self._spark, f"{self.folder}/_unjudged.json", day.isoformat())
 
     def result(self) -> DataFrame:
         """One row per alert."""
-        return self._alerts.read()
+        return self._alerts.read().drop("event_date")

@@ -27,6 +27,9 @@ class StreamView(ABC):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. After a failure Spark repeats it under the same id, which must change nothing."""
 
+    def settle(self) -> None:
+        """Act on the tables once the stream has caught up, or after each batch if it keeps running."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """Read the stored result."""
@@ -37,13 +40,34 @@ def _start(writer: DataStreamWriter, folder: str, every: str | None) -> Streamin
     return paced.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
+def start_view(view: StreamView, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Start feeding ``view``."""
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        view.update(batch, batch_id)
+        if every:
+            view.settle()
+
+    return _start(stream.select(*view.input_columns).writeStream.foreachBatch(take), view.folder, every)
+
+
 def keep_current(view: StreamView, stream: DataFrame, every: str | None = None) -> DataFrame:
     """Feed ``view`` until the stream stops, then return its result."""
-    writer = stream.select(*view.input_columns).writeStream.foreachBatch(view.update)
-    _start(writer, view.folder, every).awaitTermination()
+    start_view(view, stream, every).awaitTermination()
+    view.settle()
     return view.result()
 
 
 def append_to_files(stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Start writing an append-only stream to Parquet, each row exactly once."""
     return _start(stream.writeStream.format("parquet").option("path", folder), folder, every)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([query.awaitTermination(0.2) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

@@ -1,18 +1,22 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedgauge.catalog import restatement
-from feedgauge.functions.columns import totals
+from feedgauge.functions.messages import alert_text
 from feedgauge.plans import experiments_sql, streams
-from feedgauge.plans.common_sql import WITH_LOGS
+from feedgauge.plans.common_sql import WITH_LOGS, banded
 from feedgauge.sources.outbox import Outbox
+from feedgauge.sources.sinks import OutputTable
 from feedgauge.sources.tables import LONG, TEXT, columns
 from feedgauge.streaming.activity import DailyMetrics, SameDaySenders
 from feedgauge.streaming.experiments import Scoreboard
 from feedgauge.streaming.exports import ExportLanding
-from feedgauge.streaming.ledger import RunningTotals
+from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.monitoring import AlertWatch, BoundedLateness, BucketMetrics
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -53,12 +57,19 @@ def tables():
     return rows
 
 
+def assert_outbox_agrees(view):
+    worded = view.result().select(F.col("metric").alias("subject"), "ts", alert_text().alias("message"))
+    assert_same_rows(view.outbox.messages().drop("topic"), worded)
+
+
 def check_side_tables(view, data):
     if isinstance(view, BoundedLateness):
         too_late = f"{WITH_LOGS} SELECT * FROM feed WHERE received_at::DATE >= event_date + 2"
         assert_same_rows(view.dropped.read().drop("batch_id"), duckdb_rows(too_late, data))
+    if isinstance(view, AlertWatch):
+        assert_outbox_agrees(view)
     if isinstance(view, Scoreboard):
-        units = view.units.read().select("experiment_id", "exp_group", "user_id", "views", "likes", "ctr")
+        units = view.units().select("experiment_id", "exp_group", "user_id", "views", "likes", "ctr")
         assert_same_rows(units, duckdb_rows(experiments_sql.USER_CTR, data))
     if isinstance(view, ExportLanding):
         landed = view.landing.read().union(view.quarantine.read()).drop("batch_id")
@@ -84,13 +95,56 @@ def test_unordered_batches_a_crash_and_a_restart_give_the_batch_result(spark, ta
     check_side_tables(VIEWS[job](spark, output, *([None] if VIEWS[job] is Scoreboard else [])), data)
 
 
-def test_running_totals_survive_repeated_batches_in_two_files_per_key(spark, tmp_path):
-    sums = RunningTotals(spark, str(tmp_path), columns(name=TEXT, n=LONG), "name")
-    for batch_id, names in [(0, "ab"), (0, "ab"), (1, "a"), (2, "ab"), (2, "ab"), (3, "b"), (4, "a")]:
-        partials = frame(spark, name=names, n=[10**batch_id] * len(names))
-        sums.add(partials, batch_id, lambda rows: rows.groupBy("name").agg(*totals("n")))
+def test_a_ledger_survives_repeated_and_empty_batches(spark, tmp_path):
+    sums = Ledger(spark, str(tmp_path), columns(name=TEXT, n=LONG), ["name"])
+    for batch_id, names in [(0, "ab"), (0, "ab"), (1, "a"), (2, "ab"), (2, "ab"), (3, "b"), (4, "a"), (5, "")]:
+        sums.add(spark.createDataFrame([(name, 10**batch_id) for name in names], "name string, n long"), batch_id)
     assert sorted(sums.read().collect()) == [("a", 10_111), ("b", 1_101)]
-    assert len(data_files(tmp_path)) == 4
+    with pytest.raises(RuntimeError, match="does not hold the batches"):
+        sums.add(sums.read(), 9)
+
+
+def test_the_work_of_a_batch_does_not_follow_its_number(spark, tmp_path, monkeypatch):
+    opened, read_folders = [], OutputTable.read_folders
+    monkeypatch.setattr(OutputTable, "read_folders", lambda *call: opened.append(len(call[1])) or read_folders(*call))
+    users = Ledger(spark, str(tmp_path), columns(day=LONG, user=LONG, n=LONG), ["day", "user"])
+    for batch_id in range(20):
+        # Ten users return from the last batch, and ten are new.
+        rows = spark.range(10 * batch_id, 10 * batch_id + 20, numPartitions=1)
+        before, _ = users.add(rows.selectExpr("1L AS day", "id AS user", "1L AS n"), batch_id).look_up(None, None)
+        assert before.count() == (10 if batch_id else 0)
+    assert max(opened) == 4 and len(data_files(tmp_path)) == 5
+    assert dict(users.read().groupBy("n").count().collect()) == {1: 20, 2: 190}
+
+
+def steady_feed(views, day="2025-01-02"):
+    """So many views in each quarter hour from the start of a day."""
+    return [action(1, at(day) + timedelta(minutes=15 * step)) for step, n in enumerate(views) for _ in range(n)]
+
+
+def test_a_backlog_in_any_order_posts_no_alert_on_a_half_filled_bucket(spark, tmp_path):
+    add_files(tmp_path, feed=steady_feed([5, 5, 5, 5, 5, 5, 1, 5, 30, 5]))
+    data = add_files(tmp_path, feed=steady_feed([5, 5, 5, 5, 5, 5, 9, 5, 30, 5]))
+    alerts = streams.stream_alerts(spark, data, str(tmp_path / "out"), files_per_batch=1)
+    (posted,) = AlertWatch(spark, str(tmp_path / "out")).outbox.revisions().collect()
+    assert [(row.metric, row.value) for row in alerts.collect()] == [("views", 60)] and "60.00" in posted.message
+
+
+def test_a_straggling_file_corrects_its_messages_and_a_new_day_leaves_them_alone(spark, tmp_path):
+    output = tmp_path / "out"
+    view = AlertWatch(spark, str(output))
+
+    def deliver(feed):
+        streams.stream_alerts(spark, add_files(tmp_path, feed=feed), str(output))
+        assert_outbox_agrees(view)
+        return sorted(row.value for row in view.result().collect())
+
+    assert deliver(steady_feed([5, 5, 5, 5, 5, 5, 1, 5, 30, 5]) + steady_feed([5], "2025-01-03")) == [1, 30]
+    assert deliver(steady_feed([0, 0, 0, 0, 0, 0, 4, 0, 1])) == [31]
+    assert sorted(row.revision for row in view.outbox.revisions().collect()) == [1, 1, 2, 2]
+    first_day = {name for name in data_files(output) if "event_date=2025-01-02" in name}
+    assert deliver(steady_feed([0, 50, 5], "2025-01-03")) == [31, 50]
+    assert first_day < data_files(output)
 
 
 def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
@@ -141,3 +195,36 @@ def test_a_live_bucket_waits_for_the_watermark_and_is_then_final(spark, tmp_path
     assert deliver(1, 20) == {}
     assert deliver(2, 2, 26) == {0: 2}
     assert deliver(3, 45) == {0: 2, 15: 2}
+    (lost,) = spark.read.parquet(str(tmp_path / "out" / "losses")).collect()
+    assert (lost.late_rows, lost.ahead_rows) == (1, 0)
+
+
+def test_live_buckets_lose_nothing_to_the_other_log_or_to_a_clock_in_the_future(spark, tmp_path):
+    feed = steady_feed([2] * 12)
+    feed.insert(3, action(2, "2030-01-01", received_at=feed[3]["time"]))
+    data = add_files(tmp_path, messages=[message(1, f"2025-01-0{day}", 2) for day in (2, 9)], feed=feed[:9])
+    for part in (feed[9:17], feed[17:]):
+        time.sleep(0.05)
+        add_files(tmp_path, feed=part)
+    buckets = streams.live_buckets(spark, data, output=str(tmp_path / "out"), files_per_batch=1)
+    assert_same_rows(buckets, duckdb_rows(restatement(streams.live_buckets), data))
+    assert buckets.where("views = 2").count() == 10
+    (lost,) = spark.read.parquet(str(tmp_path / "out" / "losses")).collect()
+    assert (lost.late_rows, lost.ahead_rows) == (0, 1)
+
+
+def test_live_alerts_keep_running_with_a_rule_of_their_own(spark, tmp_path):
+    data, output = add_files(tmp_path, feed=steady_feed([4, 5, 6, 8, 6, 5, 1, 5, 5])), str(tmp_path / "out")
+    expected = duckdb_rows(restatement(streams.live_alerts).replace(banded(), banded(width=1, history=3)), data)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.live_alerts, spark, data, output=output, every="1 second", width=1, history=3)
+        deadline, first_commit = time.monotonic() + 180, tmp_path / "out/_checkpoint/commits/0"
+        while not running.done() and time.monotonic() < deadline and not first_commit.exists():
+            time.sleep(0.2)
+        for _ in range(2):
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        for query in spark.streams.active:
+            query.stop()
+        assert expected
+        assert_same_rows(running.result(), expected)
