@@ -46,7 +46,8 @@ def sql_template_query(
     """
     locations = locations or {}
     tables = {log.name: log.read_at(spark, locations.get(log.name, log.location(data_dir))) for log in (FEED, MESSAGES)}
-    return run_sql(spark, text, tables, parameters or {"first_day": AA_START, "last_day": AB_END})
+    trial_dates = {"first_day": AA_START, "last_day": AB_END} if text == GROUP_ACTIVITY_TEMPLATE else {}
+    return run_sql(spark, text, tables, {**trial_dates, **(parameters or {})})
 
 
 def feed_head_tail(spark: SparkSession, data_dir: str, rows: int = 15) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Mapping
 from contextlib import ExitStack
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 DATABASE_PLACEHOLDER = "{db}"
 
+# Raw and ordinary strings, quoted names and comments are matched whole, so that a placeholder in them stays.
+_PLACEHOLDER_OR_QUOTE = re.compile(
+    r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\{db\}""", re.DOTALL
+)
 _views_in_use = threading.Lock()
 
 
@@ -26,4 +31,5 @@ def run_sql(
         for name, rows in tables.items():
             rows.createGlobalTempView(name)
             cleanup.callback(spark.catalog.dropGlobalTempView, name)
-        return spark.sql(text.replace(DATABASE_PLACEHOLDER, database), args=dict(parameters or {}))
+        statement = _PLACEHOLDER_OR_QUOTE.sub(lambda m: database if m[0] == DATABASE_PLACEHOLDER else m[0], text)
+        return spark.sql(statement, args=dict(parameters or {}))

@@ -1,12 +1,19 @@
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from feedgauge.functions.dates import on_days
 from feedgauge.plans.adhoc import sql_template_query
 from feedgauge.plans.etl import daily_etl
+from feedgauge.plans.streams import stream_daily_metrics
 from feedgauge.sources.sinks import DailyTable, Progress, metrics_table, store
 from feedgauge.sources.tables import DATE, FEED, LONG, USER_METRICS, SchemaMismatch, columns
+from feedgauge.streaming.runner import append_to_files
 from tests.support import action, add_files, frame, message
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (6, 7, 8))
@@ -27,6 +34,37 @@ def test_batch_and_stream_readers_refuse_a_wrong_schema(spark, awkward_dir, tmp_
             read(spark, tmp_path)
 
 
+def add_file_without(folder, column, name):
+    rows = pa.Table.from_pylist([action(2, "2025-01-10")], to_arrow_schema(FEED.schema))
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows.drop_columns([column] if column else []), folder / f"{name}.parquet")
+
+
+@pytest.mark.parametrize("column", ["action", "time", "age", "post_id"])
+def test_a_column_missing_from_any_file_stops_jobs_before_they_write(spark, tmp_path, column):
+    data = add_files(tmp_path, feed=[action(1, "2025-01-10", None, age=None, post_id=None)])
+    add_file_without(tmp_path / "feed_actions.parquet", column, "z")
+    for job, output in ((daily_etl, "target"), (stream_daily_metrics, "output")):
+        with pytest.raises(SchemaMismatch, match=f"z.parquet: {column} is missing"):
+            job(spark, data, **{output: str(tmp_path / "out")})
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_running_stream_stops_at_a_new_file_without_a_column(spark, tmp_path):
+    stream = FEED.stream(spark, add_files(tmp_path, feed=[action(1, "2025-01-10")]))
+    add_file_without(tmp_path / "feed_actions.parquet", "action", "z")
+    with pytest.raises(StreamingQueryException, match="action is missing"):
+        append_to_files(stream, str(tmp_path / "out")).awaitTermination()
+
+
+def test_only_the_files_of_the_days_that_are_read_are_checked(spark, tmp_path):
+    for day, column in ((10, None), (11, "time")):
+        add_file_without(tmp_path / "feed_actions.parquet" / f"event_date=2025-01-{day}", column, "part")
+    assert FEED.read(spark, tmp_path, on_days([date(2025, 1, 10)])).count() == 1
+    with pytest.raises(SchemaMismatch, match="time is missing"):
+        FEED.read(spark, tmp_path, on_days([date(2025, 1, 11)]))
+
+
 def test_further_columns_and_their_order_do_not_matter(spark, awkward_dir, tmp_path):
     feed = FEED.read(spark, awkward_dir)
     feed.select(F.lit(1).alias("extra"), *reversed(FEED.schema.names)).write.parquet(FEED.location(tmp_path))
@@ -88,6 +126,14 @@ def test_sql_parameters_are_data_and_other_braces_stay(spark, tmp_path):
     assert not spark.catalog.tableExists("global_temp.feed_actions")
 
 
+def test_quoted_placeholders_stay_and_own_sql_gets_no_trial_dates(spark, empty_dir):
+    text = r"""SELECT 'it\'s {db}', "{db}", r'\', count(*) AS `{db}` -- it's a comment
+        FROM /* don't */ {db}.feed_actions"""
+    assert sql_template_query(spark, empty_dir, text).first() == ("it's {db}", "{db}", "\\", 0)
+    with pytest.raises(AnalysisException, match="first_day"):
+        sql_template_query(spark, empty_dir, "SELECT :first_day")
+
+
 def test_sql_tables_can_lie_elsewhere(spark, tmp_path):
     data = add_files(tmp_path / "a")
     other = add_files(tmp_path / "b", messages=[message(1, "2025-01-01", 2)])
