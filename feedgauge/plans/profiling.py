@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import each_dimension, floor_steps, round_half_even, total
+from feedgauge.functions.dates import between_days
 from feedgauge.functions.events import ctr, is_like, is_view, views_and_likes
+from feedgauge.operators.anomalies import PLATFORMS
 from feedgauge.operators.events import app_events
 from feedgauge.operators.power import user_pool
 from feedgauge.plans.defaults import RUN_DATE
@@ -56,10 +58,11 @@ def messaging_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def platform_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day and country's views with one column per platform, 0 where a platform was silent."""
-    views = FEED.read(spark, data_dir).where(is_view())
-    wide = views.groupBy("event_date", "country").pivot("os", ["Android", "iOS"]).count()
-    return wide.toDF("event_date", "country", "android", "ios").fillna(0)
+    """Each day and country's views with one column per platform and one for all others, 0 where there are none."""
+    platform = F.when(F.col("os").isin(*PLATFORMS), F.lower("os")).otherwise("other")
+    views = FEED.read(spark, data_dir).where(is_view()).withColumn("platform", platform)
+    wide = views.groupBy("event_date", "country").pivot("platform", [*map(str.lower, PLATFORMS), "other"])
+    return wide.count().fillna(0)
 
 
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +109,8 @@ def active_days_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recency_distribution(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """How many users were last active each number of days before ``run_date``."""
-    users = app_events(*read_logs(spark, data_dir)).groupBy("user_id")
+    """How many users were last active each number of days before ``run_date``. Later rows are not read."""
+    users = app_events(*read_logs(spark, data_dir, between_days(None, run_date))).groupBy("user_id")
     idle = users.agg(F.datediff(F.lit(run_date), F.max("event_date")).alias("days_ago"))
     return idle.groupBy("days_ago").agg(F.count("*").alias("users"))
 

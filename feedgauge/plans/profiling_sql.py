@@ -32,7 +32,8 @@ SELECT *, message_rows / feed_rows AS intensity FROM ({COUNTRY_COVERAGE}) WHERE
 """
 
 PLATFORM_VIEWS = f"""{WITH_LOGS}
-SELECT event_date, country, count(*) FILTER (os = 'Android') AS android, count(*) FILTER (os = 'iOS') AS ios
+SELECT event_date, country, count(*) FILTER (os = 'Android') AS android, count(*) FILTER (os = 'iOS') AS ios,
+       count(*) - android - ios AS other
 FROM feed WHERE action = 'view' GROUP BY ALL
 """
 
@@ -63,7 +64,10 @@ FROM (SELECT count(DISTINCT event_date) AS active_days FROM logs GROUP BY user_i
 
 RECENCY_DISTRIBUTION = f"""{WITH_LOGS}
 SELECT days_ago, count(*) AS users
-FROM (SELECT (DATE '2025-01-11' - max(event_date))::INT AS days_ago FROM logs GROUP BY user_id) GROUP BY ALL
+FROM (
+    SELECT (DATE '2025-01-11' - max(event_date))::INT AS days_ago FROM logs WHERE event_date <= '2025-01-11'
+    GROUP BY user_id
+) GROUP BY ALL
 """
 
 COUNTRY_SHARES = f"""{WITH_LOGS}
