@@ -32,13 +32,15 @@ def message_volume(events: DataFrame) -> DataFrame:
     return periods.withColumn("growth", F.col("messages") / previous - 1)
 
 
-def top_senders(messages: DataFrame, limit: int = 100) -> DataFrame:
+def top_senders(messages: DataFrame, limit: int = 100, tallies: DataFrame | None = None) -> DataFrame:
     """The ``limit`` users with the most delivered messages, ties to the lower id.
 
-    The leaders are found from plain counts. The costly distinct counts are then made for them alone.
+    The leaders are found from plain counts, taken from ``tallies`` of ``messages`` by ``user_id`` if the caller
+    has them. The costly distinct counts are then made for the leaders alone.
     """
     delivered = messages.where(is_delivered())
-    counts = delivered.groupBy("user_id").agg(F.count("*").alias("messages"))
+    sent = delivered.withColumn("messages", F.lit(1)) if tallies is None else tallies.where(F.col("messages") > 0)
+    counts = sent.groupBy("user_id").agg(F.sum("messages").alias("messages"))
     leaders = top(counts, [F.desc("messages"), F.asc("user_id")], limit)
     return (
         delivered.join(broadcast_within(leaders, limit), "user_id")

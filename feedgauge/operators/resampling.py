@@ -60,12 +60,14 @@ def _blocks(cells: DataFrame, by: Sequence[str], features: Mapping[str, Column])
     )
     in_order = Window.partitionBy("pool").orderBy("block")
     whole_pool = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return blocks.select(
+    # Only the weights of a pool meet in one task. The cells stay in their blocks.
+    placed = blocks.select(
         "pool",
-        "cells",
+        "block",
         F.row_number().over(in_order).alias("position"),
         F.collect_list("weight").over(whole_pool).alias("block_weights"),
     )
+    return blocks.join(placed, ["pool", "block"]).select("pool", "cells", "position", "block_weights")
 
 
 def _replicate(

@@ -32,7 +32,7 @@ def dashboard_refresh(
         "daily_users_by_service": audience.users_by_service,
         "same_day_sender_share": audience.same_day_sender_share,
         "message_volume": messaging.message_volume,
-        "top_senders": lambda _: messaging.top_senders(messages),
+        "top_senders": lambda user_days: messaging.top_senders(messages, tallies=user_days),
         "retention_cohorts": retention.cohorts,
         "weekly_lifecycle": retention.weekly_lifecycle,
     }

@@ -95,3 +95,8 @@ def test_a_period_table_is_broadcast_only_within_its_bound(plan_of, monkeypatch)
 @pytest.mark.parametrize("job, cut", [("top_senders", "TakeOrdered"), ("campaign_top_posts", "WindowGroupLimit")])
 def test_rankings_are_cut_before_their_shuffle(plan_of, job, cut):
     assert cut in plan_of(job)
+
+
+def test_no_window_gathers_the_cells_of_a_resampled_pool(plan_of):
+    windows = re.findall(r"\) Window\nInput \[\d+\]: (.*)", plan_of("poisson_bootstrap"))
+    assert windows and not any("cells" in columns for columns in windows)
