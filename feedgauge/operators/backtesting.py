@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import each_row
 from feedgauge.operators import forecasting
 from feedgauge.session import materialize
 
+WEEK = 7
 FOLD = ("window_type", "fold", "train_start", "train_end")
 
 
@@ -18,17 +19,20 @@ def backtest(
     history: DataFrame,
     by: Sequence[str],
     forms: Sequence[forecasting.ModelForm] = forecasting.ALL_FORMS,
-    min_train: int = 7,
-    step: int = 7,
-    horizon: int = 7,
+    min_train: int | Column = WEEK,
+    step: int = WEEK,
+    horizon: int | Column = WEEK,
 ) -> DataFrame:
-    """Per series, model, fold and ``forecast_date``: the ``actual`` value and the ``prediction``.
+    """Per series, model, fold and ``forecast_date``: the ``actual`` value, the ``prediction`` and its interval.
 
     Fold 1 trains on ``min_train`` days and each later one ends ``step`` days further on. An ``expanding``
     window keeps the first day and a ``rolling`` one its length. A fold forecasts its own audience, so it
     sees nothing of its future. ``naive`` repeats the last training value, and ``daily_change`` is the
-    root mean square of the series' day-to-day changes up to the last fold's ``train_end``.
+    root mean square of the series' day-to-day changes up to the last fold's ``train_end``. The lengths may be
+    columns among ``by``, to try several settings at once.
     """
+    if any(isinstance(days, int) and days < 1 for days in (min_train, step, horizon)):
+        raise ValueError("training length, step and horizon must be at least one day")
     series = Window.partitionBy(*by)
     first = F.min("event_date").over(series)
     length = F.datediff(F.max("event_date").over(series), first) + 1
@@ -65,7 +69,7 @@ def backtest(
     return (
         predictions.select("*", day_key, F.col("last_value").alias("naive"))
         .join(actuals, "day_key")
-        .select(*by, "model_number", *FOLD, "forecast_date", "actual", "prediction", "naive", "daily_change")
+        .select(*by, "model_number", *FOLD, "forecast_date", "actual", *forecasting.INTERVAL, "naive", "daily_change")
     )
 
 
@@ -83,6 +87,18 @@ def _error_metrics(predicted: str) -> dict[str, Column]:
     }
 
 
+def _per_model(predictions: DataFrame, contest: Sequence[str]) -> GroupedData:
+    # Summing in a fixed order gives models with equal predictions exactly equal scores, so that they tie.
+    # The checkpoint keeps the optimizer from dropping the sort.
+    ordered = materialize(predictions.repartition(*contest).sortWithinPartitions("fold", "forecast_date"))
+    return ordered.groupBy(*contest, "model_number")
+
+
+def _is_best(contest: Sequence[str], error: str) -> Column:
+    ranking = Window.partitionBy(*contest).orderBy(F.asc_nulls_last(error), "model_number")
+    return (F.row_number().over(ranking) == 1) & F.col(error).isNotNull()
+
+
 def scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Seven error metrics per series, window type and model, for the model and for the naive forecast.
 
@@ -90,11 +106,30 @@ def scores(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     contest = [*by, "window_type"]
     model, naive = _error_metrics("prediction"), _error_metrics("naive")
-    # Summing in a fixed order gives models with equal predictions exactly equal scores, so that they tie.
-    # The checkpoint keeps the optimizer from dropping the sort.
-    ordered = materialize(predictions.repartition(*contest).sortWithinPartitions("fold", "forecast_date"))
-    scored = ordered.groupBy(*contest, "model_number").agg(*[F.array(model[m], naive[m]).alias(m) for m in model])
+    scored = _per_model(predictions, contest).agg(*[F.array(model[m], naive[m]).alias(m) for m in model])
     each_metric = each_row({"metric_name": m, "metric_value": F.col(m)[0], "naive_value": F.col(m)[1]} for m in model)
-    ranking = Window.partitionBy(*contest, "metric_name").orderBy(F.asc_nulls_last("metric_value"), "model_number")
-    is_best = (F.row_number().over(ranking) == 1) & F.col("metric_value").isNotNull()
+    is_best = _is_best([*contest, "metric_name"], "metric_value")
     return scored.select(*contest, "model_number", each_metric).withColumn("is_best", is_best)
+
+
+def reliability(predictions: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per row of ``settings``, window type and model: the pooled error, the naive one, and the intervals' coverage.
+
+    A setting without any fold is listed with null scores.
+    """
+    contest = [*settings.columns, "window_type"]
+    covered = F.col("actual").between(F.col("prediction_5"), F.col("prediction_95"))
+    scored = _per_model(predictions, contest).agg(
+        F.max("fold").alias("folds"),
+        _error_metrics("prediction")["wmape"].alias("wmape"),
+        _error_metrics("naive")["wmape"].alias("naive_wmape"),
+        F.avg(covered.cast("int")).alias("coverage"),
+    )
+    entrants = each_row(
+        {"window_type": window_type, "model_number": form.model_number}
+        for window_type in ("expanding", "rolling")
+        for form in forecasting.ALL_FORMS
+    )
+    listed = settings.select("*", entrants).join(scored, [*contest, "model_number"], "left").fillna({"folds": 0})
+    beats_naive = (F.col("wmape") < F.col("naive_wmape")).eqNullSafe(True)
+    return listed.withColumns({"beats_naive": beats_naive, "is_best": _is_best(contest, "wmape")})

@@ -165,9 +165,9 @@ def fit(history: DataFrame, by: Sequence[str], forms: Sequence[ModelForm] = ALL_
     return models.withColumn("audience", F.first(audience, True).over(Window.partitionBy(*by))).where(~is_audience)
 
 
-def future_dates(rows: DataFrame, horizon: int, after: str = "last_date") -> DataFrame:
+def future_dates(rows: DataFrame, horizon: int | Column, after: str = "last_date") -> DataFrame:
     """Repeat each row for the ``horizon`` values of ``forecast_date`` that follow its date in ``after``."""
-    if horizon < 1:
+    if isinstance(horizon, int) and horizon < 1:
         raise ValueError("the horizon must be at least one day")
     return rows.withColumn("forecast_date", F.explode(F.sequence(F.date_add(after, 1), F.date_add(after, horizon))))
 

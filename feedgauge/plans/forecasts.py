@@ -8,12 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.columns import each_row
 from feedgauge.functions.dates import between_days
 from feedgauge.operators import backtesting, engagement, forecasting, posterior, series
+from feedgauge.operators.backtesting import WEEK
 from feedgauge.operators.events import app_events
 from feedgauge.operators.forecasting import COEFFICIENTS, INTERVAL, LINEAR, LINEAR_WITH_DAU, LOCAL_TREND, LOGLINEAR
 from feedgauge.plans.defaults import CAMPAIGN_END, CAMPAIGN_START, HISTORY_END, HISTORY_START, HORIZON_DAYS, SEED
-from feedgauge.session import output_folder, run_together
+from feedgauge.session import distinct_values, materialize, output_folder, run_together
 from feedgauge.sources.sinks import store
 from feedgauge.sources.tables import FEED, read_logs
 
@@ -34,6 +36,10 @@ def _history(
     return history.withColumn("flag", series.campaign_flag(*campaign)) if campaign else history
 
 
+def _as_history(days: DataFrame) -> DataFrame:
+    return days.selectExpr("event_date", "total_activity AS value", "dau", "anomaly AS flag")
+
+
 def activity_series(
     spark: SparkSession,
     data_dir: str,
@@ -63,7 +69,7 @@ def activity_forecast(
     """
     output = output_folder(spark, output, "forecast")
     days = store(activity_series(spark, data_dir, first_day, last_day, campaign_start, campaign_end), output, "series")
-    history = days.selectExpr("event_date", "total_activity AS value", "dau", "anomaly AS flag")
+    history = _as_history(days)
 
     def fit() -> DataFrame:
         fitted = store(forecasting.fit(history, ()), output, "models")
@@ -84,6 +90,41 @@ def activity_forecast(
     return store(forecasts, output, "forecasts")
 
 
+def forecast_horizon_study(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = HISTORY_START,
+    last_day: date = HISTORY_END,
+    campaign_start: date = CAMPAIGN_START,
+    campaign_end: date = CAMPAIGN_END,
+    training_lengths: Sequence[int] = (7, 28, 56),
+    step: int = WEEK,
+    horizons: Sequence[int] = (7, 14, 30),
+    output: str | None = None,
+) -> DataFrame:
+    """How far ahead the activity forecast can be trusted: its backtests for each training length and horizon.
+
+    Lengths count the days on which both services ran, so a day that a log lacks is skipped. Writes every
+    fold's ``predictions`` and the returned ``scores``, which also list settings that the history is too short for.
+    """
+    if min(*training_lengths, *horizons) < 1:
+        raise ValueError("training lengths and horizons must be at least one day")
+    output = output_folder(spark, output, "horizon-study")
+    days = materialize(activity_series(spark, data_dir, first_day, last_day, campaign_start, campaign_end))
+    calendar = F.lit(distinct_values(days, "event_date")).cast("array<date>")
+    settings = [{"min_train": length, "horizon": ahead} for length in set(training_lengths) for ahead in set(horizons)]
+    gapless = F.date_add(F.lit(first_day), F.array_position(calendar, F.col("event_date")).cast("int") - 1)
+    history = _as_history(days).withColumn("event_date", gapless).select("*", each_row(settings))
+    predictions = backtesting.backtest(
+        history, ["min_train", "horizon"], min_train=F.col("min_train"), step=step, horizon=F.col("horizon")
+    )
+    dated = ("train_start", "train_end", "forecast_date")
+    real_dates = {name: F.get(calendar, F.datediff(name, F.lit(first_day))) for name in dated}
+    stored = store(predictions.withColumns(real_dates).drop("daily_change"), output, "predictions")
+    every_setting = spark.range(1, numPartitions=1).select(each_row(settings))
+    return store(backtesting.reliability(stored, every_setting), output, "scores")
+
+
 def regression_coefs(
     spark: SparkSession,
     data_dir: str,
@@ -160,7 +201,8 @@ def standardized_forecast(
     models = forecasting.fit(scores, [*_COUNTRY, "mean", "deviation"], [LOGLINEAR])
     forecasts = forecasting.forecast(models, horizon, non_negative=False).withColumn("z_score", F.col("prediction"))
     real = series.destandardize(forecasts, INTERVAL, "mean", "deviation")
-    return real.select("country", "forecast_date", "z_score", *INTERVAL)
+    counts = (F.greatest(name, F.lit(0.0)).alias(name) for name in INTERVAL)
+    return real.select("country", "forecast_date", "z_score", *counts)
 
 
 def naive_forecast(
@@ -212,10 +254,14 @@ def forecast_backtest(
     last_day: date = HISTORY_END,
     campaign_start: date = CAMPAIGN_START,
     campaign_end: date = CAMPAIGN_END,
+    min_train: int = WEEK,
+    step: int = WEEK,
+    horizon: int = WEEK,
 ) -> DataFrame:
     """Rolling and expanding backtests of the six models on each country's daily activity."""
     history = _history(spark, data_dir, first_day, last_day, (campaign_start, campaign_end))
-    return backtesting.backtest(history, _COUNTRY).drop("naive", "daily_change")
+    predictions = backtesting.backtest(history, _COUNTRY, min_train=min_train, step=step, horizon=horizon)
+    return predictions.drop("prediction_5", "prediction_95", "naive", "daily_change")
 
 
 def forecast_scores(
@@ -225,10 +271,14 @@ def forecast_scores(
     last_day: date = HISTORY_END,
     campaign_start: date = CAMPAIGN_START,
     campaign_end: date = CAMPAIGN_END,
+    min_train: int = WEEK,
+    step: int = WEEK,
+    horizon: int = WEEK,
 ) -> DataFrame:
     """The backtests' errors beside a naive forecast's, with the best model per country, window and metric."""
     history = _history(spark, data_dir, first_day, last_day, (campaign_start, campaign_end))
-    return backtesting.scores(backtesting.backtest(history, _COUNTRY), _COUNTRY)
+    predictions = backtesting.backtest(history, _COUNTRY, min_train=min_train, step=step, horizon=horizon)
+    return backtesting.scores(predictions, _COUNTRY)
 
 
 def best_models(
@@ -238,9 +288,13 @@ def best_models(
     last_day: date = HISTORY_END,
     campaign_start: date = CAMPAIGN_START,
     campaign_end: date = CAMPAIGN_END,
+    min_train: int = WEEK,
+    step: int = WEEK,
+    horizon: int = WEEK,
 ) -> DataFrame:
     """The winning model per country, window type and error metric, and whether it beats the naive forecast."""
-    winners = forecast_scores(spark, data_dir, first_day, last_day, campaign_start, campaign_end).where("is_best")
+    dates = first_day, last_day, campaign_start, campaign_end
+    winners = forecast_scores(spark, data_dir, *dates, min_train, step, horizon).where("is_best")
     return winners.drop("is_best").withColumn("beats_naive", F.col("metric_value") < F.col("naive_value"))
 
 
@@ -280,7 +334,7 @@ def likes_per_post_forecast(
     horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Forecast likes per post for the days after ``last_day``; no rows with less than a week of history."""
-    feed = FEED.read(spark, data_dir).where(between_days(first_day, last_day))
+    feed = FEED.read(spark, data_dir, between_days(first_day, last_day))
     days = engagement.likes_per_post(engagement.post_days(feed))
     history = days.select("event_date", F.col("likes_per_post").alias("value")).dropna()
     models = forecasting.fit(history, (), [LOGLINEAR]).where(F.col("days") >= _MIN_HISTORY_DAYS)

@@ -119,7 +119,8 @@ def test_models_forecasts_and_ranking_equal_fitting_by_hand(spark, each_data_dir
             sse, forecast = model_by_hand(number, PAST, *values[:, PAST], FLAG[PAST])
             assert_close(column(found[country, number], "prediction"), forecast(FUTURE))
             if number == 2:
-                assert_close(column(rescaled[country,], "prediction"), forecast(FUTURE, -math.inf))
+                assert_close(column(rescaled[country,], "prediction"), forecast(FUTURE))
+                assert min(column(rescaled[country,], "prediction_5")) >= 0
             row = ranking[country, number]
             assert_close([models[country, number]["sse"], row["sse"]], [sse, sse])
             assert_close(row["total_ss"], values[0, PAST].var() * HISTORY)
@@ -143,6 +144,42 @@ def test_each_fold_equals_a_fit_on_its_training_days_alone(spark, awkward_dir):
         assert_close(column(rows, "prediction"), forecast(test - train[0]))
 
 
+def test_a_backtest_takes_its_own_lengths(spark, awkward_dir):
+    folds = paths(forecasts.forecast_backtest(spark, awkward_dir, min_train=28, step=10, horizon=30), "fold")
+    spans = {fold: [day_number(rows[end]["forecast_date"]) for end in (0, -1)] for (fold,), rows in folds.items()}
+    assert spans == {1: [28, 57], 2: [38, 67]}
+
+
+def test_the_horizon_study_equals_refitting_every_fold_by_hand(spark, sample_dir):
+    (values,) = actuals(sample_dir).values()
+    key = "min_train", "horizon", "window_type", "model_number"
+    study = keyed(forecasts.forecast_horizon_study(spark, sample_dir), *key)
+    assert len(study) == 3 * 3 * 2 * 6
+    for (length, horizon, window, number), row in study.items():
+        ends, sums = range(length, HISTORY - horizon + 1, 7), np.zeros(3)
+        for end in ends:
+            train, test = np.arange(end - length if window == "rolling" else 0, end), np.arange(end, end + horizon)
+            _, forecast = model_by_hand(number, train - train[0], *values[:, train], FLAG[train])
+            sums += [abs(values[0, test] - guess).sum() for guess in (forecast(test - train[0]), values[0, end - 1], 0)]
+        assert row["folds"] == len(ends)
+        if ends:
+            assert_close([row["wmape"], row["naive_wmape"]], sums[:2] / sums[2])
+            best = min((study[length, horizon, window, n]["wmape"], n) for n in range(1, 7))
+            assert row["is_best"] == (number == best[1]) and 0 <= row["coverage"] <= 1
+            assert window == "rolling" or best[0] <= row["naive_wmape"] + 0.15
+        else:
+            assert [row[name] for name in ("wmape", "coverage", "beats_naive", "is_best")] == [None, None, False, False]
+
+
+def test_the_horizon_study_skips_days_that_a_log_lacks(spark, tmp_path):
+    feed = [action(1, f"2024-10-0{day}") for day in range(1, 7)]
+    data = add_files(tmp_path, feed=feed, messages=[message(1, f"2024-10-0{day}", 2) for day in (1, 2, 3, 5, 6)])
+    study = forecasts.forecast_horizon_study(spark, data, training_lengths=[3], horizons=[2], output=str(tmp_path))
+    assert {row.folds for row in study.collect()} == {1}
+    written = spark.read.parquet(str(tmp_path / "predictions")).collect()
+    assert {(row.train_end.day, row.forecast_date.day) for row in written} == {(3, 5), (3, 6)}
+
+
 def errors_by_hand(y, p, daily_change):
     def mean(values):
         return values.mean() if len(values) else None
