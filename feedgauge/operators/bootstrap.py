@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from feedgauge.functions.columns import total
+from feedgauge.functions.columns import each_row, total
 from feedgauge.operators.experiments import ARM
 from feedgauge.operators.resampling import poisson_sums
 from feedgauge.session import materialize
@@ -24,11 +24,14 @@ def _replicate_cells(cells: DataFrame, replicates: int, seed: int) -> DataFrame:
     return counts.withColumn("global_ctr", F.try_divide("weighted_likes", "weighted_views"))
 
 
-def _ctr_difference(likes: Column | str, views: Column | str) -> Column:
-    def global_ctr(side: str) -> Column:
-        return F.try_divide(total(likes, F.col(side)), total(views, F.col(side)))
+def _global_ctrs(likes: Column | str, views: Column | str) -> dict[str, Column]:
+    sides = {side: F.col(f"is_{side}") for side in ("control", "test")}
+    ctrs = {side: F.try_divide(total(likes, rows), total(views, rows)) for side, rows in sides.items()}
+    return ctrs | {"difference": ctrs["test"] - ctrs["control"]}
+
 
-    return global_ctr("is_test") - global_ctr("is_control")
+def _ctr_difference(likes: Column | str, views: Column | str) -> Column:
+    return _global_ctrs(likes, views)["difference"]
 
 
 def replicate_ctr(units: DataFrame, replicates: int, seed: int) -> DataFrame:
@@ -43,6 +46,25 @@ def differences(replicates: DataFrame) -> DataFrame:
     )
 
 
+def replicate_series(units: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Each replicate's ``value`` of the control's and the test's global CTR and of their difference.
+
+    Each ``series`` comes with its ``observed`` value. Experiments without views in both arms are left out.
+    """
+
+    def stacked(groups: GroupedData, likes: Column | str, views: Column | str, name: str) -> DataFrame:
+        ctrs = _global_ctrs(likes, views)
+        wide = groups.agg(*[value.alias(series) for series, value in ctrs.items()])
+        return wide.select("*", each_row({"series": series, name: F.col(series)} for series in ctrs))
+
+    cells, weight = materialize(_cells(units)), F.col("weight")
+    observed = stacked(cells.groupBy("experiment_id"), F.col("likes") * weight, F.col("views") * weight, "observed")
+    drawn = _replicate_cells(cells, replicates, seed).groupBy("experiment_id", "rep")
+    values = stacked(drawn, "weighted_likes", "weighted_views", "value")
+    comparable = observed.dropna(subset=["difference"]).select("experiment_id", "series", "observed")
+    return values.join(comparable, ["experiment_id", "series"]).select(*comparable.columns, "rep", "value")
+
+
 def difference_interval(units: DataFrame, replicates: int, seed: int, confidence: float = 0.95) -> DataFrame:
     """The observed CTR difference of each experiment with views in both arms, and its percentile interval."""
     cells = materialize(_cells(units))

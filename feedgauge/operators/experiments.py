@@ -16,6 +16,7 @@ from feedgauge.functions.columns import each_dimension, each_metric, each_row, t
 from feedgauge.functions.events import ctr, views_and_likes
 from feedgauge.functions.hashing import hash_bucket
 from feedgauge.operators import significance
+from feedgauge.operators.histograms import bin_edges, bin_number
 from feedgauge.operators.joins import Periods, broadcast_within
 from feedgauge.operators.ranking import cumulate, holds_percentile
 from feedgauge.session import materialize
@@ -41,9 +42,13 @@ class Experiments:
         row = dict(experiment_id=0, start_date=start, end_date=end, control_group=control_group, test_group=test_group)
         return cls(spark.range(1, numPartitions=1).select(each_row([row])))
 
+    def days(self) -> Column:
+        """A filter for the part of the feed that the experiments need."""
+        return self._arms.covers()
+
     def assign(self, feed: DataFrame) -> DataFrame:
         """Each feed row once for every experiment arm that it belongs to."""
-        return self._arms.match(feed.where(self._arms.covers()), on=["exp_group"])
+        return self._arms.match(feed.where(self.days()), on=["exp_group"])
 
     def units(self, feed: DataFrame) -> DataFrame:
         """Views, likes and CTR per unit."""
@@ -84,20 +89,13 @@ def group_summary(units: DataFrame) -> DataFrame:
     )
 
 
-def histogram(experiments: Experiments, rows: DataFrame, value: str, bins: int = 100) -> DataFrame:
+def shared_histogram(experiments: Experiments, rows: DataFrame, value: str, bins: int = 100) -> DataFrame:
     """Rows per group in equal bins of ``value`` that an experiment's groups share; empty bins are omitted."""
     values = materialize(rows.where(F.col(value).isNotNull()).groupBy(*GROUP, value).count())
     ranged = experiments.with_totals(values, F.min(value).alias("lowest"), F.max(value).alias("highest"))
-    lowest, span = F.col("lowest"), F.col("highest") - F.col("lowest")
-    bin_no = F.when(span > 0, F.least(F.floor((F.col(value) - lowest) / span * bins), F.lit(bins - 1))).otherwise(0)
-    cells = ranged.groupBy(*GROUP, "lowest", "highest", bin_no.cast("int").alias("bin_no")).agg(*totals("count"))
-    return cells.select(
-        *GROUP,
-        "bin_no",
-        (lowest + F.col("bin_no") * span / bins).alias("bin_low"),
-        (lowest + (F.col("bin_no") + 1) * span / bins).alias("bin_high"),
-        F.col("count").alias("users"),
-    )
+    scale = F.col("lowest"), F.col("highest"), F.lit(bins)
+    cells = ranged.groupBy(*GROUP, "lowest", "highest", bin_number(F.col(value), *scale)).agg(*totals("count"))
+    return cells.select(*GROUP, "bin_no", *bin_edges(*scale), F.col("count").alias("users"))
 
 
 def smooth_ctr(experiments: Experiments, units: DataFrame, strength: float = 5) -> DataFrame:

@@ -60,6 +60,16 @@ def holds_percentile(percentile: Column | int, weight: str) -> Column:
     return (below <= position) & (position < below + F.col(weight))
 
 
+def interpolated_quantile(share: float, value: str, weight: str) -> Column:
+    """The exact, linearly interpolated quantile, as an aggregate over one group's cumulated cells."""
+    position, below = (F.col("group_weight") - 1) * share, F.col("weight_below")
+    lower, upper = (
+        F.max(F.when((below <= rank) & (rank < below + F.col(weight)), F.col(value)))
+        for rank in (F.floor(position), F.ceil(position))
+    )
+    return lower + (upper - lower) * F.max(position % 1)
+
+
 def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, percentiles: Sequence[int]) -> DataFrame:
     """Per group and percentile, the number of non-null values (``users``) and the element at that rank."""
     cells = rows.where(F.col(value).isNotNull()).groupBy(*by, value).count()

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import each_row
-from feedgauge.operators import bootstrap, experiments, ranking, significance
+from feedgauge.operators import bootstrap, diagnostics, experiments, ranking, significance
 from feedgauge.operators.experiments import GROUP, Experiments, observations
+from feedgauge.operators.histograms import histogram
 from feedgauge.operators.significance import ALPHA
 from feedgauge.plans.defaults import AB_END, AB_START, CONTROL_GROUP, SEED, TEST_GROUP
 from feedgauge.session import materialize, output_folder, run_together
@@ -34,11 +35,12 @@ _REPORT_TESTS = [
 
 def _all_units(spark: SparkSession, data_dir: str) -> tuple[Experiments, DataFrame]:
     catalog = Experiments(EXPERIMENTS.read(spark, data_dir))
-    return catalog, catalog.units(FEED.read(spark, data_dir))
+    return catalog, catalog.units(FEED.read(spark, data_dir, catalog.days()))
 
 
 def _assigned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Experiments(EXPERIMENTS.read(spark, data_dir)).assign(FEED.read(spark, data_dir))
+    catalog = Experiments(EXPERIMENTS.read(spark, data_dir))
+    return catalog.assign(FEED.read(spark, data_dir, catalog.days()))
 
 
 def ab_test_report(
@@ -59,7 +61,7 @@ def ab_test_report(
     """
     output = output_folder(spark, output, "ab-test")
     experiment = Experiments.single(spark, first_day, last_day, control_group, test_group)
-    units = materialize(experiment.units(FEED.read(spark, data_dir)))
+    units = materialize(experiment.units(FEED.read(spark, data_dir, experiment.days())))
 
     def test() -> DataFrame:
         users, buckets = run_together(
@@ -81,7 +83,7 @@ def ab_test_report(
         test,
         resample,
         lambda: store(experiments.group_summary(units), output, "groups"),
-        lambda: store(experiments.histogram(experiment, units, "ctr"), output, "histogram"),
+        lambda: store(experiments.shared_histogram(experiment, units, "ctr"), output, "histogram"),
     )
     return tests
 
@@ -101,7 +103,7 @@ def experiment_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ctr_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """The histogram of user CTR per group, in equal bins shared by both groups of an experiment."""
     catalog, units = _all_units(spark, data_dir)
-    return experiments.histogram(catalog, units, "ctr", bins)
+    return experiments.shared_histogram(catalog, units, "ctr", bins)
 
 
 def ctr_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
@@ -127,7 +129,7 @@ def smoothed_ctr_histogram(spark: SparkSession, data_dir: str, strength: float =
     """The histogram of smoothed user CTR per group, without the spikes that users with few views cause."""
     catalog, units = _all_units(spark, data_dir)
     smoothed = experiments.smooth_ctr(catalog, materialize(units), strength)
-    return experiments.histogram(catalog, smoothed, "smoothed_own", bins)
+    return experiments.shared_histogram(catalog, smoothed, "smoothed_own", bins)
 
 
 def bucket_metrics(spark: SparkSession, data_dir: str, buckets: int = 50) -> DataFrame:
@@ -194,3 +196,53 @@ def experiment_segment_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's CTR test day by day, as its data accumulate."""
     return experiments.daily_monitor(_assigned_rows(spark, data_dir))
+
+
+def experiment_distributions(spark: SparkSession, data_dir: str, buckets: int = 50, bucket_bins: int = 10) -> DataFrame:
+    """Histograms of each group's user CTR, bucket CTR and bucket 90th-percentile CTR, to choose a test by.
+
+    Bucket CTR has ``bucket_bins`` bins. The other two get as many as their sample calls for.
+    """
+    units = materialize(_all_units(spark, data_dir)[1])
+    per_bucket = observations(experiments.bucket_metrics(units, buckets), ["bucket_ctr", "ctr9"])
+    bins = F.when(F.col("metric") == "bucket_ctr", bucket_bins)
+    return histogram(observations(units, ["ctr"]).union(per_bucket), [*GROUP, "metric"], "value", bins)
+
+
+def bootstrap_distributions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    replicates: int = bootstrap.REPLICATES,
+    seed: int = SEED,
+    bins: int = 30,
+) -> DataFrame:
+    """Histograms of both groups' bootstrapped global CTR and of their difference, beside the observed values.
+
+    The groups have ``bins`` bins and the difference as many as it calls for. Writes the table ``replicates``.
+    """
+    _, units = _all_units(spark, data_dir)
+    output = output_folder(spark, output, "bootstrap")
+    values = store(bootstrap.replicate_series(units, replicates, seed), output, "replicates")
+    series = ["experiment_id", "series"]
+    binned = histogram(values, [*series, "observed"], "value", F.when(F.col("series") != "difference", bins))
+    valid = F.sum("frequency").over(Window.partitionBy(*series)).alias("valid_reps")
+    return binned.select(*series, "bin_no", "bin_low", "bin_high", "frequency", valid, "observed")
+
+
+def experiment_validity_check(spark: SparkSession, data_dir: str, alpha: float = ALPHA) -> DataFrame:
+    """Whether each experiment had even groups, equal CTR in the week before, and its groups to itself.
+
+    ``split_p`` tests the group sizes against an even split, and ``aa_p`` is Welch's test of user CTR on the seven
+    days before the start. ``clashes`` counts the other experiments that use one of its groups on one of its dates.
+    """
+    return diagnostics.validity(EXPERIMENTS.read(spark, data_dir), FEED.read(spark, data_dir), alpha)
+
+
+def recommender_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a group's recommender tires users: repeated posts, a narrow top, and users lost afterwards.
+
+    Views without a post are skipped and repeated rows count once. ``top_share`` is that of the most viewed
+    hundredth of posts. ``gone_users`` had no feed row in the week after, and is null until that week is over.
+    """
+    return diagnostics.fatigue(EXPERIMENTS.read(spark, data_dir), FEED.read(spark, data_dir))

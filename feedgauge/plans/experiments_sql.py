@@ -214,3 +214,70 @@ observations AS (
     WHERE event_date <= through_date GROUP BY ALL
 ) {_welch("experiment_id, through_date")}
 """
+
+EXPERIMENT_DISTRIBUTIONS = f"""{_UNITS}, {_BUCKETS},
+samples AS (
+    SELECT experiment_id, exp_group, metric, value
+    FROM ({_stacked("units", {"ctr": "ctr"})} UNION ALL {_stacked("buckets", _BUCKET_VALUES)}) WHERE value IS NOT NULL
+), ranges AS (
+    SELECT experiment_id, exp_group, metric, list(value) AS sample, min(value) AS lo, max(value) AS hi, count(*) AS n,
+           quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr,
+           least(2 * sqrt(n), (hi - lo) * n ^ (1 / 3) / nullif(2 * iqr, 0)) AS by_spread,
+           CASE WHEN hi = lo THEN 1 WHEN metric = 'bucket_ctr' THEN 10
+                ELSE ceil(greatest(log2(n) + 1, by_spread) - 1e-9) END::INT AS bins
+    FROM samples GROUP BY experiment_id, exp_group, metric
+)
+SELECT experiment_id, exp_group, metric, bin_no, bins, lo + bin_no * (hi - lo) / bins AS bin_low,
+       lo + (bin_no + 1) * (hi - lo) / bins AS bin_high,
+       len([v FOR v IN sample IF least(floor((v - lo) / nullif(hi - lo, 0) * bins), bins - 1) = bin_no]) AS frequency
+FROM (SELECT *, unnest(range(bins))::INT AS bin_no FROM ranges)
+"""
+
+EXPERIMENT_VALIDITY_CHECK = f"""{_UNITS},
+observations AS (
+    SELECT experiment_id, exp_group = control_group AS is_control, exp_group = test_group AS is_test, {CTR} AS value
+    FROM feed JOIN experiments
+      ON exp_group IN (control_group, test_group) AND event_date BETWEEN start_date - 7 AND start_date - 1
+    GROUP BY experiment_id, is_control, is_test, user_id
+), sizes AS (
+    SELECT experiment_id, count(*) FILTER (is_control) AS n_control, count(*) FILTER (is_test) AS n_test,
+           abs(n_control - n_test) / nullif(sqrt(n_control + n_test), 0) AS z
+    FROM experiments LEFT JOIN units USING (experiment_id) GROUP BY experiment_id
+)
+SELECT experiment_id, s.n_control, s.n_test, {_two_tails(_NORMAL, "z")} AS split_p, mean_control AS aa_control,
+       mean_test AS aa_test, p_value AS aa_p,
+       (
+           SELECT count(*) FROM experiments o
+           WHERE o.experiment_id <> e.experiment_id
+             AND greatest(o.start_date, e.start_date) <= least(o.end_date, e.end_date)
+             AND list_has_any([o.control_group, o.test_group], [e.control_group, e.test_group])
+       ) AS clashes,
+       coalesce(split_p >= 0.05 AND aa_p >= 0.05, false) AS is_balanced
+FROM experiments e JOIN sizes s USING (experiment_id) LEFT JOIN ({_welch("experiment_id")}) USING (experiment_id)
+"""
+
+RECOMMENDER_DIAGNOSIS = f"""{_UNITS},
+post_views AS (
+    SELECT experiment_id, exp_group, count(DISTINCT (user_id, time)) AS n, count(DISTINCT user_id) AS pairs,
+           row_number() OVER (own ORDER BY n DESC) <= ceil(count(*) OVER own / 100) AS is_top
+    FROM assigned WHERE action = 'view' AND post_id IS NOT NULL GROUP BY experiment_id, exp_group, post_id
+    WINDOW own AS (PARTITION BY experiment_id, exp_group)
+), exposure AS (
+    SELECT experiment_id, exp_group, sum(n)::BIGINT AS views, count(*) AS posts,
+           1 - sum(pairs) / sum(n) AS repeat_share, sum(n) FILTER (is_top) / sum(n) AS top_share
+    FROM post_views GROUP BY ALL
+), audiences AS (
+    SELECT experiment_id, exp_group, count(*) AS users,
+           CASE WHEN max(end_date) + 7 < (SELECT max(event_date) FROM feed)
+                THEN count(*) FILTER (gone) END AS gone_users
+    FROM (
+        SELECT *, NOT EXISTS (
+            FROM feed f WHERE f.user_id = u.user_id AND f.event_date BETWEEN end_date + 1 AND end_date + 7
+        ) AS gone
+        FROM units u JOIN experiments USING (experiment_id)
+    ) GROUP BY experiment_id, exp_group
+)
+SELECT experiment_id, exp_group, users, coalesce(views, 0) AS views, coalesce(posts, 0) AS posts, repeat_share,
+       top_share, gone_users
+FROM audiences LEFT JOIN exposure USING (experiment_id, exp_group)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions import messages
 from feedgauge.functions.columns import each_metric
 from feedgauge.functions.dates import between_days, trailing_days
-from feedgauge.operators import audience, engagement
+from feedgauge.operators import audience, engagement, funnels
 from feedgauge.operators.events import app_events, tally
 from feedgauge.plans.defaults import RUN_DATE
 from feedgauge.session import materialize, output_folder, run_together
@@ -24,7 +24,7 @@ REPORT_DAYS = 7
 
 def feed_kpis(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days: int = REPORT_DAYS) -> DataFrame:
     """DAU, views, likes and CTR in percent for the days before ``run_date``."""
-    return engagement.feed_kpis(FEED.read(spark, data_dir).where(trailing_days(run_date, days)))
+    return engagement.feed_kpis(FEED.read(spark, data_dir, trailing_days(run_date, days)))
 
 
 def _with_digest(days: DataFrame) -> DataFrame:
@@ -134,6 +134,14 @@ def funnel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.funnel(app_events(*read_logs(spark, data_dir)), ["os", "source"])
 
 
+def ordered_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a day's users view, then like, then send a message, per platform and source of the first view.
+
+    Each step is the user's earliest one at or after the step before. The seconds are medians of that wait.
+    """
+    return funnels.ordered_funnel(*read_logs(spark, data_dir), ["os", "source"])
+
+
 def likes_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily engagement as likes per post seen."""
     return engagement.likes_per_post(engagement.post_days(FEED.read(spark, data_dir)))

@@ -90,3 +90,24 @@ SELECT event_date, {LIKES} AS likes, count(DISTINCT post_id) FILTER (action = 'v
        likes / nullif(posts_seen, 0) AS likes_per_post
 FROM feed GROUP BY event_date
 """
+
+ORDERED_USER_FUNNEL = f"""{WITH_LOGS},
+viewed AS (
+    SELECT DISTINCT ON (event_date, user_id) event_date, user_id, os, source, time AS viewed_at
+    FROM feed WHERE action = 'view' ORDER BY time, os NULLS FIRST, source NULLS FIRST
+), liked AS (
+    SELECT *, (
+        SELECT min(time) FROM feed f
+        WHERE f.event_date = v.event_date AND f.user_id = v.user_id AND action = 'like' AND time >= viewed_at
+    ) AS liked_at FROM viewed v
+), sent AS (
+    SELECT *, (
+        SELECT min(time) FROM msg m
+        WHERE m.event_date = l.event_date AND m.user_id = l.user_id AND receiver_id IS NOT NULL AND time >= liked_at
+    ) AS sent_at FROM liked l
+)
+SELECT event_date, os, source, count(*) AS viewers, count(liked_at) AS likers, count(sent_at) AS senders,
+       median((epoch_us(liked_at) - epoch_us(viewed_at)) / 1e6) AS seconds_to_like,
+       median((epoch_us(sent_at) - epoch_us(liked_at)) / 1e6) AS seconds_to_message
+FROM sent GROUP BY ALL
+"""
