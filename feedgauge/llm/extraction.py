@@ -22,7 +22,7 @@ from feedgauge.llm import lstm
 from feedgauge.llm.batches import offsets_of, split_words, text_function
 from feedgauge.llm.html_blocks import Block, Path, leaf_blocks
 from feedgauge.llm.page_lessons import Layouts, filler, self_labelled
-from feedgauge.llm.tables import bounded_sample, lookup
+from feedgauge.llm.tables import bounded_sample
 
 _ZONES = ("plain", "content", "lead", "furniture")
 _PATH_SLOTS, _WORD_SLOTS = 96, 64
@@ -68,9 +68,8 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
 
 def train_labeller(pages: DataFrame, schooling: Schooling = Schooling()) -> lstm.Weights:
     """Train on the ``html`` of a sample of ``pages``. If none of them marks an article, layouts alone teach."""
-    eligible = pages.where(F.length("html") <= schooling.max_page_chars).select(F.md5("html").alias("digest"), "html")
-    chosen = lookup(bounded_sample(eligible.select("digest").distinct(), schooling.max_pages, "digest"))
-    sample = sorted(eligible.join(chosen, "digest").distinct().collect())
+    eligible = pages.select(F.when(F.length("html") <= schooling.max_page_chars, F.col("html")).alias("html"))
+    sample = sorted(bounded_sample(eligible, schooling.max_pages).dropna().collect())
 
     random = Random(schooling.seed)
     marked = [self_labelled(leaf_blocks(row.html)) for row in sample]

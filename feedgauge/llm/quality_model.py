@@ -66,7 +66,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A word counts 1 if it occurs at all, so that one insult weighs the same in a long text as in a short one.
     """
     words = split_words(texts)
-    slots = hash_strings(pc.utf8_lower(pc.utf8_trim(words.vocabulary, string.punctuation))) >> np.uint64(64 - _HASH_BITS)
+    bare = pc.utf8_lower(pc.utf8_trim(words.vocabulary, string.punctuation))
+    slots = hash_strings(bare) >> np.uint64(64 - _HASH_BITS)
     cells = np.sort(words.owners << _HASH_BITS | slots.astype(np.int64)[words.codes])
     cells = cells[np.diff(cells, prepend=-1) > 0]
     stutters = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(words.owners, prepend=-1) == 0)
@@ -169,7 +170,8 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, training: Training =
     ignored, and repeated rows count once. Without any rating the model has no grades.
     """
     rated = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
-    chosen = lookup(bounded_sample(rated.join(docs.select("doc_id"), "doc_id", "left_semi"), training.max_rows, "doc_id"))
+    present = materialize(rated.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    chosen = lookup(bounded_sample(present, training.max_rows))
     texts = docs.select("doc_id", "text").dropna().join(chosen, "doc_id")
     sample = materialize(spread(texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text")), "doc_id"))
     selected = _telling_features(sample, training)

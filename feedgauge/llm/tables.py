@@ -23,14 +23,18 @@ def text_key(text: Column | str = "text") -> Column:
     return F.xxhash64(text).alias("text_key")
 
 
+def measured(stored: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Broadcast ``stored`` rows if they are few. A row of variable width counts as ``weight`` rows."""
+    return broadcast_within(stored, stored.select(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0)
+
+
 def lookup(rows: DataFrame, weight: Column | None = None) -> DataFrame:
     """Store and measure ``rows`` that a larger table is about to join.
 
-    Few rows are broadcast; a row of variable width counts as ``weight`` rows. Many are shuffled anew, even if
-    they were just grouped by the join key, since only then can adaptive execution split a hot key's partition.
+    Few rows are broadcast. Many are shuffled anew, even if they were just grouped by the join key, since only
+    then can adaptive execution split a hot key's partition.
     """
-    stored = materialize(rows)
-    return broadcast_within(stored, stored.select(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0)
+    return measured(materialize(rows), weight)
 
 
 def join_documents(docs: DataFrame, findings: DataFrame, how: str, keyed: bool = False) -> DataFrame:
@@ -43,6 +47,11 @@ def join_documents(docs: DataFrame, findings: DataFrame, how: str, keyed: bool =
     return docs.alias("doc").join(findings.alias("found"), same, how)
 
 
-def bounded_sample(rows: DataFrame, size: int, *keys: Column | str) -> DataFrame:
-    """The ``size`` rows whose ``keys`` have the smallest hashes, which is the same sample in any partitioning."""
-    return rows.orderBy(F.xxhash64(*keys), *keys).limit(size)
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, those with the smallest hashes: the same sample in any partitioning.
+
+    A threshold on the hash comes first, or each of any number of tasks would send on ``size`` rows.
+    """
+    rank = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    likely = rows.where(rank <= (2 * size + 100) / max(rows.count(), 1))
+    return likely.distinct().orderBy(rank, *rows.columns).limit(size)
