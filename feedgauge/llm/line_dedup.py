@@ -61,9 +61,10 @@ def _widespread(lines: DataFrame, rule: Spread) -> DataFrame:
     certain = F.col("sites") > rule.min_sites + rule.margin
     counted = (
         lines.join(lookup(suspects.where(~certain).select("line_hash")), "line_hash")
-        .groupBy("line_hash", "site")
+        # Grouping by the join key itself would keep adaptive execution from splitting a hot line's partition.
+        .groupBy(F.struct("line_hash", "site").alias("sighting"))
         .agg(F.min("doc_id").alias("first_doc"))
-        .groupBy("line_hash")
+        .groupBy("sighting.line_hash")
         .agg(F.count("*").alias("sites"), F.min("first_doc").alias("first_doc"))
         .where(F.col("sites") >= rule.min_sites)
     )
