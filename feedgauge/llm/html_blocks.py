@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 # Elements by their part in HTML: without content, never shown as text, and flowing within a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
     "small source span strike strong sub sup time tt u var wbr".split()

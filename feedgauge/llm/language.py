@@ -84,7 +84,8 @@ def _language_sums(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             trigrams, weights = _trigram_weights(batch["text"][rows])
             labels = batch["lang"][rows].dictionary_encode()
             members = np.eye(len(labels.dictionary), dtype=np.float32)[labels.indices.to_numpy()].T
-            for language, vector in zip(labels.dictionary.to_pylist(), _bundle(trigrams, members @ weights, dimensions)):
+            bundles = _bundle(trigrams, members @ weights, dimensions)
+            for language, vector in zip(labels.dictionary.to_pylist(), bundles):
                 sums[language] = sums.get(language, 0) + vector.astype(np.int64)
         if len(sums) > MAX_LANGUAGES:
             raise ValueError(f"more than {MAX_LANGUAGES} languages")

@@ -135,8 +135,8 @@ def _home_cells(collisions: DataFrame, rule: Similarity) -> DataFrame:
 def _open_buckets(collisions: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled members of buckets that may hide a link, with the bucket's ``smallest`` set size."""
     members = collisions.join(labels, "node")
-    varies = [F.min(name) != F.max(name) for name in ("cell", "label")]
-    buckets = members.groupBy("bucket").agg((varies[0] & varies[1]).alias("open"), F.min("n_shingles").alias("smallest"))
+    is_open = (F.min("cell") != F.max("cell")) & (F.min("label") != F.max("label"))
+    buckets = members.groupBy("bucket").agg(is_open.alias("open"), F.min("n_shingles").alias("smallest"))
     unsettled = lookup(buckets.where("open").drop("open"))
     return materialize(members.join(unsettled, "bucket").select("bucket", "node", "label", "n_shingles", "smallest"))
 
@@ -185,7 +185,7 @@ def _tiles(members: DataFrame, rule: Similarity) -> DataFrame:
         .withColumn("block", F.when(is_main, strays + _block("mains")).otherwise(_block(strays)))
         .withColumn("partner", F.explode(partners))
         .where(F.col("partner") != block)
-        .select("node", "leader", F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner")).alias("cell"))
+        .select("node", "leader", F.xxhash64("bucket", F.sort_array(F.array(block, "partner"))).alias("cell"))
     )
 
 
@@ -208,7 +208,8 @@ def _links(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
 def _components(docs: DataFrame, rule: Similarity) -> DataFrame:
     """Per input row: its document key, ``n_shingles``, ``component_id``, and the ``root`` node of its component."""
     sketch = text_function(partial(_sketch, rule), "n_shingles long, set_key binary, buckets array<long>")
-    sketches = materialize(docs.select("doc_id", text_key(), sketch("text").alias("sketch")).select(*DOC_KEY, "sketch.*"))
+    sketched = docs.select("doc_id", text_key(), sketch("text").alias("sketch"))
+    sketches = materialize(sketched.select(*DOC_KEY, "sketch.*"))
     nodes = _distinct_sets(sketches)
     roots = connected_components(_links(docs, nodes, rule))
     roots = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())

@@ -19,7 +19,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name in NAMES[:-1]]
     assert all(stage.schema == DOCUMENTS.schema for stage in stages)
     kept = [{row.doc_id: row for row in stage.collect()} for stage in stages]
-    assert [set(before) - set(after) for before, after in zip([texts, *kept], kept)] == [{10, 11, 12}, set(), {14, 15}, {16}]
+    dropped = [set(before) - set(after) for before, after in zip([texts, *kept], kept)]
+    assert dropped == [{10, 11, 12}, set(), {14, 15}, {16}]
     assert [doc_id for doc_id, row in kept[-1].items() if "cookies" in row.text] == [0]
     assert all(row.n_chars == len(row.text) for row in kept[-1].values())
     assert {row.doc_id: row.round_trip for row in encoded} == dict.fromkeys(kept[-1], True)
