@@ -4,12 +4,13 @@ import os
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from feedgauge.llm import queries
+from feedgauge.llm import queries, queries_sql
 from tests.llm import plain
-from tests.llm.corpus import table_rows, tuples
+from tests.llm.corpus import TABLES, table_rows, tuples
 
 CORPORA = ["sample_dir", "odd_corpus", "empty_corpus"]
 JOBS = [
@@ -57,6 +58,22 @@ def test_job_equals_brute_force(result, docs, job, brute_force, width):
     assert tuples(result(job), width) == tuples(brute_force(docs))
 
 
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.boilerplate_removal, queries_sql.BOILERPLATE_REMOVAL),
+        (queries.near_duplicates, queries_sql.NEAR_DUPLICATES),
+    ],
+    ids=["overlap", "boilerplate", "near duplicates"],
+)
+def test_job_matches_its_restatement(result, data, job, sql):
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for table in TABLES:
+            connection.read_parquet(table.location(data)).create_view(table.name)
+        assert tuples(result(job)) == tuples(connection.sql(sql).fetchall())
+
+
 def test_overlaps_equal_brute_force(result, docs, data):
     items = table_rows(data, "benchmark", "item_id", "text")
     assert tuples(result(queries.benchmark_overlap)) == tuples(plain.overlaps(docs, items))
