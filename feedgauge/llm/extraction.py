@@ -1,15 +1,18 @@
 """Main-text extraction: a bidirectional LSTM reads a page's leaf blocks in order and labels each one.
 
-A block is a vector of its hashed tag path, its hashed words, and its length and share of links. The labeller
-is trained on a bounded sample of pages. Every page is then labelled where it is read, so nothing is shuffled.
+A block is a vector of its hashed tag path and how that differs from its neighbours' paths, its hashed words, and
+its length and share of links. The labeller is trained on a bounded sample of pages. Every page is then labelled
+where it is read, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 from random import Random
 
 import numpy as np
@@ -25,7 +28,7 @@ from feedgauge.llm.page_lessons import Layouts, filler, self_labelled
 from feedgauge.llm.tables import bounded_sample
 
 _ZONES = ("plain", "content", "lead", "furniture")
-_PATH_SLOTS, _WORD_SLOTS = 96, 64
+_PATH_SLOTS, _WORD_SLOTS, _ROUTE_STEPS = 96, 64, 4
 _BLOCKS_AT_ONCE = 8192
 _LESSON_BLOCKS = 40
 
@@ -36,61 +39,83 @@ class Schooling:
 
     max_pages: int = 200
     max_page_chars: int = 200_000
-    layouts: int = 2000
+    layouts: int = 3000
     hidden: int = 16
-    updates: int = 300
+    updates: int = 400
     seed: int = 0
 
 
-def _path_vector(path: Path) -> np.ndarray:
+def _path_vector(steps: tuple[tuple[str, ...], ...], zone: str) -> np.ndarray:
     vector = np.zeros(len(_ZONES) + _PATH_SLOTS, np.float32)
-    vector[_ZONES.index(path.zone)] = 2
-    innermost = [f"<{step[0]}>" for step in path.steps[-1:]]
-    for name in (*innermost, *(name for step in path.steps for name in step)):
-        vector[len(_ZONES) + zlib.crc32(name.encode()) % _PATH_SLOTS] = 0.3
+    vector[_ZONES.index(zone)] = 3
+    innermost = [f"<{step[0]}>" for step in steps[-1:]]
+    for name in chain(innermost, *steps):
+        vector[len(_ZONES) + zlib.crc32(name.encode()) % _PATH_SLOTS] = 0.5
     return vector
 
 
-def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
-    """A row of features per block."""
-    paths = {path: _path_vector(path) for path in {block.path for block in blocks}}
+def _nesting(page: Sequence[Block]) -> np.ndarray:
+    """Per block: the routes from the last block and to the next, and the page's share of text beside it."""
+    routes = [before.path.route_to(after.path) for before, after in pairwise(page)]
+    marks = np.zeros((len(page) + 1, 2 * _ROUTE_STEPS))
+    marks[1:-1] = (np.reshape(routes, (-1, 2, 1)) >= np.arange(_ROUTE_STEPS)).reshape(-1, 2 * _ROUTE_STEPS)
+    siblings: Counter[Path | None] = Counter()
+    for block in page:
+        siblings[block.path.parent] += len(block.text) * (1 - block.linked) * (block.path.zone != "furniture")
+    shares = np.array([siblings[block.path.parent] for block in page]) / max(siblings.total(), 1)
+    return np.column_stack([marks[:-1], marks[1:], 2 * shares])
+
+
+def block_vectors(pages: Sequence[Sequence[Block]]) -> Iterator[np.ndarray]:
+    """A row of features for each block of all pages, a bounded number of rows at a time."""
+    blocks, nesting = list(chain(*pages)), np.concatenate([_nesting(page) for page in pages])
+    for first in range(0, len(blocks), _BLOCKS_AT_ONCE):
+        some = slice(first, first + _BLOCKS_AT_ONCE)
+        yield np.hstack([_own_features(blocks[some]), nesting[some]]).astype(np.float32)
+
+
+def _own_features(blocks: Sequence[Block]) -> np.ndarray:
+    places = [(block.path.steps, block.path.zone) for block in blocks]
+    paths = {place: _path_vector(*place) for place in set(places)}
     words = split_words(pc.utf8_lower(pa.array([block.text for block in blocks], pa.large_string())))
     cells = words.owners * _WORD_SLOTS + (words.hashes() % np.uint64(_WORD_SLOTS)).astype(np.int64)
     counts = np.bincount(cells, minlength=len(blocks) * _WORD_SLOTS).reshape(len(blocks), _WORD_SLOTS)
     columns = (
-        [paths[block.path] for block in blocks],
+        [paths[place] for place in places],
         counts / (words.counts[:, None] + 4),
         np.tanh(np.log1p(words.counts) / 3),
         [(2 * block.linked, block.text[-1] in ".!?", 1) for block in blocks],
     )
-    return np.column_stack(columns).astype(np.float32)
+    return np.column_stack(columns)
 
 
 def train_labeller(pages: DataFrame, schooling: Schooling = Schooling()) -> lstm.Weights:
     """Train on the ``html`` of a sample of ``pages``. If none of them marks an article, layouts alone teach."""
     eligible = pages.select(F.when(F.length("html") <= schooling.max_page_chars, F.col("html")).alias("html"))
-    sample = sorted(bounded_sample(eligible, schooling.max_pages).dropna().collect())
+    sample = bounded_sample(eligible, schooling.max_pages).dropna().collect()
+    return learn_from(sorted(row.html for row in sample), schooling)
+
 
+def learn_from(htmls: Sequence[str], schooling: Schooling) -> lstm.Weights:
+    """Train on some pages, and on random layouts of their text."""
     random = Random(schooling.seed)
-    marked = [self_labelled(leaf_blocks(row.html)) for row in sample]
+    marked = [self_labelled(leaf_blocks(html)) for html in htmls]
     layouts = Layouts([block.text for page in marked for block, wanted in page if wanted] or filler(random), random)
     # The middle of a long page teaches nothing new, and would make every update as slow as the longest page.
     half = _LESSON_BLOCKS // 2
     lessons = [page[:half] + page[half:][-half:] for page in marked if page]
     lessons += [layouts.page() for _ in range(schooling.layouts)]
 
-    blocks, wanted = zip(*(pair for lesson in lessons for pair in lesson))
-    cuts = offsets_of([len(lesson) for lesson in lessons])[1:-1]
-    examples = list(zip(np.split(block_vectors(blocks), cuts), np.split(np.array(wanted, np.float32), cuts)))
+    blocks, wanted = zip(*(zip(*lesson) for lesson in lessons))
+    features = np.split(np.vstack(list(block_vectors(blocks))), offsets_of(list(map(len, blocks)))[1:-1])
+    examples = [(rows, np.array(targets, np.float32)) for rows, targets in zip(features, wanted)]
     return lstm.train(examples, schooling.hidden, schooling.updates, schooling.seed)
 
 
 def _extract(weights: lstm.Weights, htmls: pa.Array) -> dict[str, object]:
     pages = [leaf_blocks(html) for html in htmls.to_pylist()]
-    blocks, lengths = [block for page in pages for block in page], np.array([len(page) for page in pages])
-    firsts = range(0, len(blocks), _BLOCKS_AT_ONCE)
-    inputs = [lstm.project(weights, block_vectors(blocks[first : first + _BLOCKS_AT_ONCE])) for first in firsts]
-    verdicts = iter(lstm.logits(weights, np.concatenate(inputs), lengths) > 0 if blocks else ())
+    lengths, inputs = np.array(list(map(len, pages))), [lstm.project(weights, rows) for rows in block_vectors(pages)]
+    verdicts = iter(lstm.logits(weights, np.concatenate(inputs), lengths) > 0 if inputs else ())
     kept = [[block.text for block in page if next(verdicts)] for page in pages]
     return {"text": [" ".join(texts) for texts in kept], "n_blocks": lengths, "n_kept": [len(texts) for texts in kept]}
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import chain
 from typing import NamedTuple
 
 # Elements by their part in HTML: without content, never shown as text, and flowing within a line.
@@ -38,11 +40,14 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names that describe a layout or a topic, such as has-sidebar or tag-social, and not the element itself.
 _QUALIFIER = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to convert such numbers, and browsers show them as a replacement character.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{600,}")
 PATH_DEPTH = 8
 
 
-class Path(NamedTuple):
-    """Where a block stands: the ``steps`` to it from its nearest ancestors, and the ``zone`` that all of them make.
+@dataclass(eq=False, slots=True)
+class Path:
+    """An element's place: the ``steps`` to it from its nearest ancestors, and the ``zone`` that all of them make.
 
     A step has an element's tag and the words of its names. The zone is "content", "furniture", "lead" for the
     header of an article, or "plain" where the markup says nothing.
@@ -50,13 +55,24 @@ class Path(NamedTuple):
 
     steps: tuple[tuple[str, ...], ...] = ()
     zone: str = "plain"
+    parent: Path | None = field(default=None, repr=False)
+    depth: int = 0
+
+    def route_to(self, other: Path) -> tuple[int, int]:
+        """How many elements are left, and then entered, on the way to another element of the same page."""
+        here, there = self, other
+        while here is not there:
+            here, there = (here.parent, there) if here.depth > there.depth else (here, there.parent)
+        return self.depth - here.depth, other.depth - here.depth
 
     def child(self, tag: str, names: str = "") -> Path:
         """The path into a child element, whose class, id and role are ``names``."""
         own = (name for name in names.split() if tag not in ("html", "body") and not _QUALIFIER.search(name))
         step = (tag, *sorted({word.lower() for name in own for word in _NAME_WORD.findall(name)}))
         cues, zone = _FURNITURE.intersection(step), self.zone
-        if tag == "main" or (tag in HEADINGS and zone == "lead"):
+        # Some sites wrap the whole page in a form.
+        wrapped = tag == "article" and not cues and _FURNITURE.intersection(chain(*self.steps)) == {"form"}
+        if tag == "main" or wrapped or (tag in HEADINGS and zone == "lead"):
             zone = "content"
         elif cues == {"header"} and zone in ("content", "lead"):
             zone = "content" if tag in HEADINGS else "lead"
@@ -64,7 +80,7 @@ class Path(NamedTuple):
             zone = "furniture"
         elif zone == "plain" and not _CONTENT.isdisjoint(step):
             zone = "content"
-        return Path((*self.steps[1 - PATH_DEPTH :], step), zone)
+        return Path((*self.steps[1 - PATH_DEPTH :], step), zone, self, self.depth + 1)
 
 
 class Block(NamedTuple):
@@ -148,7 +164,7 @@ def leaf_blocks(html: str) -> list[Block]:
     Unclosed and stray tags are tolerated. A tag or comment that the page breaks off in is dropped.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("&#0", html))
     if not re.match(r"<[!/?A-Za-z]", reader.rawdata):
         reader.close()
     reader.end_block()

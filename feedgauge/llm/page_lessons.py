@@ -2,12 +2,12 @@
 
 Pages that mark their article with semantic markup label themselves. Their text is then laid out again in other
 markup, with the telling tags and names often left out, so that the labeller also learns to read a page from the
-order, length and links of its blocks.
+order, nesting, length and links of its blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from random import Random
 
 from feedgauge.llm.html_blocks import CONTENT_TAGS, CONTENT_WORDS, FURNITURE_TAGS, FURNITURE_WORDS, Block, Path
@@ -16,7 +16,6 @@ Lesson = list[tuple[Block, bool]]
 
 _ARTICLE_PARTS = ("h2", "h3", "ul li", "ol li", "blockquote", "blockquote p", "pre", "div", "section p", "table tr td")
 _WIDGETS = ("ad", "advert", "comments", "newsletter", "promo", "related", "share")
-_BODY = Path().child("html").child("body")
 
 
 def self_labelled(blocks: Sequence[Block]) -> Lesson:
@@ -55,54 +54,71 @@ class Layouts:
     def _links(self, box: Path) -> list[Block]:
         if self._chance(0.3):
             return [Block(box, self._prose(12), self._random.uniform(0.7, 1))]
-        item, words = self._down(box, self._random.choice(("ul li", "ul li", "div", "p"))), self._random.choice((2, 8))
-        return [Block(item, self._prose(words), 1.0) for _ in range(self._random.randint(2, 6))]
-
-    def _furniture(self, parent: Path, marked: bool, words: Sequence[str] = FURNITURE_WORDS) -> Lesson:
-        """A menu, notice or thread. Without markup only links can be told from the article."""
-        if not marked:
-            return [(block, False) for block in self._links(self._down(parent, "div"))]
+        heading = [Block(box.child("h3"), self._prose(3))] if self._chance(0.2) else []
+        outer, item = self._random.choice((("ul", "li"), ("ul", "li"), ("", "div"), ("", "p")))
+        box, words = self._down(box, outer), self._random.choice((2, 8))
+        return heading + [Block(box.child(item), self._prose(words), 1.0) for _ in range(self._random.randint(1, 6))]
+
+    def _notice(self, box: Path) -> list[Block]:
+        return [Block(self._down(box, self._random.choice(("", "", "p"))), self._prose(25))]
+
+    def _thread(self, box: Path) -> list[Block]:
+        blocks, signed = [Block(box.child("h3"), self._prose(3))] if self._chance(0.5) else [], self._chance(0.6)
+        for _ in range(self._random.randint(1, 4)):
+            comment = box.child("div")
+            blocks += [Block(comment.child("div"), self._prose(3))] * signed
+            blocks.append(Block(comment.child("p"), self._prose(40)))
+        return blocks
+
+    def _furniture(self, parent: Path, words: Sequence[str] = FURNITURE_WORDS) -> Lesson:
+        """Something that its tag or name marks as furniture, whatever it holds."""
         if self._chance(0.4):
             box = parent.child(self._random.choice(FURNITURE_TAGS))
         else:
             box = parent.child(self._random.choice(("div", "div", "section", "p")), self._random.choice(words))
-        if self._chance(0.35):
-            return [(block, False) for block in self._links(box)]
-        parts = self._random.choices(("", "", "p", "p", "div p", "article p", "h1", "h3"), k=self._random.randint(1, 4))
-        paths = [self._down(box, tags) for tags in parts]
-        return [(Block(path, self._prose(self._random.choice((None, 12)))), path.zone == "content") for path in paths]
-
-    def _article(self, parent: Path, marked: bool, marked_furniture: bool) -> Lesson:
-        if not marked:
-            box = self._down(parent, self._random.choice(("", "div", "div div", "section", "table tr td")))
-        elif self._chance(0.5):
-            box = self._down(parent, self._random.choice((*CONTENT_TAGS, "main article", "article div")))
+        if self._chance(0.6):
+            blocks = self._random.choice((self._links, self._links, self._notice, self._thread))(box)
         else:
-            box = parent.child("div", self._random.choice(CONTENT_WORDS))
-        lesson = [(Block(box.child("h1"), self._prose(12)), True)] if self._chance(0.8) else []
-        usual = self._random.choice(("p", "p", "p", "div", ""))
-        for _ in range(self._random.choice((1, 1, 2, 3, 5, 8, 12))):
-            tags = self._random.choice(_ARTICLE_PARTS) if self._chance(0.25) else usual
-            linked = self._random.uniform(0, 1 if marked else 0.3) if self._chance(0.2) else 0.0
-            text = self._prose(8 if tags.startswith("h") or self._chance(0.1) else None)
-            lesson.append((Block(self._down(box, tags), text, linked), True))
-            if marked_furniture and self._chance(0.12):
-                lesson += self._furniture(box, True, _WIDGETS)
+            parts = self._random.choices(("", "p", "p", "article p", "h1"), k=self._random.randint(1, 4))
+            blocks = [Block(self._down(box, tags), self._prose()) for tags in parts]
+        return [(block, block.path.zone == "content") for block in blocks]
+
+    def _article(self, box: Path, with_widgets: bool) -> Lesson:
+        lesson = [(Block(box.child("h1"), self._prose(12)), True)] if self._chance(0.85) else []
+        usual = self._random.choice(("p", "p", "p", "p", "div", ""))
+        for _ in range(self._random.choice((1, 2, 3, 4, 5, 8, 12))):
+            tags = self._random.choice(_ARTICLE_PARTS) if self._chance(0.2) else usual
+            linked = self._random.uniform(0, 1 if box.zone == "content" else 0.3) if self._chance(0.2) else 0.0
+            outer, _, inner = tags.rpartition(" ")
+            holder = self._down(box, outer)
+            for _ in range(self._random.randint(1, 3) if outer else 1):
+                text = self._prose(8 if inner in ("h2", "h3", "li") or self._chance(0.1) else None)
+                lesson.append((Block(self._down(holder, inner), text, linked), True))
+            if with_widgets and self._chance(0.1):
+                lesson += self._furniture(box, _WIDGETS)
         return lesson
 
     def page(self) -> Lesson:
         """An article between pieces of furniture. Either may come without telling markup."""
-        marked_article, marked_furniture = self._chance(0.55), self._chance(0.75)
-        root = self._down(_BODY if self._chance(0.9) else Path(), self._random.choice(("", "", "div", "div div")))
+        root = self._down(Path(), self._random.choice(("", "html body", "html body", "html body", "html body div")))
+        column, marked_furniture = self._down(root, "div" * self._chance(0.3)), self._chance(0.55)
+        if self._chance(0.55):
+            box = self._down(column, self._random.choice(("", "div", "div", "div", "section", "table tr td")))
+        elif self._chance(0.5):
+            box = self._down(column, self._random.choice((*CONTENT_TAGS, "main article", "article div")))
+        else:
+            box = column.child("div", self._random.choice(CONTENT_WORDS))
 
-        def surroundings() -> Lesson:
+        def surroundings(*unmarked: Callable[[Path], list[Block]]) -> Lesson:
             lesson: Lesson = []
             for _ in range(self._random.randint(0, 3)):
-                if marked_article and self._chance(0.25):
-                    stray = self._down(root, self._random.choice(("div", "div p", "p")))
-                    lesson.append((Block(stray, self._prose(self._random.choice((None, 15)))), False))
+                if marked_furniture and self._chance(0.85):
+                    lesson += self._furniture(root)
                 else:
-                    lesson += self._furniture(root, marked_furniture and self._chance(0.9))
+                    # Beside an article without a box of its own, only links can be told from its paragraphs.
+                    kind = self._links if box is root else self._random.choice(unmarked)
+                    lesson += [(block, False) for block in kind(self._down(root, "div"))]
             return lesson
 
-        return surroundings() + self._article(root, marked_article, marked_furniture) + surroundings()
+        before, article = surroundings(self._links, self._notice), self._article(box, marked_furniture)
+        return before + article + surroundings(self._links, self._notice, self._thread)

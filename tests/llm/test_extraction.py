@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -24,6 +25,10 @@ LAYOUTS = {
         f"Title {FIRST} {SECOND}"
     ),
     f"<nav>{MENU}</nav><article>{'<p>Word.' * 20_000}</article><footer>End</footer>": " ".join(["Word."] * 20_000),
+    f"""<div class=x1>{MENU}</div><div class=x2>We use cookies.</div><div class=x3><h1>Title</h1><p>{FIRST}
+    <ul><li>one<li>two</ul><p>{SECOND}</div><div class=x4><h3>Replies</h3><div><div>ann</div><p>So true.</div>
+    <div><div>bob</div><p>{OTHER}</div></div><div class=x5>&copy; us</div>""": f"Title {FIRST} one two {SECOND}",
+    f"<form><nav>{MENU}</nav><article><p>{FIRST}</article></form>": FIRST,
     FIRST: FIRST,
     f"<p>{FIRST}</p>": FIRST,
     f"<nav>{MENU}</nav><footer>{OTHER}</footer>": "",
@@ -46,6 +51,13 @@ def test_markup_becomes_blocks_of_visible_text(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
+def test_no_markup_is_too_broken_to_read():
+    parts = ["<", ">", "</", "<!", "<![", "<?", "--", "p", "div", "svg", " ", "=", '"', "&#", "9" * 5000, "\x00"]
+    for seed in range(2000):
+        page = leaf_blocks("".join(random.Random(seed).choices(parts, k=seed % 40)))
+        assert all(np.isfinite(rows).all() for rows in extraction.block_vectors([page]))
+
+
 @pytest.fixture(scope="module")
 def labeller(spark, sample_dir):
     return extraction.train_labeller(PAGES.read(spark, sample_dir).where("page_id % 2 = 0"))
@@ -65,9 +77,10 @@ def test_a_labeller_that_saw_no_page_reads_them_too(spark):
     assert extracted(spark, untaught, LAYOUTS) == list(LAYOUTS.values())
 
 
-def test_held_out_pages_are_read_without_their_article_and_menu_tags(spark, labeller, sample_dir):
+@pytest.mark.parametrize("telling", ["article|nav", 'article|nav|footer|div class="ad"'])
+def test_held_out_pages_are_read_without_their_telling_tags(spark, labeller, sample_dir, telling):
     pages = [html for page_id, html in table_rows(sample_dir, "pages", "page_id", "html") if page_id % 2]
-    found = extracted(spark, labeller, [re.sub("(</?)(article|nav)>", r"\1div>", html) for html in pages])
+    found = extracted(spark, labeller, [re.sub(f"(</?)({telling})>", r"\1div>", html) for html in pages])
     assert np.mean([text == plain.article_text(html) for text, html in zip(found, pages)]) >= 0.95
 
 
