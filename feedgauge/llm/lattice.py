@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from feedgauge.llm.batches import code_points, lists_of, offsets_of, owners_of, utf8_bytes
+from feedgauge.llm.merges import MergeRules
 
 SPACE_MARK = "▁"
 
 _POINT_BITS = 21
-_MAX_REMEMBERED_PAIRS = 500_000
 
 
 class Paths(NamedTuple):
@@ -48,19 +48,16 @@ class Vocabulary:
         self.size, self.unknown = model.vocab_size(), model.unk_id()
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ordinary = [number for number in range(self.size) if not any(test(number) for test in special)]
-        self._texts = dict(zip(ordinary, model.id_to_piece(ordinary)))
-        self._scores = {text: model.get_score(number) for number, text in self._texts.items()}
-        self.longest = max(map(len, self._scores))
-        self._merges = self._is_merge_model()
-        self._weights = np.zeros(self.size)
-        if not self._merges:
-            self._weights[ordinary] = list(self._scores.values())
-            self._weights[self.unknown] = self._weights.min() - 10
+        texts = dict(zip(ordinary, model.id_to_piece(ordinary)))
+        self.longest = max(map(len, texts.values()))
+        scores = np.array(model.get_score(list(range(self.size))))
+        scores[self.unknown] = scores[ordinary].min() - 10
+        self._merges = MergeRules(texts, scores, self.unknown) if self._is_merge_model() else None
+        self._weights = np.zeros(self.size) if self._merges else scores
         self._bytes = np.array([model.piece_to_id(f"<0x{value:02X}>") for value in range(256)], np.int32)
         self._has_bytes = model.is_byte(int(self._bytes[0]))
         self._adds_space = model.normalize("a").startswith(SPACE_MARK)
-        self._verdicts: dict[int, bool] = {}
-        self._index_pieces()
+        self._index_pieces(texts)
 
     def _is_merge_model(self) -> bool:
         try:
@@ -69,13 +66,13 @@ class Vocabulary:
         except RuntimeError:
             return True
 
-    def _index_pieces(self) -> None:
+    def _index_pieces(self, texts: dict[int, str]) -> None:
         """Build the trie of the pieces, the byte pairs that occur inside them, and their decoded bytes."""
         steps: dict[int, int] = {}
         ends, surfaces = {}, [b""] * self.size
         self._joined = np.zeros((256, 256), bool)
         self._joined[:, 0x80:0xC0] = True
-        for number, text in self._texts.items():
+        for number, text in texts.items():
             node = 0
             for character in text:
                 node = steps.setdefault(node << _POINT_BITS | ord(character), len(steps) + 1)
@@ -94,26 +91,6 @@ class Vocabulary:
         """The texts as the model reads them, with its mark for spaces."""
         return pa.array([self._model.normalize(text) for text in texts.to_pylist()], pa.large_string())
 
-    def _survives_merging(self, pair: int) -> bool:
-        """Whether merging the characters of two pieces, best rule first, ends with just these two."""
-        pieces = [self._texts[number] for number in divmod(pair, self.size) if number != self.unknown]
-        symbols = list("".join(pieces))
-        while len(symbols) > 1:
-            scores = [self._scores.get(left + right, -np.inf) for left, right in zip(symbols, symbols[1:])]
-            if (best := max(scores)) == -np.inf:
-                break
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == pieces
-
-    def _may_follow(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        if len(self._verdicts) > _MAX_REMEMBERED_PAIRS:
-            self._verdicts.clear()
-        codes, pairs = pd.factorize(before.astype(np.int64) * self.size + after)
-        pairs = pairs.tolist()
-        self._verdicts.update({pair: self._survives_merging(pair) for pair in pairs if pair not in self._verdicts})
-        return np.fromiter(map(self._verdicts.get, pairs), bool, len(pairs))[codes]
-
     def _edges(self, points: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start, length and number of every piece that occurs. An unknown character is a piece too."""
         starts = np.flatnonzero(points >= 0).astype(np.int32)
@@ -149,7 +126,7 @@ class Vocabulary:
         for edges in np.split(order, np.cumsum(np.bincount(depths))):
             edges = edges[weight[starts[edges]] > -np.inf]
             if self._merges and len(edges):
-                edges = edges[self._may_follow(piece[starts[edges]], pieces[edges])]
+                edges = edges[self._merges.allow(piece[starts[edges]], pieces[edges])]
             ends, totals = starts[edges] + spans[edges], weight[starts[edges]] + self._weights[pieces[edges]]
             np.maximum.at(weight, ends, totals)
             # Edges come shortest first, so the longest piece wins a tie.

@@ -13,7 +13,7 @@ A text of one chunk has only the empty state at both ends, so it needs just the
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.llm.batches import slices, text_function
+from feedgauge.llm.batches import byte_lengths, slices, text_function
 from feedgauge.llm.lattice import Vocabulary
 from feedgauge.session import materialize
 
@@ -33,7 +33,7 @@ State = tuple[int, int]
 Matrix = dict[tuple[State, State], float]
 _EMPTY: State = (0, 0)
 
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 _CHUNK = "chunk_no: int, before: string, body: string, after: string"
 
 
@@ -102,11 +102,12 @@ def boundary_states(matrices: Sequence[Matrix]) -> list[State]:
 def _split(vocabulary: Vocabulary, size: int, texts: pa.Array) -> dict[str, list]:
     reach = vocabulary.longest
 
-    def chunks(text: str) -> list[tuple[int, str, str, str]]:
-        cuts = enumerate(range(0, max(len(text), 1), size))
-        return [(n, text[max(c - reach, 0) : c], text[c : c + size], text[c + size : c + size + reach]) for n, c in cuts]
+    def chunks(text: str) -> Iterator[tuple[int, str, str, str]]:
+        for number, start in enumerate(range(0, max(len(text), 1), size)):
+            end = start + size
+            yield number, text[max(start - reach, 0) : start], text[start:end], text[end : end + reach]
 
-    return {"chunks": [chunks(text) for text in vocabulary.normalize(texts).to_pylist()]}
+    return {"chunks": [list(chunks(text)) for text in vocabulary.normalize(texts).to_pylist()]}
 
 
 def _chunk_matrix(vocabulary: Vocabulary) -> Column:
@@ -143,7 +144,7 @@ def _encode_giants(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int)
         .applyInArrow(_scan, "digest string, chunk_no int, left int, taken int")
     )
     stretch = F.substr(F.concat("body", F.left("after", F.col("taken"))), F.col("left") + 1)
-    backtrace = text_function(lambda texts: {"ids": vocabulary.best_paths(texts)}, "ids array<int>", max_bytes=_SLICE_BYTES)
+    backtrace = text_function(lambda texts: {"ids": vocabulary.best_paths(texts)}, "ids array<int>")
     in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "ids")))
     return (
         chunks.join(borders, ["digest", "chunk_no"])
@@ -153,26 +154,36 @@ def _encode_giants(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int)
     )
 
 
+def _encode_whole(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids are larger than their text, so they leave the task slice by slice."""
+    for batch in batches:
+        for rows in slices(byte_lengths(batch["text"]), _SLICE_BYTES):
+            texts = batch["text"][rows]
+            ids = vocabulary.best_paths(vocabulary.normalize(texts))
+            round_trip = pc.equal(pa.array(vocabulary.decode(ids), texts.type), texts)
+            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, "round_trip": round_trip})
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Per document: the MD5 ``digest`` of its text and its piece ``ids``, without begin and end marks.
+    """Per document: its piece ``ids``, ``round_trip`` if they decode to its text, and their number, ``n_tokens``.
 
-    The ids do not depend on ``chunk_chars``, except between paths of a unigram model that weigh the same. A null
-    text is taken as empty and has no ids. Characters that no piece has are spelled in bytes or, if the model has
-    none, are one unknown piece each.
+    There are no begin and end marks. The ids do not depend on ``chunk_chars``, except between paths of a unigram
+    model that weigh the same. A null text is taken as empty and has no ids. Characters that no piece has are
+    spelled in bytes or, if the model has none, are one unknown piece each.
     """
     if chunk_chars < vocabulary.longest:
         raise ValueError(f"a chunk must hold the longest piece, of {vocabulary.longest} characters")
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.md5(text).alias("digest"))
-    fits = F.length("text") <= chunk_chars
-
-    def whole(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"ids": vocabulary.best_paths(vocabulary.normalize(texts))}
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # The size in bytes is known without a look at the text, and settles the matter for most rows.
+    fits = (F.octet_length("text") <= chunk_chars) | (F.length("text") <= chunk_chars)
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, round_trip boolean"
+    whole = rows.where(fits).mapInArrow(partial(_encode_whole, vocabulary), schema)
 
-    ids = text_function(whole, "ids array<int>", max_bytes=_SLICE_BYTES)("text")["ids"].alias("ids")
-    giants = rows.where(~fits)
-    scanned = giants.select("doc_id", "digest").join(materialize(_encode_giants(giants, vocabulary, chunk_chars)), "digest")
-    return rows.where(fits).select("doc_id", "digest", ids).unionByName(scanned)
+    giants = rows.where(~fits).withColumn("digest", F.md5("text"))
+    round_trip = F.md5(decode("ids", vocabulary)) == F.col("digest")
+    distinct = materialize(_encode_giants(giants, vocabulary, chunk_chars).withColumn("round_trip", round_trip))
+    scanned = giants.join(distinct, "digest").select(*whole.columns)
+    return whole.unionByName(scanned).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -188,13 +199,3 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         return pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return decoded(ids)
-
-
-def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Per document: the ``ids`` of :func:`encode`, ``n_tokens``, and ``round_trip`` if they decode to the text."""
-    return encode(docs, vocabulary, chunk_chars).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.md5(decode("ids", vocabulary)) == F.col("digest")).alias("round_trip"),
-    )

@@ -78,7 +78,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    return pieces.encode_and_verify(DOCUMENTS.read(spark, data_dir), pieces.load_vocabulary(spark, model_file))
+    return pieces.encode(DOCUMENTS.read(spark, data_dir), pieces.load_vocabulary(spark, model_file))
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
