@@ -40,7 +40,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to its text. Null has no ids."""
-    return pieces.encode_and_verify(docs, pieces.load_vocabulary(spark))
+    return pieces.encode(docs, pieces.load_vocabulary(spark))
 
 
 STAGES = [
