@@ -3,6 +3,9 @@
 A benchmark window is the set of its word shingles, each at its place. A passage that contains the share
 ``containment`` of them must contain one of the window's rarest few, its prefix. Only prefix shingles are
 joined with the corpus, so a stock phrase inside a window does not make every document a candidate.
+
+The corpus is read twice, to count the benchmark's shingles and to join the prefixes. A Bloom filter of fixed
+size sits in both scans, so even a benchmark that is too large to broadcast meets few of the corpus's shingles.
 """
 
 from __future__ import annotations
@@ -13,12 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.tables import DOC_KEY, join_documents, lookup
+from feedgauge.llm.tables import DOC_KEY, join_documents, lookup, measured
 from feedgauge.llm.words import HEAD, required_overlap, word_positions, words_from, words_of
 from feedgauge.session import distinct_values, materialize
 
 # Towards the broadcast limit, a window counts as one row for every so many bytes of its words.
 _ROW_BYTES = 128
+# The 64-bit words of the Bloom filter. With ten million shingles in it, about 1% of all others pass.
+_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -69,11 +74,20 @@ def _corpus_shingles(docs: DataFrame, widths: Sequence[int], rule: Matching) ->
     )
 
 
+def _sifted(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The heads of ``corpus``, and its rows whose ``shingle`` may be one of those in ``wanted``."""
+    slot = F.pmod("shingle", _FILTER_WORDS).alias("slot")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (32, 38, 44, 50)))
+    bloom = wanted.groupBy(slot).agg(F.bit_or(mask).alias("bits"))
+    marked = corpus.withColumn("slot", slot).join(F.broadcast(bloom), "slot", "left")
+    return marked.where(F.col("is_head") | (F.col("bits").bitwiseAND(mask) == mask)).drop("slot", "bits")
+
+
 def _prefixes(windows: DataFrame, corpus: DataFrame, rule: Matching) -> DataFrame:
     """The rarest shingles of each window, by their number of occurrences in the whole corpus."""
     places = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))).alias("place")
     shingles = windows.select("*", places).select("window", "place", _shingle("place", rule).alias("shingle"))
-    frequencies = corpus.join(lookup(shingles.select("shingle").distinct()), "shingle").groupBy("shingle").count()
+    frequencies = _sifted(corpus, shingles).groupBy("shingle").count()
     ranked = (
         shingles.join(lookup(frequencies), "shingle", "left")
         .groupBy("window")
@@ -81,8 +95,7 @@ def _prefixes(windows: DataFrame, corpus: DataFrame, rule: Matching) -> DataFram
         .withColumn("needed", required_overlap(F.size("ranked"), rule.containment))
     )
     prefix = F.inline(F.slice("ranked", 1, F.size("ranked") - F.col("needed") + 1))
-    prefixes = ranked.join(windows, "window").select("window", "words", "width", "needed", prefix).drop("count")
-    return lookup(prefixes, weight=F.ceil(F.octet_length(F.array_join("words", " ")) / _ROW_BYTES))
+    return ranked.join(windows, "window").select("window", "words", "width", "needed", prefix).drop("count")
 
 
 def _is_occurrence() -> Column:
@@ -100,8 +113,11 @@ def _occurrences(docs: DataFrame, item_windows: DataFrame, rule: Matching) -> Da
     """A row per verified occurrence of a ``window``, and one without a window for each input row."""
     widths = distinct_values(item_windows, "width") or [rule.shingle_words]
     corpus = _corpus_shingles(docs, widths, rule)
+    prefixes = materialize(_prefixes(item_windows.drop("item_id").distinct(), corpus, rule))
+    weight = F.ceil(F.octet_length(F.array_join("words", " ")) / _ROW_BYTES)
     return (
-        corpus.join(_prefixes(item_windows.drop("item_id").distinct(), corpus, rule), "shingle", "left")
+        _sifted(corpus, prefixes)
+        .join(measured(prefixes, weight), "shingle", "left")
         .withColumn("start", F.col("position") - F.col("place"))
         .where(F.col("is_head") | F.col("window").isNotNull())
         # Behind an explode, the check is not merged into the filter above and so runs on candidates only.
