@@ -1,11 +1,16 @@
 """Every corpus job against brute force, on realistic, odd and empty tables."""
 
 import os
+import pickle
+import subprocess
+import sys
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from sentencepiece import SentencePieceProcessor
 
 from feedgauge.llm import queries, queries_sql
@@ -33,7 +38,20 @@ def data(request):
 
 
 @pytest.fixture(scope="module")
-def result(spark, data):
+def shipped():
+    """The functions that the jobs send to their tasks."""
+    payloads, dumps = [], CloudPickleSerializer.dumps
+
+    def recording(serializer, function):
+        payloads.append(payload := dumps(serializer, function))
+        return payload
+
+    with mock.patch.object(CloudPickleSerializer, "dumps", recording):
+        yield payloads
+
+
+@pytest.fixture(scope="module")
+def result(spark, data, shipped):
     """The jobs' rows, computed a few at a time because small jobs leave most cores idle."""
     with ThreadPoolExecutor(5) as pool:
         running = {job: pool.submit(lambda job=job: job(spark, data).collect()) for job in JOBS}
@@ -119,3 +137,13 @@ def test_the_methods_only_add_to_the_exact_findings(result):
     for row in result(queries.license_labels):
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
         assert (0 < row.score <= 1) == bool(row.labels)
+
+
+def test_tasks_need_no_copy_of_the_package(result, shipped, tmp_path):
+    for job in JOBS:
+        result(job)
+    # A large function is followed by a mere handle on its broadcast, which only a task can open.
+    own = [payload for payload in shipped if b"feedgauge" in payload]
+    code = "import pickle, sys; sys.modules['feedgauge'] = None; [*map(pickle.loads, pickle.load(sys.stdin.buffer))]"
+    loaded = subprocess.run([sys.executable, "-c", code], input=pickle.dumps(own), cwd=tmp_path, capture_output=True)
+    assert own and loaded.returncode == 0, loaded.stderr.decode()
