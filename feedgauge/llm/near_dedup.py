@@ -5,8 +5,8 @@
    compares its members exactly and returns a label for each. This settles small groups, and ties the bulk of
    a huge group to its leader in linear time.
 3. A bucket stays open if its members sat in different cells and got different labels. Members with too many
-   shingles of their own to match anyone leave it. The others are cut into blocks, and pairs of blocks are
-   compared unless both have the bucket's main label. So no candidate link is lost, and none is capped.
+   shingles of their own to match anyone leave it, and a crowded bucket is divided by its members' rarest
+   shingles. What remains is compared block by block. All of this is exact, so no candidate link is lost.
 4. The labels of both steps are merged into connected components.
 
 Cells return labels, never pairs, and no cell grows with the size of a group.
@@ -21,13 +21,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import lists_of, text_function
-from feedgauge.llm.components import connected_components, first_reachable
-from feedgauge.llm.minmax import band_keys, intersection_sizes, shingle_sets, signatures
+from feedgauge.llm.cells import Cells
+from feedgauge.llm.components import connected_components
+from feedgauge.llm.minmax import band_keys, shingle_sets, signatures
 from feedgauge.llm.tables import DOC_KEY, join_documents, lookup, text_key
 from feedgauge.session import materialize
 
@@ -72,32 +72,6 @@ def _shingles(rule: Similarity, texts: pa.Array) -> dict[str, object]:
     return {"shingles": lists_of(np.concatenate(sets).view(np.int64), np.array([len(members) for members in sets]))}
 
 
-def _label_cells(cells: DataFrame, rule: Similarity) -> DataFrame:
-    """Label each ``node`` of a ``cell`` with a node that it is linked with there, the ``leader`` if possible."""
-    share = rule.share
-
-    def label(cell: pa.Table) -> pa.Table:
-        nodes = cell["node"].to_numpy()
-        cell = cell.take(np.lexsort((nodes, nodes != cell["leader"].to_numpy())))
-        sets = cell["shingles"].combine_chunks()
-        sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
-        common = intersection_sizes(sets.flatten().to_numpy(), sizes)
-        linked = common * share.denominator >= (sizes[:, None] + sizes - common) * share.numerator
-        return cell.select(["cell", "node"]).append_column("label", cell["node"].take(first_reachable(linked)))
-
-    grouped = cells.select("cell", "leader", "node", "shingles").groupBy("cell")
-    return grouped.applyInArrow(label, "cell long, node long, label long")
-
-
-def _load(rule: Similarity) -> Column:
-    """The part of a block that one set fills."""
-    return F.least(F.greatest(F.col("n_shingles") / rule.block_shingles, F.lit(1 / rule.block_docs)), F.lit(1.0))
-
-
-def _block(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
-
-
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """A ``node`` per non-empty set, with the key of its first document. Nodes are fixed once they are stored."""
     first = F.min(F.struct(F.isnull("doc_id"), *DOC_KEY, "n_shingles", "buckets")).alias("first")
@@ -113,7 +87,7 @@ def _collisions(nodes: DataFrame) -> DataFrame:
     return materialize(entries.join(lookup(shared), "bucket"))
 
 
-def _home_cells(collisions: DataFrame, rule: Similarity) -> DataFrame:
+def _home_cells(collisions: DataFrame, cells: Cells) -> DataFrame:
     """Each colliding node's ``leader`` and ``cell``.
 
     Of all the nodes that it collides with, a node follows the one with the most collisions. Among copies
@@ -127,8 +101,8 @@ def _home_cells(collisions: DataFrame, rule: Similarity) -> DataFrame:
         .groupBy("node", "n_shingles")
         .agg(F.max("best")["node"].alias("leader"))
     )
-    blocks = followers.groupBy("leader").agg(F.ceil(F.sum(_load(rule))).alias("blocks"))
-    cell = F.xxhash64("leader", _block("blocks")).alias("cell")
+    blocks = followers.groupBy("leader").agg(F.ceil(F.sum(cells.load())).alias("blocks"))
+    cell = F.xxhash64("leader", cells.block("blocks")).alias("cell")
     return materialize(followers.join(lookup(blocks), "leader").select("node", "leader", cell))
 
 
@@ -141,68 +115,19 @@ def _open_buckets(collisions: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(members.join(unsettled, "bucket").select("bucket", "node", "label", "n_shingles", "smallest"))
 
 
-def _able_to_match(members: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Leave out members that miss the threshold even if a partner had every shingle that anyone shares."""
-    own = (
-        sets.join(lookup(members.select("node").distinct()), "node")
-        .select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .where(F.col("holders") == 1)
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
-    size = F.col("n_shingles")
-    common = size - F.coalesce("own", F.lit(0))
-    union = size + F.greatest(F.col("smallest") - common, F.lit(0))
-    able = common * rule.share.denominator >= union * rule.share.numerator
-    return materialize(members.join(lookup(own), "node", "left").where(able).drop("own", "smallest"))
-
-
-def _tiles(members: DataFrame, rule: Similarity) -> DataFrame:
-    """Seat members in cells so that any two of a bucket meet, unless both have the bucket's main label.
-
-    Blocks are numbered with the ``strays`` first. Cell (i, j) holds blocks i and j, where i is a stray block.
-    """
-    layout = (
-        members.groupBy("bucket", "label")
-        .agg(F.sum(_load(rule)).alias("load"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("load", "label")).alias("main"), F.sum("load").alias("load"), F.count("*").alias("labels"))
-        .where(F.col("labels") > 1)
-        .select(
-            "bucket",
-            F.col("main.label").alias("leader"),
-            F.greatest(F.ceil(F.col("load") - F.col("main.load")), F.lit(1)).alias("strays"),
-            F.ceil("main.load").alias("mains"),
-        )
-    )
-    strays, block = F.col("strays"), F.col("block")
-    is_main = F.col("label") == F.col("leader")
-    partners = F.sequence(F.lit(0).cast("long"), F.when(is_main, strays).otherwise(strays + F.col("mains")) - 1)
-    return (
-        members.join(lookup(layout), "bucket")
-        .withColumn("block", F.when(is_main, strays + _block("mains")).otherwise(_block(strays)))
-        .withColumn("partner", F.explode(partners))
-        .where(F.col("partner") != block)
-        .select("node", "leader", F.xxhash64("bucket", F.sort_array(F.array(block, "partner"))).alias("cell"))
-    )
-
-
 def _links(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     """Pairs of a ``node`` and a ``label`` that span the components of all confirmed links."""
-    collisions = _collisions(nodes)
-    homes = _home_cells(collisions, rule)
+    collisions, cells = _collisions(nodes), Cells(rule.share, rule.block_docs, rule.block_shingles)
+    homes = _home_cells(collisions, cells)
     colliding = lookup(nodes.join(homes, "node", "left_semi").select("node", *DOC_KEY))
     shingles = text_function(partial(_shingles, rule), "shingles array<long>")
     texts = join_documents(docs, colliding, "inner").select("found.node", "doc.text").dropDuplicates(["node"])
     sets = materialize(texts.select("node", shingles("text")["shingles"].alias("shingles")))
 
     seats = homes.unionByName(homes.withColumn("node", F.col("leader"))).distinct()
-    first_pass = materialize(_label_cells(seats.join(sets, "node"), rule))
+    first_pass = materialize(cells.label(seats, sets))
     unsettled = _open_buckets(collisions, lookup(first_pass.join(homes, ["node", "cell"], "left_semi")))
-    tiles = _tiles(_able_to_match(unsettled, sets, rule), rule)
-    return first_pass.unionByName(_label_cells(tiles.join(sets, "node"), rule)).select("node", "label")
+    return first_pass.unionByName(cells.label(cells.seats(unsettled, sets), sets)).select("node", "label")
 
 
 def _components(docs: DataFrame, rule: Similarity) -> DataFrame:

@@ -1,9 +1,13 @@
 import random
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from feedgauge.llm import minmax
+from feedgauge.llm.cells import Cells
 from feedgauge.llm.components import connected_components
 from feedgauge.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from feedgauge.operators import joins
@@ -33,6 +37,29 @@ def test_components_equal_comparing_all_pairs_whatever_the_cell_size(spark, monk
     assert tuples(found) == tuples(plain.near_duplicates(docs))
 
 
+def test_every_linked_pair_with_different_labels_is_seated_in_one_cell(spark):
+    draw = random.Random(0)
+
+    def variant():
+        start, end = draw.choice((0, 0, 4, 9)), draw.choice((100, 100, 97, 88))
+        removed = draw.sample(range(30), draw.randrange(14))
+        return set(range(start, end)).difference(removed).union(draw.sample(range(200, 230), draw.randrange(14)))
+
+    sets = [variant() for _ in range(150)]
+    labels = [0 if node % 2 else node for node in range(len(sets))]
+    rows = [(7, node, len(own), labels[node], min(map(len, sets)), list(own)) for node, own in enumerate(sets)]
+    schema = "bucket long, node long, n_shingles long, label long, smallest long, shingles array<long>"
+    members = spark.createDataFrame(rows, schema)
+    cells = defaultdict(set)
+    seats = Cells(Fraction(85, 100), 8, 10**6).seats(members.drop("shingles"), members["node", "shingles"])
+    for seat in seats.collect():
+        cells[seat.node].add(seat.cell)
+    pairs = (pair for pair in combinations(range(len(sets)), 2) if labels[pair[0]] != labels[pair[1]])
+    linked = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert len(linked) > 100 and all(cells[a] & cells[b] for a, b in linked)
+    assert max(Counter(cell for own in cells.values() for cell in own).values()) <= 40
+
+
 def test_the_filter_keeps_one_row_per_group_with_all_its_columns(spark):
     a, b, c, d = (prose(seed, 200) for seed in "abcd")
     rows = [(2, a), (2, a), (5, edited(a, 9)), (None, a), (5, b), (7, c), (7, c.upper()), (None, d), (8, ""), (9, None)]
