@@ -71,11 +71,14 @@ class DailyMetrics(StreamView):
         # Only contacts are counted distinctly, so feed rows need not keep their user.
         sender = F.when(is_message, F.col("user_id")).alias("user_id")
         partials = materialize(tally(batch, "event_date", "service", sender, "receiver_id", *DIMENSIONS))
-        contacts = self._contacts.add(partials.where(is_message), batch_id)
-        people = self._people.add(contacts.difference(_people, MESSAGE_MEASURES, _PAIR), batch_id)
-        growth = people.difference(_sender_profiles, MESSAGE_MEASURES, _USER_DAY)
-        growth = growth.unionByName(feed_profiles(partials, ("event_date", *DIMENSIONS)), allowMissingColumns=True)
-        self._slices.add(dimension_slices(growth), batch_id, distinct_values(partials, "event_date"))
+        feed = feed_profiles(partials, ("event_date", *DIMENSIONS))
+        with (
+            self._contacts.adding(partials.where(is_message), batch_id) as contacts,
+            self._people.adding(contacts.difference(_people, MESSAGE_MEASURES, _PAIR), batch_id) as people,
+        ):
+            senders = people.difference(_sender_profiles, MESSAGE_MEASURES, _USER_DAY)
+            growth = dimension_slices(senders.unionByName(feed, allowMissingColumns=True))
+            self._slices.add(growth, batch_id, distinct_values(partials, "event_date"))
 
     def result(self) -> DataFrame:
         """The stored slices."""
@@ -102,9 +105,11 @@ class SameDaySenders(StreamView):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         viewed, sent = F.col("views") > 0, F.col("messages") > 0
         times = {"first_view": F.when(viewed, F.col("time")), "first_message": F.when(sent, F.col("time"))}
-        users = self._users.add(batch.where(viewed | sent).withColumns(times), batch_id)
-        days = self._matches.add(users.after().where(viewed & sent), batch_id).scopes
-        self._table.replace_partitions(self._matches.read(days))
+        with (
+            self._users.adding(batch.where(viewed | sent).withColumns(times), batch_id) as users,
+            self._matches.adding(users.after(_USER_DAY).where(viewed & sent), batch_id) as matches,
+        ):
+            self._table.replace_partitions(matches.whole_scopes())
 
     def result(self) -> DataFrame:
         """One row per date and user."""

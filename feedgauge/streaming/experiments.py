@@ -13,6 +13,7 @@ from feedgauge.sources.tables import DOUBLE, INT, LONG, TIMESTAMP, columns
 from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.runner import StreamView
 
+_UNIT = (*GROUP, "user_id")
 # A user's old CTR is taken out of its group's sum again and again. As a decimal it cancels without a trace.
 _EXACT = DecimalType(38, 18)
 _SUMS = {"users": LONG, "viewers": LONG, "views": LONG, "likes": LONG, "ctr": _EXACT}
@@ -44,7 +45,7 @@ class Scoreboard(StreamView):
     def __init__(self, spark: SparkSession, folder: str, experiments: Experiments):
         super().__init__(folder)
         self._experiments = experiments
-        self._units = Ledger(spark, f"{folder}/units", _UNIT_SCHEMA, (*GROUP, "user_id"), {"last_time": F.max})
+        self._units = Ledger(spark, f"{folder}/units", _UNIT_SCHEMA, _UNIT, {"last_time": F.max})
         self._sums = Ledger(spark, f"{folder}/sums", _SUM_SCHEMA, GROUP, {"last_time": F.max})
         self._groups = OutputTable(
             spark, f"{folder}/groups", _GROUP_SCHEMA, ["experiment_id"], Layout.FILE_PER_PARTITION
@@ -52,11 +53,13 @@ class Scoreboard(StreamView):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         assigned = self._experiments.assign(batch)
-        partials = assigned.groupBy(*GROUP, "user_id").agg(*views_and_likes(), F.max("time").alias("last_time"))
-        growth = self._units.add(partials, batch_id).difference(_shares, list(_SUMS))
-        sums = self._sums.read(self._sums.add(growth, batch_id).scopes)
-        mean_ctr = F.try_divide(F.col("ctr").cast("double"), "viewers")
-        self._groups.replace_partitions(sums.withColumns({"global_ctr": ctr(), "mean_ctr": mean_ctr}))
+        partials = assigned.groupBy(*_UNIT).agg(*views_and_likes(), F.max("time").alias("last_time"))
+        ratios = {"global_ctr": ctr(), "mean_ctr": F.try_divide(F.col("ctr").cast("double"), "viewers")}
+        with (
+            self._units.adding(partials, batch_id) as units,
+            self._sums.adding(units.difference(_shares, list(_SUMS), _UNIT), batch_id) as sums,
+        ):
+            self._groups.replace_partitions(sums.whole_scopes().withColumns(ratios))
 
     def units(self) -> DataFrame:
         """One row per experiment, group and user."""

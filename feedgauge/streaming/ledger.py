@@ -11,7 +11,8 @@ a row is rewritten as often. The folder being written is never one in use, so a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.operators.joins import broadcast_within
-from feedgauge.session import materialize
+from feedgauge.session import materialize, meanwhile
 from feedgauge.sources import storage
 from feedgauge.sources.sinks import DailyTable, OutputTable
 from feedgauge.sources.tables import DATE, INT, columns
@@ -33,30 +34,51 @@ def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Change:
-    """The rows that a batch ``added`` and their ``scopes``. Stored rows are looked up only on request."""
+    """The ``size`` rows that a batch ``added`` to some ``scopes``, and the unmerged ``earlier`` rows of these."""
 
     scopes: Collection[object]
+    size: int
     added: DataFrame
-    look_up: Callable[[Sequence[str] | None, Column | None], tuple[DataFrame, DataFrame]]
+    earlier: DataFrame | None
+    merge: Callable[[DataFrame], DataFrame]
 
-    def after(self) -> DataFrame:
-        """The current rows of the keys that the batch touched."""
-        return self.look_up(None, None)[1]
+    def whole_scopes(self) -> DataFrame:
+        """The current rows of all keys in the scopes."""
+        return self._plus_added(self.earlier)
+
+    def before(self, related: Sequence[str], within: Column | None = None) -> DataFrame:
+        """The rows, as they were, that equal an added one in the ``related`` key columns. No others are shuffled.
+
+        ``within`` is a filter that all of them pass, to let the scan skip the rest.
+        """
+        if self.earlier is None:
+            return self.added.limit(0)
+        match = F.struct(*related).alias("match")
+        touched = broadcast_within(self.added.select(match), self.size)
+        nearby = self.earlier if within is None else self.earlier.where(within)
+        return materialize(self.merge(nearby.withColumn("match", match).join(touched, "match", "left_semi")))
+
+    def after(self, related: Sequence[str]) -> DataFrame:
+        """The added rows, merged with those of :meth:`before`."""
+        return self._plus_added(self.before(related))
 
     def difference(
         self,
         summarize: Callable[[DataFrame], DataFrame],
         measures: Sequence[str],
-        related: Sequence[str] | None = None,
+        related: Sequence[str],
         within: Column | None = None,
     ) -> DataFrame:
         """Rows whose ``measures`` add up to the growth of a summary of the whole ledger.
 
-        In that summary each key, or each group of keys equal in the ``related`` columns, must count on its own.
-        ``within`` is a filter that all touched rows pass, to let the scan skip the others.
+        In that summary each group of rows that are equal in the ``related`` columns must count on its own.
         """
-        before, after = self.look_up(related, within)
-        return summarize(after).unionByName(summarize(before).withColumns({name: -F.col(name) for name in measures}))
+        before = self.before(related, within)
+        undone = summarize(before).withColumns({name: -F.col(name) for name in measures})
+        return summarize(self._plus_added(before)).unionByName(undone)
+
+    def _plus_added(self, rows: DataFrame | None) -> DataFrame:
+        return self.added if self.earlier is None else self.merge(rows.unionByName(self.added))
 
 
 class Ledger:
@@ -80,43 +102,43 @@ class Ledger:
         stored = StructType([*schema, *columns(level=INT)])
         self._table = OutputTable(spark, path, stored, (self._scope, "level"), sort_by=key[1:])
 
-    def read(self, scopes: Iterable[object] | None = None) -> DataFrame:
-        """The current rows of some ``scopes``, or of all."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         batches = max(self._notes(), key=lambda note: note["batch_id"], default={}).get("batches", {})
-        return self._merge(self._stored(batches, batches if scopes is None else scopes))
+        return self._merge(self._stored(batches, batches))
 
     def entries_before(self, batch_id: int, scopes: Iterable[object]) -> DataFrame:
         """The stored rows of ``scopes`` as a batch finds them, not merged: a key has a row in each of a few folders."""
         return self._stored(self._batches_before(batch_id), scopes)
 
-    def add(self, rows: DataFrame, batch_id: int) -> Change:
+    def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch's ``rows`` in. Every batch of the stream must be added, even if it has no rows."""
-        added = materialize(self._merge(rows))
+        with self.adding(rows, batch_id):
+            pass
+
+    @contextmanager
+    def adding(self, rows: DataFrame, batch_id: int) -> Iterator[Change]:
+        """As :meth:`add`, while the block works with the change."""
+        batches, added = self._batches_before(batch_id), materialize(self._merge(rows))
         sizes = dict(added.groupBy(self._scope).count().collect())
-        batches = self._batches_before(batch_id)
-        # The lowest level that is free, counted as the trailing ones of the scope's number of batches.
-        levels = {scope: ((n := batches.get(str(scope), 0)) ^ (n + 1)).bit_length() - 1 for scope in sizes}
-        if levels:
-            absorbed = self._levels((scope, level) for scope, free in levels.items() for level in range(free))
-            merged = self._merge(added.unionByName(absorbed)) if any(levels.values()) else added
-            level = F.lit(0)
-            for free in set(levels.values()) - {0}:
-                level = F.when(F.col(self._scope).isin([s for s in levels if levels[s] == free]), free).otherwise(level)
-            self._table.replace_partitions(merged.withColumn("level", level))
-        counted = batches | {str(scope): batches.get(str(scope), 0) + 1 for scope in levels}
+        earlier = self._stored(batches, sizes) if any(str(scope) in batches for scope in sizes) else None
+        with meanwhile(self._spark, lambda: self._write(added, sizes, batches, batch_id)):
+            yield Change(list(sizes), sum(sizes.values()), added, earlier, self._merge)
+
+    def _write(self, added: DataFrame, scopes: Iterable[object], batches: Mapping[str, int], batch_id: int) -> None:
+        counts = {scope: batches.get(str(scope), 0) + 1 for scope in scopes}
+        targets = {scope: (count & -count).bit_length() - 1 for scope, count in counts.items()}
+        level = F.lit(0)
+        for target in set(targets.values()) - {0}:
+            carrying = [scope for scope in targets if targets[scope] == target]
+            level = F.when(F.col(self._scope).isin(carrying), target).otherwise(level)
+        if absorbed := [(scope, lower) for scope, target in targets.items() for lower in range(target)]:
+            added = self._merge(added.unionByName(self._levels(absorbed)))
+        if targets:
+            self._table.replace_partitions(added.withColumn("level", level))
+        counted = {**batches, **{str(scope): count for scope, count in counts.items()}}
         storage.write_note(self._spark, self._note(batch_id), {"batch_id": batch_id, "batches": counted})
 
-        def look_up(related: Sequence[str] | None, within: Column | None) -> tuple[DataFrame, DataFrame]:
-            if not any(str(scope) in batches for scope in sizes):
-                return added.limit(0), added
-            match = F.struct(*(related or self._key)).alias("match")
-            touched = broadcast_within(added.select(match), sum(sizes.values()))
-            stored = self._stored(batches, sizes).where(F.lit(True) if within is None else within)
-            before = materialize(self._merge(stored.withColumn("match", match).join(touched, "match", "left_semi")))
-            return before, self._merge(before.unionByName(added))
-
-        return Change(list(sizes), added, look_up)
-
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._key).agg(*self._aggregates).select(*self._schema.names)
 
@@ -153,5 +175,5 @@ class DailyTotals:
 
     def add(self, rows: DataFrame, batch_id: int, days: Collection[date]) -> None:
         """Add a batch's ``rows``, which lie on ``days``, and publish those days."""
-        weeks = self._ledger.add(rows.withColumn("week", F.trunc("event_date", "week")), batch_id).scopes
-        self.table.replace_partitions(self._ledger.read(weeks).where(F.col("event_date").isin(list(days))))
+        with self._ledger.adding(rows.withColumn("week", F.trunc("event_date", "week")), batch_id) as weeks:
+            self.table.replace_partitions(weeks.whole_scopes().where(F.col("event_date").isin(list(days))))

@@ -39,9 +39,9 @@ class _UserBuckets:
     """Sums and exact distinct users per quarter hour. A batch adds its sums and the users that are new to a bucket."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], users: str):
-        self._users = users
+        self._users, self._key = users, ("event_date", *key, "user_id")
         seen = StructType([*(schema[name] for name in ("event_date", *key)), *columns(user_id=LONG, batches=LONG)])
-        self._seen = Ledger(spark, f"{folder}/users", seen, seen.names[:-1])
+        self._seen = Ledger(spark, f"{folder}/users", seen, self._key)
         self._totals = DailyTotals(_summary_table(spark, f"{folder}/buckets", schema), f"{folder}/totals", key)
         self.table = self._totals.table
 
@@ -49,17 +49,18 @@ class _UserBuckets:
         """Add stored sums per bucket and ``user_id``, where null is no user, and return their days."""
         seconds = F.collect_set(F.unix_seconds("ts")).alias("seconds")
         touched = dict(partials.groupBy("event_date").agg(seconds).collect())
-        change = self._seen.add(partials.dropna(subset=["user_id"]).withColumn("batches", F.lit(1)), batch_id)
         starts = ", ".join(f"timestamp_seconds({start})" for day in touched.values() for start in day)
-        newcomers = change.difference(
-            lambda seen: seen.withColumn(self._users, F.lit(1)),
-            [self._users],
-            within=F.expr(f"ts IN ({starts})") if batch_id and starts else None,
-        )
-        growth = partials.withColumn(self._users, F.lit(0)).unionByName(newcomers, allowMissingColumns=True)
-        self._totals.add(growth, batch_id, touched)
+        within = F.expr(f"ts IN ({starts})") if batch_id and starts else None
+        visits = partials.dropna(subset=["user_id"]).withColumn("batches", F.lit(1))
+        with self._seen.adding(visits, batch_id) as seen:
+            newcomers = seen.difference(self._counted, [self._users], self._key, within)
+            growth = partials.withColumn(self._users, F.lit(0)).unionByName(newcomers, allowMissingColumns=True)
+            self._totals.add(growth, batch_id, touched)
         return touched
 
+    def _counted(self, seen: DataFrame) -> DataFrame:
+        return seen.withColumn(self._users, F.lit(1))
+
 
 class BucketMetrics(StreamView):
     """Exact metrics per service and quarter hour, from app events. Late rows correct their bucket."""

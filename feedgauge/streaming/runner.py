@@ -7,12 +7,15 @@ from the checkpoint in its own folder.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedgauge.session import is_local
+
 
 class StreamView(ABC):
     """Tables in one folder that are kept current batch by batch."""
@@ -35,9 +38,24 @@ class StreamView(ABC):
         """Read the stored result."""
 
 
-def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+@contextmanager
+def _partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Streams cannot merge small partitions, so a single machine must not be left with Spark's default of 200."""
+    setting = "spark.sql.shuffle.partitions"
+    if not is_local(spark) or spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return paced.option("checkpointLocation", f"{folder}/_checkpoint").start()
+    with _partition_per_core(spark):
+        return paced.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 
 def start_view(view: StreamView, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -48,7 +66,8 @@ def start_view(view: StreamView, stream: DataFrame, every: str | None = None) ->
         if every:
             view.settle()
 
-    return _start(stream.select(*view.input_columns).writeStream.foreachBatch(take), view.folder, every)
+    writer = stream.select(*view.input_columns).writeStream.foreachBatch(take)
+    return _start(stream.sparkSession, writer, view.folder, every)
 
 
 def keep_current(view: StreamView, stream: DataFrame, every: str | None = None) -> DataFrame:
@@ -60,7 +79,7 @@ def keep_current(view: StreamView, stream: DataFrame, every: str | None = None)
 
 def append_to_files(stream: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Start writing an append-only stream to Parquet, each row exactly once."""
-    return _start(stream.writeStream.format("parquet").option("path", folder), folder, every)
+    return _start(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder), folder, every)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -111,8 +111,8 @@ def test_the_work_of_a_batch_does_not_follow_its_number(spark, tmp_path, monkeyp
     for batch_id in range(20):
         # Ten users return from the last batch, and ten are new.
         rows = spark.range(10 * batch_id, 10 * batch_id + 20, numPartitions=1)
-        before, _ = users.add(rows.selectExpr("1L AS day", "id AS user", "1L AS n"), batch_id).look_up(None, None)
-        assert before.count() == (10 if batch_id else 0)
+        with users.adding(rows.selectExpr("1L AS day", "id AS user", "1L AS n"), batch_id) as change:
+            assert change.before(["day", "user"]).count() == (10 if batch_id else 0)
     assert max(opened) == 4 and len(data_files(tmp_path)) == 5
     assert dict(users.read().groupBy("n").count().collect()) == {1: 20, 2: 190}
 
