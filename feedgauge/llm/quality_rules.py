@@ -30,12 +30,14 @@ class Limits:
 
     ``max_ngram_coverage`` maps an n-gram length to the share of characters that may lie in n-grams which
     occur twice or more. First occurrences count too, so a text that says everything twice has coverage 1.
+    Any text may have ``free_repeat_chars`` in repeats, such as a heading that returns as its last line.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_ngram_coverage: Mapping[int, float] = field(default_factory=lambda: {5: 0.45, 7: 0.42, 10: 0.4})
     max_line_coverage: float = 0.2
+    free_repeat_chars: int = 200
     max_symbol_share: float = 0.05
     max_capital_share: float = 0.4
 
@@ -98,16 +100,16 @@ def _measures(limits: Limits) -> Column:
 
 
 def _broken_rules(measures: Column, limits: Limits) -> Column:
-    shares = {
-        **{f"repeated_{n}grams": (f"dup_{n}gram_chars", most) for n, most in limits.max_ngram_coverage.items()},
-        "repeated_lines": ("dup_line_chars", limits.max_line_coverage),
-        "symbols": ("n_symbols", limits.max_symbol_share),
-        "capitals": ("n_capitals", limits.max_capital_share),
-    }
+    def exceeds(name: str, share: float, free: int = limits.free_repeat_chars) -> Column:
+        return measures[name] > F.greatest(share * measures["word_chars"], F.lit(free))
+
     rules = {
         "too_short": measures["n_words"] < limits.min_words,
         "repeated_words": 100 * measures["n_repeat_words"] > limits.max_repeat_percent * measures["n_words"],
-        **{rule: measures[name] > most * measures["word_chars"] for rule, (name, most) in shares.items()},
+        **{f"repeated_{n}grams": exceeds(f"dup_{n}gram_chars", most) for n, most in limits.max_ngram_coverage.items()},
+        "repeated_lines": exceeds("dup_line_chars", limits.max_line_coverage),
+        "symbols": exceeds("n_symbols", limits.max_symbol_share, free=0),
+        "capitals": exceeds("n_capitals", limits.max_capital_share, free=0),
     }
     return F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in rules.items())))
 

@@ -13,10 +13,11 @@ from tests.llm.corpus import docs_frame, prose, tuples
 REFRAIN, LINE = prose("refrain", 22), prose("line", 2)
 VERDICTS = {
     prose(1, 50): [],
+    f"{prose('heading', 12)}\n{prose(5, 27)}\n{prose('heading', 12)}": [],
     prose(1, 49): ["too_short"],
     None: ["too_short"],
     f"{REFRAIN} {prose(2, 50)} {REFRAIN}": ["repeated_5grams", "repeated_7grams", "repeated_10grams"],
-    "\n".join(f"{LINE}\n{prose(n, 4)}" for n in range(12)): ["repeated_lines"],
+    "\n".join(f"{LINE}\n{prose(n, 4)}" for n in range(30)): ["repeated_lines"],
     prose(3, 60).replace(" ", " | "): ["symbols"],
     prose(4, 60).upper(): ["capitals"],
 }
