@@ -24,7 +24,7 @@ def first_reachable(linked: np.ndarray) -> np.ndarray:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Given undirected ``edges`` in two columns, each ``node`` with the smallest node it reaches as its ``root``.
 
-    Roots themselves are not listed. Edges point from larger to smaller nodes. In every round a node keeps its
+    Roots themselves are not listed. Edges point from larger to smaller nodes. In every pass a node keeps its
     smallest target, hands its other targets on to that one, and skips ahead to its target's target. Chains
     halve, edges never multiply, and a hub's edges are only aggregated and joined, never gathered in a task.
     """

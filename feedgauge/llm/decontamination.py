@@ -87,7 +87,7 @@ def _prefixes(windows: DataFrame, corpus: DataFrame, rule: Matching) -> DataFram
     """The rarest shingles of each window, by their number of occurrences in the whole corpus."""
     places = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))).alias("place")
     shingles = windows.select("*", places).select("window", "place", _shingle("place", rule).alias("shingle"))
-    frequencies = _sifted(corpus, shingles).groupBy("shingle").count()
+    frequencies = _sifted(corpus, shingles).groupBy("shingle").count().join(shingles, "shingle", "left_semi")
     ranked = (
         shingles.join(lookup(frequencies), "shingle", "left")
         .groupBy("window")
