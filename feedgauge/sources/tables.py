@@ -77,6 +77,12 @@ def _is_absent(field: StructField) -> Column:
     return F.col(field.name) == F.expr(_ABSENT[field.dataType])
 
 
+def _faults(files: DataFrame, fields: list[StructField]) -> DataFrame:
+    problems = F.concat_ws("; ", *(F.when(_is_absent(field), f"{field.name} is missing") for field in fields))
+    faulty = files.where(reduce(or_, map(_is_absent, fields)))
+    return faulty.select(F.concat_ws(": ", F.input_file_name(), problems).alias("fault"))
+
+
 def _is_by_date(stored: DataFrame) -> bool:
     return ("event_date", "date") in stored.dtypes
 
@@ -122,6 +128,7 @@ class Table:
     def _check(self, stored: DataFrame, location: str, days: Column | None = None) -> None:
         """Check the schema that Spark took from one file, then let the executors look at all the others."""
         check_schema(stored.schema, self.schema, location)
+        # The list stays in the JVM, since it may have a million entries.
         if len(stored._jdf.inputFiles()) < 2:
             return
         if days is not None and _is_by_date(stored):
@@ -131,10 +138,11 @@ class Table:
             files = files.withColumn("time", day_start("event_date")).where(days).withColumn("time", F.col("own_time"))
         else:
             files = stored.sparkSession.read.schema(_with_defaults(self.schema)).parquet(location)
-        absent = {field.name: _is_absent(field) for field in self.schema}
-        problems = F.concat_ws("; ", *(F.when(found, f"{name} is missing") for name, found in absent.items()))
-        faults = files.where(reduce(or_, absent.values())).select(F.concat_ws(": ", F.input_file_name(), problems))
-        if fault := faults.toDF("fault").agg(F.min("fault")).first()[0]:
+        # One column without statistics, such as an INT96 timestamp, makes a scan read all the columns that it tests.
+        times = [field for field in self.schema if field.dataType == TIMESTAMP]
+        others = [field for field in self.schema if field not in times]
+        faults = reduce(DataFrame.union, (_faults(files, fields) for fields in (times, others) if fields))
+        if fault := faults.agg(F.min("fault")).first()[0]:
             raise SchemaMismatch(fault)
 
 

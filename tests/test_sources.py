@@ -50,6 +50,14 @@ def test_a_column_missing_from_any_file_stops_jobs_before_they_write(spark, tmp_
     assert not (tmp_path / "out").exists()
 
 
+def test_a_column_mistyped_in_any_file_stops_the_reader(spark, tmp_path):
+    data = add_files(tmp_path, feed=[action(1, "2025-01-10")])
+    rows = pq.read_table(FEED.location(data)).drop_columns(["age"]).append_column("age", [["thirty"]])
+    pq.write_table(rows, tmp_path / "feed_actions.parquet" / "z.parquet")
+    with pytest.raises(Exception, match=r"(?s)TYPE_MISMATCH.*age"):
+        FEED.read(spark, data)
+
+
 def test_a_running_stream_stops_at_a_new_file_without_a_column(spark, tmp_path):
     stream = FEED.stream(spark, add_files(tmp_path, feed=[action(1, "2025-01-10")]))
     add_file_without(tmp_path / "feed_actions.parquet", "action", "z")
