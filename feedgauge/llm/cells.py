@@ -23,21 +23,34 @@ from feedgauge.session import materialize
 _MEMBER = ("node", "n_shingles", "label")
 # A bucket that fills more blocks than this is divided by rare shingles before its blocks are paired.
 _CROWDED_BLOCKS = 2
+_SMALL_BLOCK = 64
 # Nodes are never negative, so this names no label.
 _GUESTS = -1
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Sets are linked at a Jaccard similarity of ``share``. A block holds about so many ``docs`` or ``shingles``."""
+    """Sets are linked at a Jaccard similarity of ``share``. A block holds up to so many ``docs`` or ``shingles``."""
 
     share: Fraction
     docs: int
     shingles: int
 
-    def load(self) -> Column:
-        """The part of a block that one set fills."""
-        return F.least(F.greatest(F.col("n_shingles") / self.shingles, F.lit(1 / self.docs)), F.lit(1.0))
+    def extent(self) -> list[Column]:
+        """The aggregates ``members`` and ``load``, the number of full blocks that their sets fill."""
+        load = F.least(F.greatest(F.col("n_shingles") / self.shingles, F.lit(1 / self.docs)), F.lit(1.0))
+        return [F.count("*").alias("members"), F.sum(load).alias("load")]
+
+    @staticmethod
+    def blocks(members: Column | None = None, load: Column | None = None) -> Column:
+        """Into how many blocks to cut a group of a given :meth:`extent`, or a part of it.
+
+        Until blocks are full, their size and their number both grow as the root of the group, so that a group
+        of a few thousand is spread over many tasks too.
+        """
+        members, load = (F.col("members"), F.col("load")) if members is None else (members, load)
+        size = F.greatest(F.sqrt("members"), F.lit(_SMALL_BLOCK))
+        return F.greatest(F.ceil(members / size), F.ceil(load), F.lit(1))
 
     @staticmethod
     def block(blocks: Column | str) -> Column:
@@ -66,8 +79,7 @@ class Cells:
         Each member also has ``smallest``, the size of its bucket's smallest set.
         """
         able = self._able_to_match(members, sets)
-        loads = able.groupBy("bucket").agg(F.sum(self.load()).alias("load"))
-        crowded = lookup(loads.where(F.col("load") > _CROWDED_BLOCKS))
+        crowded = lookup(able.groupBy("bucket").agg(*self.extent()).where(self.blocks() > _CROWDED_BLOCKS))
         roomy = able.join(crowded, "bucket", "left_anti").withColumn("guest", F.lit(False))
         crowds = lookup(able.join(crowded, "bucket", "left_semi").select(*_MEMBER).distinct())
         return self._tiles(materialize(roomy.unionByName(self._by_rare_shingles(sets.join(crowds, "node")))))
@@ -131,26 +143,26 @@ class Cells:
         The main party is the largest whose members need not meet: those of one label, or the guests. Of several
         buckets with the same members only one is laid out.
         """
-        labelled, main_load = F.col("party") != _GUESTS, F.col("main.load")
+        labelled, main, extent = F.col("party") != _GUESTS, F.col("main"), ("members", "load")
         return (
             members.withColumn("party", F.explode(F.array_compact(F.array("label", F.when(F.col("guest"), _GUESTS)))))
             .groupBy("bucket", "party")
-            .agg(F.sum(self.load()).alias("load"), F.bit_xor(F.xxhash64("node", "party")).alias("roster"))
+            .agg(*self.extent(), F.bit_xor(F.xxhash64("node", "party")).alias("roster"))
             .groupBy("bucket")
             .agg(
-                F.max(F.struct("load", "party")).alias("main"),
-                F.sum(F.when(labelled, F.col("load"))).alias("load"),
+                F.max(F.struct("load", "members", "party")).alias("main"),
+                *(F.sum(F.when(labelled, F.col(name))).alias(name) for name in extent),
                 F.struct(F.count_if(labelled).alias("labels"), F.max("party"), F.bit_xor("roster")).alias("roster"),
             )
             .where(F.col("roster.labels") > 1)
             .groupBy("roster")
-            .agg(F.min(F.struct("bucket", "main", "load")).alias("chosen"))
+            .agg(F.min(F.struct("bucket", "main", *extent)).alias("chosen"))
             .select("chosen.*")
             .select(
                 "bucket",
                 F.col("main.party").alias("leader"),
-                F.greatest(F.ceil(F.col("load") - main_load), F.lit(1)).alias("strays"),
-                F.ceil(main_load).alias("mains"),
+                self.blocks(*(F.col(name) - main[name] for name in extent)).alias("strays"),
+                self.blocks(*(main[name] for name in extent)).alias("mains"),
             )
         )
 

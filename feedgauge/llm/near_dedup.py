@@ -37,7 +37,7 @@ class Similarity:
     """Documents are linked if the Jaccard similarity of their shingle sets is ``threshold`` or more.
 
     A pair with similarity s shares no bucket with probability ``(1 - s ** band_rows) ** bands``: at 0.85 that is
-    3 in 10 million by default. A block holds about ``block_docs`` sets or ``block_shingles`` shingles.
+    3 in 10 million by default. A block holds up to about ``block_docs`` sets or ``block_shingles`` shingles.
     """
 
     threshold: float = 0.85
@@ -101,7 +101,7 @@ def _home_cells(collisions: DataFrame, cells: Cells) -> DataFrame:
         .groupBy("node", "n_shingles")
         .agg(F.max("best")["node"].alias("leader"))
     )
-    blocks = followers.groupBy("leader").agg(F.ceil(F.sum(cells.load())).alias("blocks"))
+    blocks = followers.groupBy("leader").agg(*cells.extent()).select("leader", cells.blocks().alias("blocks"))
     cell = F.xxhash64("leader", cells.block("blocks")).alias("cell")
     return materialize(followers.join(lookup(blocks), "leader").select("node", "leader", cell))
 
