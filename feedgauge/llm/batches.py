@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,16 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 20
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send text to Python a few slices at a time, unless the session has a limit of its own.
+
+    Batches of the default 64 MB are held several times over on both sides, and that memory is not given back.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 8 * SLICE_BYTES)
+
+
 def slices(sizes: np.ndarray, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[slice]:
     """Cut rows of these ``sizes`` into runs within both bounds. A row above ``max_bytes`` is a run of its own."""
     ends, start = offsets_of(sizes), 0
@@ -39,6 +49,7 @@ def text_function(
 
     ``measure`` sees null as the empty text, and only a slice of the batch at a time, which bounds its memory.
     """
+    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 

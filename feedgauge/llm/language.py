@@ -18,7 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.batches import byte_lengths, code_points, lists_of, owners_of, scramble, slices, text_function
+from feedgauge.llm.batches import (
+    byte_lengths,
+    code_points,
+    limit_batches,
+    lists_of,
+    owners_of,
+    scramble,
+    slices,
+    text_function,
+)
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -101,6 +110,7 @@ def learn_prototypes(labelled: DataFrame, dimensions: int = 2048) -> Prototypes:
     """
     if dimensions < 192 or dimensions % 64:
         raise ValueError("dimensions must be a multiple of 64, and at least 192")
+    limit_batches(labelled.sparkSession)
     rows = (
         labelled.select("text", "lang")
         .dropna()

@@ -121,8 +121,9 @@ class Vocabulary:
         weight[origins], piece[origins] = 0, self.unknown if after is None else after
 
         starts, spans, pieces = self._edges(points)
-        depths = (np.arange(len(points)) - np.repeat(origins, lengths + 1))[starts + spans]
-        order = np.argsort(depths.astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
+        depths = np.arange(len(points)) - np.repeat(origins, lengths + 1)
+        depths = depths.astype(np.min_scalar_type(lengths.max(initial=0)))[starts + spans]
+        order = np.argsort(depths, kind="stable")
         for edges in np.split(order, np.cumsum(np.bincount(depths))):
             edges = edges[weight[starts[edges]] > -np.inf]
             if self._merges and len(edges):

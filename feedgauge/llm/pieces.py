@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.llm.batches import byte_lengths, slices, text_function
+from feedgauge.llm.batches import byte_lengths, limit_batches, slices, text_function
 from feedgauge.llm.lattice import Vocabulary
 from feedgauge.session import materialize
 
@@ -33,7 +33,6 @@ State = tuple[int, int]
 Matrix = dict[tuple[State, State], float]
 _EMPTY: State = (0, 0)
 
-_SLICE_BYTES = 1 << 21
 _CHUNK = "chunk_no: int, before: string, body: string, after: string"
 
 
@@ -138,7 +137,8 @@ def _encode_giants(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int)
     split = text_function(partial(_split, vocabulary, chunk_chars), f"chunks array<struct<{_CHUNK}>>")
     every = giants.select("digest", F.inline(split("text")["chunks"]))
     chunks = materialize(every.dropDuplicates(["digest", "chunk_no"]))
-    borders = (
+    # Stored, or a task would run the scan and the backtrace in two Python workers at once.
+    borders = materialize(
         chunks.select("digest", "chunk_no", _chunk_matrix(vocabulary).alias("matrix"))
         .groupBy("digest")
         .applyInArrow(_scan, "digest string, chunk_no int, left int, taken int")
@@ -157,7 +157,7 @@ def _encode_giants(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int)
 def _encode_whole(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ids are larger than their text, so they leave the task slice by slice."""
     for batch in batches:
-        for rows in slices(byte_lengths(batch["text"]), _SLICE_BYTES):
+        for rows in slices(byte_lengths(batch["text"])):
             texts = batch["text"][rows]
             ids = vocabulary.best_paths(vocabulary.normalize(texts))
             round_trip = pc.equal(pa.array(vocabulary.decode(ids), texts.type), texts)
@@ -173,6 +173,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHA
     """
     if chunk_chars < vocabulary.longest:
         raise ValueError(f"a chunk must hold the longest piece, of {vocabulary.longest} characters")
+    limit_batches(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # The size in bytes is known without a look at the text, and settles the matter for most rows.
     fits = (F.octet_length("text") <= chunk_chars) | (F.length("text") <= chunk_chars)
