@@ -25,7 +25,9 @@ def text_key(text: Column | str = "text") -> Column:
 
 def measured(stored: DataFrame, weight: Column | None = None) -> DataFrame:
     """Broadcast ``stored`` rows if they are few. A row of variable width counts as ``weight`` rows."""
-    return broadcast_within(stored, stored.select(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0)
+    # Counting and sending on stored rows is so little work that a task per partition would cost more.
+    packed = stored.coalesce(2 * stored.sparkSession.sparkContext.defaultParallelism)
+    return broadcast_within(packed, packed.select(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0)
 
 
 def lookup(rows: DataFrame, weight: Column | None = None) -> DataFrame:
