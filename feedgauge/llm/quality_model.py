@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.batches import hash_strings, lists_of, owners_of, split_words, text_function
+from feedgauge.llm.batches import hash_strings, lists_of, split_words, text_function
 from feedgauge.llm.tables import bounded_sample, lookup
 from feedgauge.session import materialize, spread
 
