@@ -27,7 +27,6 @@ from tests.support import (
     data_files,
     duckdb_rows,
     fail_on_call,
-    frame,
     keyed,
     message,
 )
