@@ -16,6 +16,9 @@ from feedgauge.llm import decontamination, line_dedup, near_dedup, pieces, quali
 from feedgauge.llm.tables import BENCHMARK, DOCUMENTS
 from feedgauge.session import build_session, output_folder
 
+# With 48 bands, a pair exactly on the threshold shares no bucket with probability 5 in 10 million.
+NEAR_COPIES = near_dedup.Similarity(threshold=0.8, bands=48)
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and symbol-laden documents. Null and empty texts are short."""
@@ -29,8 +32,11 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, the one with the smallest id. Texts without words all stay."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one row of each group of near copies, the one with the smallest id. Texts without words all stay.
+
+    Near copies share 80% or more of their five-word shingles.
+    """
+    return near_dedup.drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

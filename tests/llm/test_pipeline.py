@@ -26,6 +26,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert {row.doc_id: row.round_trip for row in encoded} == dict.fromkeys(kept[-1], True)
 
 
+def test_copies_that_share_four_fifths_of_their_shingles_go(spark, empty_corpus):
+    # 104 words have 100 shingles, of which the first 84 words have 80 and the first 83 have 79.
+    texts = [prose("on", 104), prose("on", 84), prose("below", 104), prose("below", 83)]
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs_frame(spark, list(enumerate(texts))), empty_corpus)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
