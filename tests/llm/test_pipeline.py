@@ -2,7 +2,8 @@ import pytest
 
 import corpus_pipeline
 from feedgauge.llm.tables import DOCUMENTS
-from tests.llm.corpus import docs_frame, edited, odd_tables, prose, tuples, write_tables
+from tests.llm import plain
+from tests.llm.corpus import docs_frame, edited, odd_tables, prose, table_rows, tuples, write_tables
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -33,6 +34,12 @@ def test_copies_that_share_four_fifths_of_their_shingles_go(spark, empty_corpus)
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
 
 
+def test_the_copies_that_stay_are_those_of_brute_force(spark, sample_dir):
+    groups = plain.near_duplicates(table_rows(sample_dir, "documents", "doc_id", "text"), percent=80)
+    kept = corpus_pipeline.remove_near_duplicates(spark, DOCUMENTS.read(spark, sample_dir), sample_dir)
+    assert tuples(kept, 1) == tuples((doc_id,) for doc_id, *_, is_first in groups if is_first)
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
