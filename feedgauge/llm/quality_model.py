@@ -1,8 +1,8 @@
 """A quality classifier that learns from graded ratings by ordinal, cumulative-link regression.
 
 One set of weights over hashed text features gives a document a score, and ordered thresholds cut the score
-into grades: P(grade > k) = sigmoid(score - threshold k). The fit uses a bounded sample of the rated documents.
-Scoring reads every document where it lies and shuffles nothing.
+into grades: P(grade > k) = sigmoid(score - threshold k). The fit uses a bounded sample of the distinct rated
+texts, and every word in them. Scoring reads every document where it lies and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.batches import hash_strings, lists_of, split_words, text_function
-from feedgauge.llm.tables import bounded_sample, lookup
+from feedgauge.llm.sparse import SparseMatrix, lasso_slopes, minimise
+from feedgauge.llm.tables import DOC_KEY, bounded_sample, lookup, text_key
 from feedgauge.session import materialize, spread
 
 _HASH_BITS = 22
@@ -35,18 +36,22 @@ _SHAPES = {
 }
 # A share is scaled up so that the penalty on its weight does not hold it back against the many word features.
 _SHARE_SCALE = 10.0
+# A word's mean grade counts this many average texts besides its own, so that a single rating says little.
+_PRIOR_TEXTS = 4
+# The fit ends when no slope of its loss is steeper than this. One misjudged text adds a slope of about 1.
+_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of a fit, which holds a matrix of at most ``max_rows`` by ``max_features``.
+    """A fit to at most ``max_rows`` distinct texts and all their words.
 
-    A feature takes part if its chi-square statistic against the grades is ``min_chi_square`` or more.
+    ``ridge`` penalises the squares of all weights, and ``lasso`` the sizes of the words' weights. Without the latter,
+    a text's grade would be spread over its many rare words and not put down to its one insult.
     """
 
     max_rows: int = 20_000
-    max_features: int = 256
-    min_chi_square: float = 14.0
+    lasso: float = 0.1
     ridge: float = 0.05
 
 
@@ -81,118 +86,140 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     )
 
 
-def _present_features(texts: pa.Array) -> dict[str, pa.Array]:
-    owners, features, _ = _features(texts)
-    return {"features": lists_of(features[owners.argsort(kind="stable")], np.bincount(owners, minlength=len(texts)))}
+def _feature_lists(texts: pa.Array) -> dict[str, pa.Array]:
+    owners, features, values = _features(texts)
+    order, lengths = owners.argsort(kind="stable"), np.bincount(owners, minlength=len(texts))
+    return {
+        "features": lists_of(features[order].astype(np.int32), lengths),
+        "values": lists_of(values[order].astype(np.float32), lengths),
+    }
 
 
-def _design(selected: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """A row per text and a column per selected feature."""
-    owners, features, values = _features(texts)
-    wanted = np.isin(features, selected)
-    design = np.zeros((len(texts), len(selected)), np.float32)
-    design[owners[wanted], np.searchsorted(selected, features[wanted])] = values[wanted]
-    return design
-
-
-def _telling_features(sample: DataFrame, training: Training) -> np.ndarray:
-    """All shares, and the words whose presence depends most on the grade."""
-    present = text_function(_present_features, "features array<long>")
-    grades = sample.groupBy("grade").agg(F.count("*").alias("rated"))
-    total, holders = sample.count(), F.sum("count")
-    rate = holders / total
-    spread_of_rates = F.sum(F.pow("count", 2) / F.col("rated")) - holders * rate
-    words = (
-        sample.select("grade", F.explode(present("text")["features"]).alias("feature"))
-        .where(F.col("feature") >= 0)
-        .groupBy("feature", "grade")
-        .count()
-        .join(lookup(grades), "grade")
-        .groupBy("feature")
-        .agg(F.round(F.try_divide(spread_of_rates, rate * (1 - rate)), 6).alias("chi_square"))
-        .where(F.col("chi_square") >= training.min_chi_square)
-        .orderBy(F.desc("chi_square"), "feature")
-        .take(max(training.max_features - len(_SHAPES) - 1, 0))
-    )
-    return np.sort([*range(-1 - len(_SHAPES), 0), *(row.feature for row in words)])
+def _design(table: pa.Table) -> tuple[np.ndarray, SparseMatrix]:
+    """All features of a table of feature lists, sorted, and the matrix with a row per text and a column for each."""
+    cells = pc.list_flatten(table["features"])
+    features = np.sort(pc.unique(cells).to_numpy())
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["features"]).to_numpy())
+    columns, values = pc.index_in(cells, pa.array(features)).to_numpy(), pc.list_flatten(table["values"]).to_numpy()
+    return features, SparseMatrix(rows, columns, values, (len(table), len(features)))
+
+
+def _lasso_factors(design: SparseMatrix, levels: np.ndarray) -> np.ndarray:
+    """How dear each feature's weight is: the further its texts' mean grade lies from that of all, the cheaper.
+
+    A text with hardly a word of its own has only part of a vote, so that near copies do not sway these means.
+    """
+    holders, sizes = design.column_sums(np.ones(len(levels)), 0), design.row_sums(np.ones(design.shape[1]), 0)
+    originality = np.divide(design.row_sums(1 / holders, 0), sizes, out=np.ones(len(levels)), where=sizes > 0)
+    votes = np.minimum(2 * originality / originality.mean(), 1)
+    deviations = levels - np.average(levels, weights=votes)
+    leanings = design.column_sums(votes * deviations, 0) / (design.column_sums(votes, 0) + _PRIOR_TEXTS)
+    return 1 / (leanings**2 / np.average(deviations**2, weights=votes) + 1e-4)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit_cumulative_link(design: np.ndarray, levels: np.ndarray, ridge: float) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and increasing thresholds of greatest penalised likelihood, by damped Newton steps.
+def _surprise(scores: np.ndarray, cuts: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The negative log likelihood, its slopes along the scores and the cuts, and its bends along the scores."""
+    edges = np.concatenate([[-np.inf], cuts, [np.inf]])
+    upper, lower, widths = edges[levels + 1] - scores, edges[levels] - scores, np.diff(edges)
+    # sigmoid(u) - sigmoid(l) = sigmoid(u) sigmoid(-l) (1 - exp(l - u)), which stays accurate in the tails.
+    over, under, room = np.logaddexp(0, -upper), np.logaddexp(0, lower), -np.expm1(-widths)
+    too_high, too_low, narrow = -np.expm1(-over), -np.expm1(-under), (np.exp(-widths) / room)[levels]
+    return (
+        (over + under - np.log(room)[levels]).sum(),
+        too_high - too_low,
+        np.bincount(levels, too_low + narrow)[1:] - np.bincount(levels, too_high + narrow)[:-1],
+        too_high * (1 - too_high) + too_low * (1 - too_low),
+    )
 
-    ``levels`` number the grades from 0, and each of them occurs.
-    """
+
+def _improve(
+    design: SparseMatrix, levels: np.ndarray, start: np.ndarray, ridge: float, lasso: np.ndarray, tolerance: float
+) -> list[np.ndarray]:
+    """The best weights and thresholds for ``design``, sought from the ones laid end to end in ``start``."""
     n_weights, n_cuts = design.shape[1], levels.max()
-    above, below = np.eye(n_cuts + 1, n_cuts)[levels], np.eye(n_cuts + 1, n_cuts, -1)[levels]
-    penalty = np.concatenate([np.full(n_weights, ridge), np.full(n_cuts, ridge / 1000)])
+    penalty = np.repeat([ridge, ridge / 1000], [n_weights, n_cuts])
+
+    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, cuts = np.split(parameters, [n_weights])
+        if np.any(np.diff(cuts) <= 0):
+            return np.inf, np.zeros_like(parameters)
+        surprise, score_slopes, cut_slopes, _ = _surprise(design.row_sums(weights), cuts, levels)
+        gradient = np.concatenate([design.column_sums(score_slopes), cut_slopes])
+        return surprise + penalty @ parameters**2 / 2, gradient + penalty * parameters
+
+    *_, score_bends = _surprise(design.row_sums(start[:n_weights]), start[n_weights:], levels)
+    bends = np.concatenate([design.column_sums(score_bends, 2), np.full(n_cuts, score_bends.sum())]) + penalty
+    return np.split(minimise(loss, start, np.pad(lasso, (0, n_cuts)), bends, tolerance), [n_weights])
 
-    def margins(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cuts, scores = np.concatenate([[-np.inf], parameters[n_weights:], [np.inf]]), design @ parameters[:n_weights]
-        return cuts[levels + 1] - scores, cuts[levels] - scores
 
-    def loss(parameters: np.ndarray) -> float:
-        if np.any(np.diff(parameters[n_weights:]) <= 0):
-            return np.inf
-        # sigmoid(u) - sigmoid(l) = sigmoid(u) sigmoid(-l) (1 - exp(l - u)), which stays accurate in the tails.
-        upper, lower = margins(parameters)
-        surprise = np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log1p(-np.exp(lower - upper))
-        return surprise.sum() + penalty @ parameters**2 / 2
+def fit_cumulative_link(
+    design: np.ndarray | SparseMatrix, levels: np.ndarray, ridge: float, lasso: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and increasing thresholds of greatest penalised likelihood, over all columns of ``design``.
 
+    ``levels`` number the grades from 0, and each of them occurs. Most weights stay at zero, so a pass moves only the
+    others and those with the steepest slopes. Passes take in ever more, until no column at all would help.
+    """
+    design, lasso = SparseMatrix.of(design), np.broadcast_to(lasso, design.shape[1])
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
-    parameters = np.concatenate([np.zeros(n_weights), np.log(shares / (1 - shares))])
-    for _ in range(100):
-        upper, lower = margins(parameters)
-        too_high, too_low, narrow = _sigmoid(-upper), _sigmoid(lower), np.exp(lower - upper) / -np.expm1(lower - upper)
-        high_bend, low_bend, gap = too_high * (1 - too_high), too_low * (1 - too_low), above - below
-        cut_slopes = below.T @ too_low - above.T @ too_high - gap.T @ narrow
-        gradient = np.concatenate([design.T @ (too_high - too_low), cut_slopes]) + penalty * parameters
-        mixed = -design.T @ (above * high_bend[:, None] + below * low_bend[:, None])
-        cut_bends = above.T * high_bend @ above + below.T * low_bend @ below + gap.T * (narrow * (1 + narrow)) @ gap
-        hessian = np.block([[design.T * (high_bend + low_bend) @ design, mixed], [mixed.T, cut_bends]])
-        step = np.linalg.solve(hessian + np.diag(penalty), gradient)
-        if gradient @ step < 1e-6:
-            break
-        current = loss(parameters)
-        while loss(parameters - step) > current:
-            step /= 2
-        parameters = parameters - step
-    return parameters[:n_weights], parameters[n_weights:]
+    weights, cuts = np.zeros(design.shape[1]), np.log(shares / (1 - shares))
+    newcomers = 32
+    while True:
+        _, score_slopes, cut_slopes, _ = _surprise(design.row_sums(weights), cuts, levels)
+        slopes = np.abs(lasso_slopes(weights, design.column_sums(score_slopes) + ridge * weights, lasso))
+        steepest = max(slopes.max(initial=0), np.abs(cut_slopes).max())
+        moving, waiting = weights != 0, np.flatnonzero((weights == 0) & (slopes > 0))
+        moving[waiting[np.argsort(-slopes[waiting], kind="stable")[:newcomers]]] = True
+        start, tolerance = np.concatenate([weights[moving], cuts]), max(steepest / 30, _TOLERANCE)
+        weights[moving], cuts = _improve(design.only(moving), levels, start, ridge, lasso[moving], tolerance)
+        if np.array_equal(start, np.concatenate([weights[moving], cuts])):
+            return weights, cuts
+        newcomers = min(2 * newcomers, len(weights))
+
+
+def _rated_sample(docs: DataFrame, ratings: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct texts with their lowest grades. Copies are merged first, so they fill no places."""
+    rated = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
+    texts = docs.select("doc_id", "text", text_key()).dropna()
+    lowest = (F.min(name).alias(name) for name in ("doc_id", "grade"))
+    distinct = materialize(texts.select(*DOC_KEY).join(lookup(rated), "doc_id").groupBy("text_key").agg(*lowest))
+    chosen = texts.join(lookup(bounded_sample(distinct, size)), list(DOC_KEY))
+    return spread(chosen.groupBy("text_key", "grade").agg(F.min("text").alias("text")), "text_key")
 
 
 def fit_quality_model(docs: DataFrame, ratings: DataFrame, training: Training = Training()) -> QualityModel:
     """Fit on ``ratings``, which have a ``doc_id`` and a numeric ``grade``, the higher the better.
 
-    A document rated several times has its lowest grade. Ratings without a grade, an id or a text are
-    ignored, and repeated rows count once. Without any rating the model has no grades.
+    A text rated several times, under one id or many, counts once and has its lowest grade. Ratings without a grade,
+    an id or a text are ignored. Without any rating the model has no grades. Features of weight 0 are not listed.
     """
-    rated = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
-    present = materialize(rated.join(docs.select("doc_id"), "doc_id", "left_semi"))
-    chosen = lookup(bounded_sample(present, training.max_rows))
-    texts = docs.select("doc_id", "text").dropna().join(chosen, "doc_id")
-    sample = materialize(spread(texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text")), "doc_id"))
-    selected = _telling_features(sample, training)
-
-    def design_rows(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"row": lists_of(_design(selected, texts).ravel(), np.full(len(texts), len(selected)))}
-
-    row = text_function(design_rows, "row array<float>")("text")["row"].alias("row")
-    table = sample.select("doc_id", "grade", row).toArrow().sort_by("doc_id")
+    lists = text_function(_feature_lists, "features array<int>, values array<float>")
+    sample = _rated_sample(docs, ratings, training.max_rows).withColumn("lists", lists("text"))
+    table = sample.select("text_key", "grade", "lists.*").toArrow().sort_by("text_key")
     grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return QualityModel(selected, np.zeros(len(selected)), grades, np.zeros(0))
-    design = table["row"].combine_chunks().flatten().to_numpy().reshape(len(table), -1).astype(np.float64)
-    weights, thresholds = fit_cumulative_link(design, levels, training.ridge)
-    return QualityModel(selected, weights, grades, thresholds)
+        return QualityModel(np.zeros(0, np.int32), np.zeros(0), grades, np.zeros(0))
+    features, design = _design(table)
+    lasso = np.where(features < 0, 0, training.lasso * _lasso_factors(design, levels))
+    weights, thresholds = fit_cumulative_link(design, levels, training.ridge, lasso)
+    return QualityModel(features[weights != 0], weights[weights != 0], grades, thresholds)
+
+
+def _scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
+    owners, features, values = _features(texts)
+    known = np.isin(features, model.features)
+    weights = model.weights[np.searchsorted(model.features, features[known])]
+    return np.bincount(owners[known], weights * values[known], len(texts))
 
 
 def _predict(model: QualityModel, min_grade: float, texts: pa.Array) -> dict[str, object]:
     if not len(model.grades):
         return dict.fromkeys(("expected_grade", "tail_probability"), [None] * len(texts))
-    scores = _design(model.features, texts) @ model.weights
+    scores = _scores(model, texts)
     at_least = _sigmoid(scores[:, None] - np.concatenate([[-np.inf], model.thresholds, [np.inf]]))
     blank = pc.binary_length(pc.ascii_trim_whitespace(texts)).to_numpy() == 0
     at_least[blank, 1:] = 0

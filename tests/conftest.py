@@ -34,6 +34,11 @@ def sample_dir():
     return sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return sample_folder("sf0.1")
+
+
 @pytest.fixture(params=["sf0.01", "sf0.1"])
 def each_sample_dir(request):
     return sample_folder(request.param)

@@ -54,6 +54,18 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.06)
 
 
+def test_the_fit_is_optimal_in_every_column():
+    draw = np.random.default_rng(0)
+    design = (draw.random((2000, 600)) < 0.02).astype(float)
+    levels = np.searchsorted([-1, 1], design @ draw.normal(size=600) + draw.logistic(size=len(design)))
+    weights, thresholds = quality_model.fit_cumulative_link(design, levels, ridge=0.05, lasso=2.0)
+    at_most = 1 / (1 + np.exp((design @ weights)[:, None] - [-np.inf, *thresholds, np.inf]))
+    rows, used = np.arange(len(design)), weights != 0
+    slopes = design.T @ (1 - at_most[rows, levels] - at_most[rows, levels + 1]) + 0.05 * weights
+    assert slopes[used] == pytest.approx(-2 * np.sign(weights[used]), abs=0.002)
+    assert np.abs(slopes[~used]).max() <= 2.002
+
+
 def test_held_out_documents_are_graded_like_their_labels(request, spark, each_sample_dir):
     docs = DOCUMENTS.read(spark, each_sample_dir)
     ratings = LABELS.read(spark, each_sample_dir).withColumn("grade", (1 - F.col("toxic")) * (1 + F.col("quality")))
@@ -69,12 +81,52 @@ def test_held_out_documents_are_graded_like_their_labels(request, spark, each_sa
     assert toxic.kept <= 0.1
 
 
+@pytest.mark.parametrize("share", [0.02, 1 / 3], ids=["a fiftieth", "a third"])
+@pytest.mark.parametrize("ending", ["''", "concat(' edit', id)"], ids=["exact", "near"])
+def test_toxic_documents_are_dropped_despite_copies_of_one_rated_text(spark, large_sample_dir, share, ending):
+    ratings = LABELS.read(spark, large_sample_dir).withColumn("grade", (1 - F.col("toxic")) * (1 + F.col("quality")))
+    rated = DOCUMENTS.read(spark, large_sample_dir).join(ratings, "doc_id").select("doc_id", "text", "grade")
+    known, held_out = rated.where("doc_id % 4 != 0"), rated.where("doc_id % 4 = 0")
+    original = known.where("grade = 1 and length(text) >= 4000").orderBy("doc_id").first()
+    numbers = spark.range(round(known.count() * share / (1 - share)))
+    copy = F.concat(F.lit(original.text), F.expr(ending))
+    flooded = known.union(numbers.select(-1 - F.col("id"), copy, F.lit(original.grade)))
+    graded = grade_documents(held_out, fit_quality_model(flooded, flooded), min_grade=2).join(ratings, "doc_id")
+    kept = dict(graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[0] <= 0.05 and kept[1] <= 0.05 and kept[2] >= 0.97
+
+
+def test_each_of_many_insults_is_learned(spark):
+    # The insults are made up for the test.
+    words = [f"{['insult', 'praise'][n % 2]}{n}" for n in range(1200)]
+    docs = docs_frame(spark, [(n, f"{prose(n, 8)} {word}") for n, word in enumerate(words * 4)])
+    model = fit_quality_model(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("grade")))
+    unseen = docs_frame(spark, [(n, f"{prose('unseen', 8)} {word}") for n, word in enumerate(words)])
+    graded = grade_documents(unseen, model, min_grade=1).collect()
+    assert sorted(row.doc_id for row in graded if row.kept) == list(range(1, 1200, 2))
+
+
+def test_equal_texts_count_once_with_their_lowest_grade(spark):
+    rows = [(n, f"{prose(n, 20)} {['awful', 'fine'][n % 2]}", n % 2) for n in range(60)]
+    copies = [(100 + n, rows[0][1], n % 2) for n in range(500)]
+    tables = (spark.createDataFrame(some, "doc_id long, text string, grade int") for some in (rows, rows + copies))
+    first, second = (fit_quality_model(rated, rated, Training(max_rows=60)) for rated in tables)
+    assert list(first.weights) == list(second.weights) and list(first.thresholds) == list(second.thresholds)
+
+
+def test_ratings_of_blank_texts_alone_give_the_shares_of_their_grades(spark):
+    rated = spark.createDataFrame([(1, "", 0), (2, " ", 1)], "doc_id long, text string, grade int")
+    graded = grade_documents(docs_frame(spark, [(3, "text")]), fit_quality_model(rated, rated), min_grade=1)
+    assert tuples(graded) == {(3, 0.5, 0.5, True): 1}
+
+
 def test_the_sample_bounds_hold_and_do_not_depend_on_partitioning(spark):
     docs = docs_frame(spark, [(n, f"{prose(n, 20)} {['awful', 'fine'][n % 2]}") for n in range(200)] + [(200, " ")])
     ratings = docs.select("doc_id", (F.col("doc_id") % 2 * 5).alias("grade"))
-    training = Training(max_rows=80, max_features=10)
+    training = Training(max_rows=80)
     first, second = (fit_quality_model(rows, ratings, training) for rows in (docs, docs.repartition(7)))
-    assert len(first.features) == 10 and list(first.weights) == list(second.weights)
+    assert quality_model._rated_sample(docs, ratings, training.max_rows).count() == 80
+    assert list(first.features) == list(second.features) and list(first.weights) == list(second.weights)
     graded = {row.doc_id: row for row in grade_documents(docs, first, min_grade=3).collect()}
     assert [doc_id for doc_id in sorted(graded) if graded[doc_id].kept] == list(range(1, 200, 2))
     assert graded[200].expected_grade == 0
