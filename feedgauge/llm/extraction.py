@@ -24,18 +24,21 @@ from pyspark.sql import functions as F
 from feedgauge.llm import lstm
 from feedgauge.llm.batches import offsets_of, split_words, text_function
 from feedgauge.llm.html_blocks import Block, Path, leaf_blocks
-from feedgauge.llm.page_lessons import Layouts, filler, self_labelled
+from feedgauge.llm.page_lessons import Layouts, Lesson, filler, self_labelled
 from feedgauge.llm.tables import bounded_sample
 
 _ZONES = ("plain", "content", "lead", "furniture")
 _PATH_SLOTS, _WORD_SLOTS, _ROUTE_STEPS = 96, 64, 4
 _BLOCKS_AT_ONCE = 8192
-_LESSON_BLOCKS = 40
 
 
 @dataclass(frozen=True)
 class Schooling:
-    """The bounds of training: at most ``max_pages`` pages of up to ``max_page_chars``, and ``layouts`` made of them."""
+    """The bounds of training: at most ``max_pages`` pages of up to ``max_page_chars``, and ``layouts`` made of them.
+
+    Pages teach with all their blocks, so an update is as slow as its longest page. If ``max_page_blocks`` is set,
+    a longer page teaches with only that many, from its two ends.
+    """
 
     max_pages: int = 200
     max_page_chars: int = 200_000
@@ -43,6 +46,7 @@ class Schooling:
     hidden: int = 16
     updates: int = 400
     seed: int = 0
+    max_page_blocks: int | None = None
 
 
 def _path_vector(steps: tuple[tuple[str, ...], ...], zone: str) -> np.ndarray:
@@ -96,14 +100,18 @@ def train_labeller(pages: DataFrame, schooling: Schooling = Schooling()) -> lstm
     return learn_from(sorted(row.html for row in sample), schooling)
 
 
+def _ends(page: Lesson, size: int | None) -> Lesson:
+    if size is None or len(page) <= size:
+        return page
+    return page[: size - size // 2] + page[len(page) - size // 2 :]
+
+
 def learn_from(htmls: Sequence[str], schooling: Schooling) -> lstm.Weights:
     """Train on some pages, and on random layouts of their text."""
     random = Random(schooling.seed)
     marked = [self_labelled(leaf_blocks(html)) for html in htmls]
     layouts = Layouts([block.text for page in marked for block, wanted in page if wanted] or filler(random), random)
-    # The middle of a long page teaches nothing new, and would make every update as slow as the longest page.
-    half = _LESSON_BLOCKS // 2
-    lessons = [page[:half] + page[half:][-half:] for page in marked if page]
+    lessons = [_ends(page, schooling.max_page_blocks) for page in marked if page]
     lessons += [layouts.page() for _ in range(schooling.layouts)]
 
     blocks, wanted = zip(*(zip(*lesson) for lesson in lessons))

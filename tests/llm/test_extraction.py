@@ -84,6 +84,24 @@ def test_held_out_pages_are_read_without_their_telling_tags(spark, labeller, sam
     assert np.mean([text == plain.article_text(html) for text, html in zip(found, pages)]) >= 0.95
 
 
+@pytest.mark.parametrize(
+    "bounds, targets",
+    [
+        ({}, [0] + [1] * 50 + [0] + [1] * 50),
+        ({"max_page_blocks": 102}, [0] + [1] * 50 + [0] + [1] * 50),
+        ({"max_page_blocks": 5}, [0, 1, 1, 1, 1]),
+        ({"max_page_blocks": 1}, [0]),
+    ],
+    ids=["unbounded", "within the bound", "odd bound", "one block"],
+)
+def test_a_long_page_teaches_with_every_block_unless_bounded(monkeypatch, bounds, targets):
+    taught, half = [], "<p>Word.</p>" * 50
+    monkeypatch.setattr(lstm, "train", lambda examples, *_: taught.extend(examples))
+    html = f"<nav>Home</nav><article>{half}<aside>{OTHER}</aside>{half}</article>"
+    extraction.learn_from([html], extraction.Schooling(layouts=0, **bounds))
+    assert [list(wanted) for _, wanted in taught] == [targets]
+
+
 @pytest.fixture
 def network():
     draw = np.random.default_rng(0)
